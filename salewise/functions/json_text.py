@@ -3,6 +3,11 @@
 All JSON in this library is parsed with Spark's VARIANT parser (``try_parse_json``): it is
 strict RFC 8259 (no single quotes, no NaN, no unquoted names), keeps numbers exactly, and
 distinguishes an absent field (SQL NULL) from an explicit JSON null (a variant null).
+
+A message is parsed once into a struct of 15 variant fields (NULL when the value is not
+a JSON object); the loader verdict and the text fields are cheap field reads of that
+struct (see ``salewise.operators.events.with_payload`` for how the parse is kept to one
+per message).
 """
 
 from __future__ import annotations
@@ -10,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salewise.schemas import EVENT_FIELDS, EVENT_STRUCT_DDL, MAX_FIELD_CHARS
+from salewise.schemas import EVENT_FIELDS, MAX_FIELD_CHARS
+
+_VARIANT_STRUCT = "struct<" + ", ".join(f"{f}: variant" for f in EVENT_FIELDS) + ">"
 
 
 def utf8_text(col: Column) -> Column:
@@ -23,49 +30,39 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def as_object_fields(variant: Column) -> Column:
-    """VARIANT -> struct of the 15 event fields as text.
+def event_variants(text: Column) -> Column:
+    """JSON text -> struct of the 15 event fields as variants.
 
-    NULL unless the variant holds a JSON object. Strings stay verbatim, numbers become
-    the text of their value, nested values their JSON text, and absent fields or JSON
-    nulls become NULL. Unknown fields are ignored.
+    The struct is NULL unless the text is one JSON object. A field is SQL NULL when
+    absent and a variant null when the JSON holds an explicit null.
     """
-    return F.try_variant_get(variant, "$", EVENT_STRUCT_DDL)
-
-
-def is_object(variant: Column) -> Column:
-    """True when the variant holds a JSON object (never NULL)."""
-    return F.coalesce(F.try_variant_get(variant, "$", "map<string, variant>").isNotNull(), F.lit(False))
-
-
-def field_present(variant: Column, field: str) -> Column:
-    """True when the object has ``field``; an explicit JSON null counts as present."""
-    return F.try_variant_get(variant, f"$.{field}", "variant").isNotNull()
-
-
-def all_fields_present(variant: Column, fields: list[str] = EVENT_FIELDS) -> Column:
-    cond = F.lit(True)
-    for f in fields:
-        cond = cond & F.coalesce(field_present(variant, f), F.lit(False))
-    return cond
+    return F.try_variant_get(parse(text), "$", _VARIANT_STRUCT)
 
 
-def any_field_too_long(fields: Column, names: list[str] = EVENT_FIELDS, limit: int = MAX_FIELD_CHARS) -> Column:
-    """True when any of ``names`` in the struct has more than ``limit`` code points."""
-    cond = F.lit(False)
-    for f in names:
-        cond = cond | F.coalesce(F.length(fields[f]) > limit, F.lit(False))
-    return cond
+def variant_text(v: Column) -> Column:
+    """A variant as text: strings verbatim, numbers as the text of their value, nested
+    values as JSON text, JSON null as NULL."""
+    return F.try_variant_get(v, "$", "string")
 
 
-def rejection_reason(variant: Column, fields: Column) -> Column:
-    """The loader's first failing check, or NULL for an acceptable event.
+def verdict_and_fields(s: Column) -> Column:
+    """Struct of 15 event variants -> struct(reason, first_name, ..., street).
 
-    not_json: null payload, invalid JSON or not an object; missing_field: one of the 15
-    declared fields is absent; too_long: a field exceeds the warehouse column width.
+    The 15 fields are NULL when ``s`` is NULL (the text was not a JSON object).
+    ``reason`` is the loader's first failing check, or NULL for an acceptable event:
+    not_json (null payload, invalid JSON or not an object), missing_field (a declared
+    field absent; an explicit null counts as present), too_long (a field over the
+    warehouse column width, counted in code points).
     """
-    return (
-        F.when(~is_object(variant), F.lit("not_json"))
-        .when(~all_fields_present(variant), F.lit("missing_field"))
-        .when(any_field_too_long(fields), F.lit("too_long"))
+    text = {f: variant_text(s[f]) for f in EVENT_FIELDS}
+    present = F.lit(True)
+    too_long = F.lit(False)
+    for f in EVENT_FIELDS:
+        present = present & s[f].isNotNull()
+        too_long = too_long | F.coalesce(F.length(text[f]) > MAX_FIELD_CHARS, F.lit(False))
+    reason = (
+        F.when(s.isNull(), F.lit("not_json"))
+        .when(~present, F.lit("missing_field"))
+        .when(too_long, F.lit("too_long"))
     )
+    return F.struct(reason.alias("reason"), *[text[f].alias(f) for f in EVENT_FIELDS])

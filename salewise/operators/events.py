@@ -16,11 +16,34 @@ from salewise.functions import numbers as N
 from salewise.schemas import EVENT_FIELDS, EVENT_TO_CUSTOMER
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer splits than the cluster has cores.
+
+    JSON parsing is CPU-bound; a topic table that arrives as one or two files would
+    otherwise be parsed by one or two tasks. A large input already has many splits and
+    is left untouched (no shuffle); streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse each message once: adds ``_v`` (the value as VARIANT) and ``_f`` (the 15 fields)."""
+    """Parse each message once: adds ``_f``, a struct of the loader verdict ``reason``
+    and the 15 event fields as text.
+
+    The parsed struct is produced by a one-element ``explode``: Catalyst cannot push a
+    filter on it below the generator, so filters on the verdict or on fields read the
+    parsed struct instead of re-parsing the payload once per referenced field.
+    """
     keep = keep if keep is not None else messages.columns
-    v = J.parse(J.utf8_text(F.col("value")))
-    return messages.select(*keep, v.alias("_v")).withColumn("_f", J.as_object_fields(F.col("_v")))
+    parsed = spread_small_input(messages).select(
+        *keep, F.explode(F.array(J.event_variants(J.utf8_text(F.col("value"))))).alias("_s")
+    )
+    return parsed.select(*keep, J.verdict_and_fields(F.col("_s")).alias("_f"))
 
 
 def sale_id_from_key(key_col="key"):
@@ -69,7 +92,7 @@ def validate(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """
     extra = extra or []
     parsed = with_payload(messages, keep=list(dict.fromkeys(["key", "offset", *extra])))
-    reason = J.rejection_reason(F.col("_v"), F.col("_f"))
+    reason = F.col("_f.reason")
     return parsed.select(
         "offset",
         sale_id_from_key().alias("sale_id"),
@@ -88,12 +111,7 @@ def accepted_events(messages: DataFrame, extra: list[str] | None = None) -> Data
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Whole rejected messages with their reason: the quarantine output."""
     classified = with_payload(messages)
-    reason = J.rejection_reason(F.col("_v"), F.col("_f"))
-    return (
-        classified.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .drop("_v", "_f")
-    )
+    return classified.withColumn("reason", F.col("_f.reason")).where(F.col("reason").isNotNull()).drop("_f")
 
 
 def entity_project(accepted: DataFrame) -> DataFrame:
