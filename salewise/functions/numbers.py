@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 MONEY = "decimal(18,2)"
 
@@ -56,3 +57,11 @@ def exact_mean_as_double(col: Column) -> Column:
 
 def round_half_up(col: Column, places: int) -> Column:
     return F.round(col, places)
+
+
+def epoch_micros(col: str, dtype) -> Column:
+    """Microseconds since 1970-01-01 00:00 UTC of a timestamp column, without any
+    session time-zone conversion for TIMESTAMP_NTZ values (which hold UTC here)."""
+    if isinstance(dtype, TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)")
+    return F.unix_micros(F.col(col))

@@ -13,6 +13,13 @@ _FIELDS = ",\n    ".join(
     for f in EVENT_FIELDS
 )
 
+def _price_expr(col: str) -> str:
+    """Price text -> DECIMAL(18,2) by the price rules (NULL when unparseable)."""
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DECIMAL(18,2)) END")
+
+
 # Messages with their value as a JSON object (NULL when not a valid JSON object),
 # their sale id from the key, and the 15 fields as text.
 DECODED_EVENTS_CTE = f"""

@@ -28,7 +28,8 @@ MAX_FIELD_CHARS = 255
 
 EVENT_STRUCT_DDL = "struct<" + ", ".join(f"{f}: string" for f in EVENT_FIELDS) + ">"
 
-# Columns a message source (a Kafka topic or its file-backed stand-in) delivers.
+# Columns a message source delivers. Kafka's own source types ``timestamp`` as
+# TIMESTAMP; the file-backed topic log and exported topic tables hold TIMESTAMP_NTZ (UTC).
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -36,7 +37,7 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
         T.StructField("timestampType", T.IntegerType()),
     ]
 )
