@@ -1,0 +1 @@
+"""Structured Streaming jobs: running reports, windows, deduplication, warehouse loading."""
