@@ -26,9 +26,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # hash on the unique offset: no local sort, unlike round-robin repartitioning
+    return df.repartition(cores, "offset") if "offset" in df.columns else df.repartition(cores)
 
 
 def with_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -87,23 +87,19 @@ def natural_key_lookup(accepted: DataFrame, wh: WarehouseFrames) -> DataFrame:
 
 
 def _first_events(accepted: DataFrame, key_cols: list[str], attrs: list[str]) -> DataFrame:
-    """One row per member: key columns, ``_seq`` and the first event's offset and attrs."""
-    keyed = accepted.where(_all_not_null(key_cols))
+    """One row per member: key columns, ``_seq`` and the first event's offset and attrs.
+
+    One aggregation serves both kinds of member: ``_seq`` is NULL for a complete key and
+    the event's own offset when a key part is null, so such events group alone.
+    """
     first = F.min_by(F.struct(F.col("offset"), *[F.col(a) for a in attrs]), F.col("offset"))
-    grouped = keyed.groupBy(*key_cols).agg(first.alias("_first"))
-    grouped = grouped.select(
+    grouped = accepted.withColumn("_seq", _seq(key_cols)).groupBy(*key_cols, "_seq").agg(first.alias("_first"))
+    return grouped.select(
         *key_cols,
-        F.lit(None).cast("bigint").alias("_seq"),
+        "_seq",
         F.col("_first.offset").alias("_first_offset"),
         *[F.col(f"_first.{a}").alias(a) for a in attrs],
     )
-    singles = accepted.where(~_all_not_null(key_cols)).select(
-        *key_cols,
-        F.col("offset").cast("bigint").alias("_seq"),
-        F.col("offset").alias("_first_offset"),
-        *attrs,
-    )
-    return grouped.unionByName(singles)
 
 
 @dataclass(frozen=True)
@@ -116,9 +112,14 @@ class NewMembers:
     facts: DataFrame
 
 
-def new_categories(accepted: DataFrame, wh: WarehouseFrames, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def new_categories(accepted: DataFrame, wh: WarehouseFrames, range_width: int = DEFAULT_RANGE_WIDTH,
+                   stage: Callable[[DataFrame], DataFrame] = _identity) -> DataFrame:
     members = _first_events(accepted, ["category"], [])
-    unseen = members.join(existing_categories(wh.categories), "category", "left_anti")
+    unseen = stage(members.join(existing_categories(wh.categories), "category", "left_anti"))
     numbered = assign_dense_ids(unseen, "_first_offset", max_id(wh.categories, "category_id"), "category_id", range_width)
     return numbered.select("category_id", F.col("category").alias("category_name"), "category", "_seq", "_first_offset")
 
@@ -134,6 +135,7 @@ def new_products(
     wh: WarehouseFrames,
     new_cats: DataFrame,
     range_width: int = DEFAULT_RANGE_WIDTH,
+    stage: Callable[[DataFrame], DataFrame] = _identity,
 ) -> DataFrame:
     members = _first_events(accepted, ["product_name"], ["cost_price", "sale_price", "category"])
     unseen = members.join(existing_products(wh.products), "product_name", "left_anti")
@@ -142,7 +144,7 @@ def new_products(
         "_cseq", F.when(F.col("category").isNull(), F.col("_first_offset")).cast("bigint")
     )
     refs = category_refs(wh, new_cats).withColumnRenamed("_seq", "_cseq")
-    resolved = _null_safe_join(with_cat, refs, ["category", "_cseq"], "left")
+    resolved = stage(_null_safe_join(with_cat, refs, ["category", "_cseq"], "left"))
     numbered = assign_dense_ids(resolved, "_first_offset", max_id(wh.products, "product_id"), "product_id", range_width)
     return numbered.select(
         "product_id",
@@ -155,9 +157,12 @@ def new_products(
     )
 
 
-def new_customers(accepted: DataFrame, wh: WarehouseFrames, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+def new_customers(accepted: DataFrame, wh: WarehouseFrames, range_width: int = DEFAULT_RANGE_WIDTH,
+                  stage: Callable[[DataFrame], DataFrame] = _identity,
+                  known: DataFrame | None = None) -> DataFrame:
+    known = existing_customers(wh.customers) if known is None else known
     members = _first_events(accepted, CUSTOMER_EVENT_KEY, _CUSTOMER_EVENT_ATTRS)
-    unseen = members.join(existing_customers(wh.customers), CUSTOMER_EVENT_KEY, "left_anti")
+    unseen = stage(members.join(known, CUSTOMER_EVENT_KEY, "left_anti"))
     numbered = assign_dense_ids(unseen, "_first_offset", max_id(wh.customers, "customer_id"), "customer_id", range_width)
     return numbered.select(
         "customer_id",
@@ -175,8 +180,13 @@ def new_facts(
     new_prods: DataFrame,
     new_custs: DataFrame,
     range_width: int = DEFAULT_RANGE_WIDTH,
+    known_customers: DataFrame | None = None,
 ) -> DataFrame:
-    """One fact per accepted event, numbered after the largest sale id in offset order."""
+    """One fact per accepted event, numbered after the largest sale id in offset order.
+
+    Every accepted event yields one fact, so the per-range counts of the numbering are
+    taken from the events' offsets instead of re-running the id resolution joins.
+    """
     ev = accepted.select(
         "offset",
         "product_name",
@@ -189,8 +199,9 @@ def new_facts(
         .select("product_name", F.lit(None).cast("bigint").alias("_pseq"), "product_id")
         .unionByName(new_prods.select("product_name", F.col("_seq").alias("_pseq"), "product_id"))
     )
+    known = existing_customers(wh.customers) if known_customers is None else known_customers
     cust_refs = (
-        existing_customers(wh.customers)
+        known
         .select(*CUSTOMER_EVENT_KEY, F.lit(None).cast("bigint").alias("_cseq"), "customer_id")
         .unionByName(new_custs.select(*CUSTOMER_EVENT_KEY, F.col("_seq").alias("_cseq"), "customer_id"))
     )
@@ -202,6 +213,7 @@ def new_facts(
         max_id(wh.sales, "sale_id"),
         "sale_id",
         range_width,
+        counted=accepted.select("offset"),
     )
     return numbered.select("sale_id", "customer_id", "product_id", "offset")
 
@@ -248,21 +260,34 @@ class Load:
 
     @property
     def categories(self) -> DataFrame:
-        return self._step("categories", lambda: new_categories(self.accepted, self.wh, self._width))
+        return self._step(
+            "categories", lambda: new_categories(self.accepted, self.wh, self._width, self._stage)
+        )
 
     @property
     def products(self) -> DataFrame:
-        return self._step("products", lambda: new_products(self.accepted, self.wh, self.categories, self._width))
+        return self._step(
+            "products", lambda: new_products(self.accepted, self.wh, self.categories, self._width, self._stage)
+        )
+
+    @property
+    def known_customers(self) -> DataFrame:
+        """Existing customer keys (lowest id per key), read by two steps."""
+        return self._step("known_customers", lambda: existing_customers(self.wh.customers))
 
     @property
     def customers(self) -> DataFrame:
-        return self._step("customers", lambda: new_customers(self.accepted, self.wh, self._width))
+        return self._step(
+            "customers",
+            lambda: new_customers(self.accepted, self.wh, self._width, self._stage, self.known_customers),
+        )
 
     @property
     def facts(self) -> DataFrame:
         return self._step(
             "facts",
-            lambda: new_facts(self.accepted, self.wh, self.products, self.customers, self._width),
+            lambda: new_facts(self.accepted, self.wh, self.products, self.customers, self._width,
+                              self.known_customers),
             staged=False,
         )
 

@@ -26,14 +26,19 @@ def assign_dense_ids(
     base: DataFrame,
     id_col: str,
     range_width: int = DEFAULT_RANGE_WIDTH,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = base + 1, 2, ... following ascending, unique ``order_col``.
 
-    ``base`` is a one-row frame with column ``_base`` (see ``max_id``).
+    ``base`` is a one-row frame with column ``_base`` (see ``max_id``). ``counted``, when
+    given, is a cheaper frame with exactly the same ``order_col`` values to count ranges
+    on (e.g. the staged offsets of events that each yield one row); otherwise ``rows`` is
+    read twice, so it should be staged or cheap.
     """
     bucket: Column = F.floor(F.col(order_col) / F.lit(range_width)).cast("bigint")
     ranged = rows.withColumn("_range", bucket)
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    source = ranged if counted is None else counted.select(bucket.alias("_range"))
+    counts = source.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     within = Window.partitionBy("_range").orderBy(order_col)
