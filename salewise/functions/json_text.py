@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salewise.schemas import EVENT_FIELDS, MAX_FIELD_CHARS
 
-_VARIANT_STRUCT = "struct<" + ", ".join(f"{f}: variant" for f in EVENT_FIELDS) + ">"
+EVENT_VARIANT_STRUCT = "struct<" + ", ".join(f"{f}: variant" for f in EVENT_FIELDS) + ">"
 
 
 def utf8_text(col: Column) -> Column:
@@ -36,7 +36,7 @@ def event_variants(text: Column) -> Column:
     The struct is NULL unless the text is one JSON object. A field is SQL NULL when
     absent and a variant null when the JSON holds an explicit null.
     """
-    return F.try_variant_get(parse(text), "$", _VARIANT_STRUCT)
+    return F.try_variant_get(parse(text), "$", EVENT_VARIANT_STRUCT)
 
 
 def variant_text(v: Column) -> Column:

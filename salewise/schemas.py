@@ -26,8 +26,6 @@ EVENT_FIELDS: list[str] = [
 # Longest text the warehouse columns (VARCHAR(255)) accept.
 MAX_FIELD_CHARS = 255
 
-EVENT_STRUCT_DDL = "struct<" + ", ".join(f"{f}: string" for f in EVENT_FIELDS) + ">"
-
 # Columns a message source delivers. Kafka's own source types ``timestamp`` as
 # TIMESTAMP; the file-backed topic log and exported topic tables hold TIMESTAMP_NTZ (UTC).
 MESSAGE_SCHEMA = T.StructType(
@@ -83,14 +81,8 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "sales": _text_table("sale_id", SALE_COLUMNS),
 }
 
-# Warehouse table -> (id column, natural key columns); the order is the load order.
+# Warehouse tables in load order: a load appends categories, then products, customers, sales.
 WAREHOUSE_TABLES = ["categories", "products", "customers", "sales"]
-TABLE_ID = {
-    "categories": "category_id",
-    "products": "product_id",
-    "customers": "customer_id",
-    "sales": "sale_id",
-}
 
 # Event-field -> customer column, as the loader stores a new customer.
 EVENT_TO_CUSTOMER = {

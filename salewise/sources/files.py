@@ -74,7 +74,7 @@ def sale_file_check(files: DataFrame) -> DataFrame:
         "path", F.when(F.col("_arr").isNotNull(), F.size("_arr")).cast("bigint").alias("elements"), "_arr"
     )
     el = arrays.select("path", "elements", F.explode_outer("_arr").alias("_e"))
-    s = F.try_variant_get(F.col("_e"), "$", J._VARIANT_STRUCT)
+    s = F.try_variant_get(F.col("_e"), "$", J.EVENT_VARIANT_STRUCT)
     verdict = el.select("path", "elements", s.alias("_s")).select(
         "path", "elements", F.col("_s").isNotNull().alias("_obj"),
         J.verdict_and_fields(F.col("_s"))["reason"].alias("_reason"),
