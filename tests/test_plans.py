@@ -32,7 +32,11 @@ def test_no_python_in_plans(spark, data_dir, job):
 
 def test_report_scan_reads_only_the_payload(spark, data_dir):
     text = _formatted(event_path.sales_by_category(spark, f"{data_dir}/sf0.001"))
-    assert re.findall(r"ReadSchema: (struct<[^\n]*>)", text) == ["struct<value:binary>"]
+    schemas = re.findall(r"ReadSchema: struct<([^\n]*)>", text)
+    assert len(schemas) == 1
+    columns = {c.split(":")[0] for c in schemas[0].split(",")}
+    # the payload, plus the offset when a small input is spread over all cores
+    assert "value" in columns and columns <= {"value", "offset"}
 
 
 def test_report_aggregates_partially_before_the_shuffle(spark, data_dir):

@@ -16,10 +16,11 @@ NOW = {"availableNow": True}
 BATCHES = [[0], [1, 2], [3, 4], [5, 6]]
 
 
-def _publish(log, spark, indexes):
+def _publish(log, spark, batches):
+    """One segment (one micro-batch) per batch of message indexes."""
     pairs = edge_values()
-    for i in indexes:
-        log.write_records(messages(spark, [pairs[i]], first_offset=i), SALE_TOPIC)
+    for batch in batches:
+        log.write_records(messages(spark, [pairs[i] for i in batch], first_offset=batch[0]), SALE_TOPIC)
 
 
 def _rows(df):
@@ -29,9 +30,9 @@ def _rows(df):
 def test_running_reports_restart_equals_batch(spark, scratch):
     run = scratch("stream-test")
     log, out = TopicLog(spark, f"{run}/in"), TopicLog(spark, f"{run}/out")
-    _publish(log, spark, [i for b in BATCHES[:2] for i in b])
+    _publish(log, spark, BATCHES[:2])
     RR.run_running_reports(spark, log.read_stream([SALE_TOPIC]), out, f"{run}/ckpt", NOW)
-    _publish(log, spark, [i for b in BATCHES[2:] for i in b])
+    _publish(log, spark, BATCHES[2:])
     RR.run_running_reports(spark, log.read_stream([SALE_TOPIC]), out, f"{run}/ckpt", NOW)
     expected = R.all_reports_long(E.priced_events(messages(spark, edge_values())))
     assert _rows(RR.published_latest(out)) == _rows(expected)
@@ -41,9 +42,9 @@ def test_warehouse_stream_equals_batch_load(spark, scratch):
     run = scratch("stream-wh")
     log = TopicLog(spark, f"{run}/in")
     store = ParquetWarehouse(spark, f"{run}/wh")
-    _publish(log, spark, [i for b in BATCHES[:2] for i in b])
+    _publish(log, spark, BATCHES[:2])
     await_all(spark, [start_warehouse_load(log.read_stream([SALE_TOPIC]), store, f"{run}/ckpt", NOW)])
-    _publish(log, spark, [i for b in BATCHES[2:] for i in b])
+    _publish(log, spark, BATCHES[2:])
     await_all(spark, [start_warehouse_load(log.read_stream([SALE_TOPIC]), store, f"{run}/ckpt", NOW)])
     facts = sorted((r.sale_id, r.customer_id, r.product_id, r.offset) for r in store.loaded_facts().collect())
     assert facts == [(1, 1, 1, 0), (2, 1, 1, 1), (3, 2, 2, 2), (4, 2, 2, 3), (5, 3, 3, 4), (6, 4, 1, 5)]
@@ -67,9 +68,9 @@ def test_dedup_summary_stream(spark, scratch):
     run = scratch("stream-dedup")
     log = TopicLog(spark, f"{run}/in")
     sink = A.dedup_sink(spark, f"{run}/sink")
-    _publish(log, spark, [0, 1, 2, 3])
+    _publish(log, spark, [[0, 1], [2, 3]])
     await_all(spark, [A.start_dedup_summary(log.read_stream([SALE_TOPIC]), sink, f"{run}/ckpt", NOW)])
-    _publish(log, spark, [4, 5, 6])
+    _publish(log, spark, [[4, 5, 6]])
     await_all(spark, [A.start_dedup_summary(log.read_stream([SALE_TOPIC]), sink, f"{run}/ckpt", NOW)])
     row = A.dedup_summary(sink).first()
     # message 4 repeats sale 103, so it is counted once
