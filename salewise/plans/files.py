@@ -28,6 +28,16 @@ def event_publish(spark: SparkSession, root: str) -> DataFrame:
     return FL.event_messages(FL.json_array_scan(sale_files(spark, root)))
 
 
+def publish_event_rows(files: DataFrame, topics) -> DataFrame:
+    """Publish the typed sale rows of exported files to the sale topic, in order of file
+    modification time, path and array position. Returns the published messages."""
+    typed = FL.event_messages(FL.json_array_scan(files))
+    order = FL.replay_messages(files).select("path", "position", "seq")
+    ordered = stage(typed.join(order, ["path", "position"]), "publish")
+    topics.publish(ordered, SALE_TOPIC, order_col="seq")
+    return ordered.select("path", "position", "key", "value")
+
+
 def replay_files(files: DataFrame, topics, warehouse) -> DataFrame:
     """Replay exported files into the sale topic, creating the warehouse tables first.
 

@@ -105,3 +105,17 @@ def test_event_messages_write_all_fields(spark):
     for m in msgs:
         obj = json.loads(m.value)
         assert len(obj) == 16 and m.key == str(obj["sale_id"])
+
+
+def test_published_rows_decode_back_to_the_typed_rows(spark, scratch):
+    from salewise.plans.files import publish_event_rows
+
+    files = _files(spark, _bodies())
+    log = TopicLog(spark, scratch("publish"))
+    publish_event_rows(files, log)
+    records = log.read(["sales_topic"])
+    decoded = E.decode(records).drop("offset")
+    typed = FL.json_array_scan(files).drop("path", "position")
+    assert sorted(map(tuple, decoded.collect()), key=repr) == sorted(map(tuple, typed.collect()), key=repr)
+    order = [bytes(r.key).decode() for r in records.orderBy("offset").collect()]
+    assert order == ["1", "2", "1"]
