@@ -119,9 +119,9 @@ class ParquetWarehouse:
             raise FileNotFoundError(f"warehouse table {name!r} does not exist under {self.root}")
         return self._read(name, WAREHOUSE_SCHEMAS[name], loads=loads).drop(LOAD_COL)
 
-    def snapshot(self) -> WarehouseFrames:
+    def snapshot(self, loads: list[str] | None = None) -> WarehouseFrames:
         """All four tables as of one list of committed loads (one consistent snapshot)."""
-        loads = self.committed_loads()
+        loads = self.committed_loads() if loads is None else loads
         t = {n: self.table(n, loads) for n in WAREHOUSE_TABLES}
         return WarehouseFrames(t["categories"], t["products"], t["customers"], t["sales"])
 
@@ -182,7 +182,7 @@ class ParquetWarehouse:
         if load_id in done:
             return LoadReport(load_id, {}, 0, skipped=True)
         self.create()
-        snapshot = self.snapshot()
+        snapshot = self.snapshot(done)
         fresh = messages.join(self.handled_offsets(done), "offset", "left_anti")
         fresh = self._write_part(fresh, "_staging", f"{load_id}/messages")
         validated = E.validate(fresh)

@@ -119,3 +119,19 @@ def test_published_rows_decode_back_to_the_typed_rows(spark, scratch):
     assert sorted(map(tuple, decoded.collect()), key=repr) == sorted(map(tuple, typed.collect()), key=repr)
     order = [bytes(r.key).decode() for r in records.orderBy("offset").collect()]
     assert order == ["1", "2", "1"]
+
+
+def test_dashboard_refresh_keeps_rows_of_quiet_topics(spark):
+    # made-up report messages for two topics; the second refresh only touches one
+    first = _report_messages(spark, [
+        ("sales_by_state", '[{"state": "Ohio", "total_sales_amount": 2.0, "total_profit": 1.0, "number_of_sales": 1}]'),
+        ("credit_card_usage", '[{"credit_card_company": "Visa", "total_sales_amount": 2.0, "number_of_transactions": 1}]'),
+    ])
+    previous = C.latest_reports(C.decode_reports(first))
+    newer = _report_messages(spark, [
+        ("sales_by_state", "[]"),
+        ("sales_by_state", '[{"state": "Ohio", "total_sales_amount": 5.0, "total_profit": 2.0, "number_of_sales": 2}]'),
+    ])
+    merged = C.merge_latest(previous, C.decode_reports(newer))
+    got = sorted((r.topic, r.group_key, r.total_sales_amount, r.number_of_sales) for r in merged.collect())
+    assert got == [("credit_card_usage", "Visa", 2.0, 1), ("sales_by_state", "Ohio", 5.0, 2)]
