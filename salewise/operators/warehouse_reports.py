@@ -99,21 +99,51 @@ def facts_per_customer(sales: DataFrame) -> DataFrame:
     return scan_sales(sales).groupBy("customer_id").agg(F.count(F.lit(1)).alias("facts"))
 
 
-def _per_customer_attribute(wh: WarehouseFrames, attribute: str) -> DataFrame:
-    joined = facts_per_customer(wh.sales).join(wh.customers.select("customer_id", attribute), "customer_id")
+def facts_per_id(sales: DataFrame) -> DataFrame:
+    """Both fact counts in one pass over the facts: one row per product id (``_gid`` 1)
+    and one per customer id (``_gid`` 2), via grouping sets."""
+    return scan_sales(sales).groupingSets([["product_id"], ["customer_id"]], "product_id", "customer_id").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("facts")
+    )
+
+
+@dataclass(frozen=True)
+class FactCounts:
+    """Facts per product id and per customer id (NULL ids form their own row)."""
+
+    per_product: DataFrame
+    per_customer: DataFrame
+
+    @staticmethod
+    def of(sales: DataFrame, stage=None) -> "FactCounts":
+        both = facts_per_id(sales)
+        if stage is not None:
+            both = stage(both)
+        return FactCounts(
+            both.where(F.col("_gid") == 1).select("product_id", "facts"),
+            both.where(F.col("_gid") == 2).select("customer_id", "facts"),
+        )
+
+
+def _counts(wh: WarehouseFrames, counts: FactCounts | None) -> FactCounts:
+    return counts if counts is not None else FactCounts(facts_per_product(wh.sales), facts_per_customer(wh.sales))
+
+
+def _per_customer_attribute(wh: WarehouseFrames, attribute: str, counts: FactCounts | None = None) -> DataFrame:
+    joined = _counts(wh, counts).per_customer.join(wh.customers.select("customer_id", attribute), "customer_id")
     return joined.groupBy(attribute).agg(F.sum("facts").cast("bigint").alias("total_sales"))
 
 
 # ---------------------------------------------------------------- reports
 
 
-def wh_totals(wh: WarehouseFrames) -> DataFrame:
+def wh_totals(wh: WarehouseFrames, counts: FactCounts | None = None) -> DataFrame:
     """Fact count, and cost and profit valued at each product's stored prices.
 
     One pass: facts left-join products so unmatched facts still count; the sums skip them.
     Profit is the difference of the two sums, rounded half up to cents.
     """
-    per_product = facts_per_product(wh.sales)
+    per_product = _counts(wh, counts).per_product
     priced = per_product.join(
         scan_products(wh.products).select("product_id", "product_sale_price", "product_cost_price"),
         "product_id",
@@ -131,16 +161,16 @@ def wh_totals(wh: WarehouseFrames) -> DataFrame:
     )
 
 
-def _per_category(wh: WarehouseFrames) -> DataFrame:
+def _per_category(wh: WarehouseFrames, counts: FactCounts | None = None) -> DataFrame:
     """Facts per product joined to the product's category (both joins inner)."""
-    per_product = facts_per_product(wh.sales).join(
+    per_product = _counts(wh, counts).per_product.join(
         scan_products(wh.products).select("product_id", "category_id", "product_sale_price"), "product_id"
     )
     return per_product.join(scan_categories(wh.categories), "category_id")
 
 
-def wh_sales_by_category(wh: WarehouseFrames) -> DataFrame:
-    return _per_category(wh).groupBy("category_name").agg(F.sum("facts").cast("bigint").alias("total_sales"))
+def wh_sales_by_category(wh: WarehouseFrames, counts: FactCounts | None = None) -> DataFrame:
+    return _per_category(wh, counts).groupBy("category_name").agg(F.sum("facts").cast("bigint").alias("total_sales"))
 
 
 def wh_revenue_by_category(wh: WarehouseFrames) -> DataFrame:
@@ -150,23 +180,23 @@ def wh_revenue_by_category(wh: WarehouseFrames) -> DataFrame:
     )
 
 
-def wh_sales_by_state(wh: WarehouseFrames) -> DataFrame:
-    return _per_customer_attribute(wh, "customer_state")
+def wh_sales_by_state(wh: WarehouseFrames, counts: FactCounts | None = None) -> DataFrame:
+    return _per_customer_attribute(wh, "customer_state", counts)
 
 
-def wh_sales_by_city(wh: WarehouseFrames) -> DataFrame:
-    return _per_customer_attribute(wh, "customer_city")
+def wh_sales_by_city(wh: WarehouseFrames, counts: FactCounts | None = None) -> DataFrame:
+    return _per_customer_attribute(wh, "customer_city", counts)
 
 
-def wh_card_usage(wh: WarehouseFrames) -> DataFrame:
-    return _per_customer_attribute(wh, "customer_cc_company")
+def wh_card_usage(wh: WarehouseFrames, counts: FactCounts | None = None) -> DataFrame:
+    return _per_customer_attribute(wh, "customer_cc_company", counts)
 
 
-def wh_customer_insights(wh: WarehouseFrames) -> DataFrame:
+def wh_customer_insights(wh: WarehouseFrames, counts: FactCounts | None = None) -> DataFrame:
     cust = wh.customers.select(
         "customer_id", "customer_first_name", "customer_last_name", "customer_email", "customer_job"
     )
-    return facts_per_customer(wh.sales).join(cust, "customer_id").select(
+    return _counts(wh, counts).per_customer.join(cust, "customer_id").select(
         "customer_id",
         "customer_first_name",
         "customer_last_name",
@@ -228,20 +258,47 @@ def _dash(df: DataFrame, report: str, key, **cols) -> DataFrame:
     return df.select(*out)
 
 
-def warehouse_dashboard(wh: WarehouseFrames) -> DataFrame:
-    """Every warehouse dashboard figure in one long table, computed from one set of
-    table DataFrames (one listing of their files), so all figures share a snapshot."""
-    totals = wh_totals(wh)
-    by_state = state_code_lookup(wh_sales_by_state(wh))
-    share = wh_card_share(wh_card_usage(wh))
+def warehouse_dashboard(wh: WarehouseFrames, stage=None) -> DataFrame:
+    """Every warehouse dashboard figure in one long table.
+
+    All figures come from one set of table DataFrames (one listing of their files), so
+    they share a snapshot. The facts are read once: their counts per product and per
+    customer id are computed in one pass and, with ``stage``, materialised once; the
+    six reports then only join those counts to the dimensions.
+    """
+    counts = FactCounts.of(wh.sales, stage)
+    totals = wh_totals(wh, counts)
+    # one join of the per-customer counts to customers serves four reports
+    attrs = ["customer_state", "customer_city", "customer_cc_company"]
+    per_customer = counts.per_customer.join(
+        wh.customers.select("customer_id", "customer_first_name", "customer_last_name", "customer_email",
+                            "customer_job", *attrs),
+        "customer_id",
+    )
+    if stage is not None:
+        per_customer = stage(per_customer)
+    by_attr = per_customer.groupingSets([[a] for a in attrs], *attrs).agg(
+        F.grouping_id().alias("_gid"), F.sum("facts").cast("bigint").alias("total_sales")
+    )
+
+    def by(attribute: str) -> DataFrame:
+        gid = ((1 << len(attrs)) - 1) ^ (1 << (len(attrs) - 1 - attrs.index(attribute)))
+        return by_attr.where(F.col("_gid") == gid).select(attribute, "total_sales")
+
+    by_state = state_code_lookup(by("customer_state"))
+    share = wh_card_share(by("customer_cc_company"))
+    insights = per_customer.select(
+        "customer_id", "customer_first_name", "customer_last_name", "customer_email", "customer_job",
+        F.col("facts").cast("bigint").alias("total_purchases"),
+    )
     parts = [
         _dash(totals, "wh_totals", None, total_sales=F.col("total_sales"),
               total_cost_price=F.col("total_cost_price"), total_profit=F.col("total_profit")),
-        _dash(wh_sales_by_category(wh), "wh_sales_by_category", F.col("category_name"), total_sales=F.col("total_sales")),
+        _dash(wh_sales_by_category(wh, counts), "wh_sales_by_category", F.col("category_name"), total_sales=F.col("total_sales")),
         _dash(by_state, "wh_sales_by_state", F.col("customer_state"), total_sales=F.col("total_sales"),
               state_abbrev=F.col("state_abbrev")),
-        _dash(wh_sales_by_city(wh), "wh_sales_by_city", F.col("customer_city"), total_sales=F.col("total_sales")),
-        _dash(wh_customer_insights(wh), "wh_customer_insights", F.col("customer_id"),
+        _dash(by("customer_city"), "wh_sales_by_city", F.col("customer_city"), total_sales=F.col("total_sales")),
+        _dash(insights, "wh_customer_insights", F.col("customer_id"),
               total_sales=F.col("total_purchases")),
         _dash(share, "wh_card_share", F.col("customer_cc_company"), total_sales=F.col("total_sales"),
               share_pct=F.col("share_pct")),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salewise.operators import warehouse_reports as W
+from salewise.sources.scratch import stage
 from salewise.sources.tables import WAREHOUSE_TABLE_FILES, read_table
 
 
@@ -72,7 +73,7 @@ def wh_table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
-    return W.warehouse_dashboard(stored_warehouse(spark, root))
+    return W.warehouse_dashboard(stored_warehouse(spark, root), stage=stage)
 
 
 def unused_categories(spark: SparkSession, root: str) -> DataFrame:

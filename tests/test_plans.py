@@ -58,3 +58,19 @@ def test_warehouse_reports_count_facts_before_joining(spark, data_dir):
     text = _formatted(warehouse_path.wh_sales_by_state(spark, f"{data_dir}/sf0.001"))
     tree = text.split("\n\n")[0]
     assert "HashAggregate" in tree.split("Join")[-1]
+
+
+
+def test_dashboard_reads_the_facts_once(spark, data_dir):
+    df = warehouse_path.warehouse_dashboard_job(spark, f"{data_dir}/sf0.001")
+    text = _formatted(df)
+    assert "wh_sales.parquet" not in text  # the facts were read once, into the staged counts
+
+
+def test_event_reports_in_one_pass(spark, data_dir):
+    from salewise.operators import event_reports as R
+    from salewise.operators import events as E
+    from salewise.sources.tables import sale_messages
+
+    text = _formatted(R.all_reports_long(E.priced_events(sale_messages(spark, f"{data_dir}/sf0.001"))))
+    assert text.count("sale_messages.parquet") == 1 and "Expand" in text
