@@ -5,7 +5,7 @@ strict RFC 8259 (no single quotes, no NaN, no unquoted names), keeps numbers exa
 distinguishes an absent field (SQL NULL) from an explicit JSON null (a variant null).
 
 A message is parsed once into a struct of 15 variant fields (NULL when the value is not
-a JSON object); the loader verdict and the text fields are cheap field reads of that
+a JSON object); the loader check and the text fields are cheap field reads of that
 struct (see ``salewise.operators.events.with_payload`` for how the parse is kept to one
 per message).
 """
@@ -45,7 +45,7 @@ def variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def verdict_and_fields(s: Column) -> Column:
+def check_and_fields(s: Column) -> Column:
     """Struct of 15 event variants -> struct(reason, first_name, ..., street).
 
     The 15 fields are NULL when ``s`` is NULL (the text was not a JSON object).

@@ -33,18 +33,18 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def with_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse each message once: adds ``_f``, a struct of the loader verdict ``reason``
+    """Parse each message once: adds ``_f``, a struct of the loader check ``reason``
     and the 15 event fields as text.
 
     The parsed struct is produced by a one-element ``explode``: Catalyst cannot push a
-    filter on it below the generator, so filters on the verdict or on fields read the
+    filter on it below the generator, so filters on the check or on fields read the
     parsed struct instead of re-parsing the payload once per referenced field.
     """
     keep = keep if keep is not None else messages.columns
     parsed = spread_small_input(messages).select(
         *keep, F.explode(F.array(J.event_variants(J.utf8_text(F.col("value"))))).alias("_s")
     )
-    return parsed.select(*keep, J.verdict_and_fields(F.col("_s")).alias("_f"))
+    return parsed.select(*keep, J.check_and_fields(F.col("_s")).alias("_f"))
 
 
 def sale_id_from_key(key_col="key"):

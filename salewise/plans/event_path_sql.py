@@ -87,7 +87,7 @@ FROM priced GROUP BY credit_card_company"""
 _PRESENT = " AND ".join(f"json_exists(j, '$.{f}')" for f in EVENT_FIELDS)
 _TOO_LONG = " OR ".join(f"coalesce(length(j->>'{f}') > 255, false)" for f in EVENT_FIELDS)
 
-# Loader verdict per message: first failing check wins.
+# Loader check per message: first failing check wins.
 VALIDATED_CTE = f"""{DECODED_EVENTS_CTE},
 validated AS (
   SELECT d.*, CASE WHEN m.j IS NULL THEN 'not_json'

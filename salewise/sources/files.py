@@ -75,11 +75,11 @@ def sale_file_check(files: DataFrame) -> DataFrame:
     )
     el = arrays.select("path", "elements", F.explode_outer("_arr").alias("_e"))
     s = F.try_variant_get(F.col("_e"), "$", J.EVENT_VARIANT_STRUCT)
-    verdict = el.select("path", "elements", s.alias("_s")).select(
+    checked = el.select("path", "elements", s.alias("_s")).select(
         "path", "elements", F.col("_s").isNotNull().alias("_obj"),
-        J.verdict_and_fields(F.col("_s"))["reason"].alias("_reason"),
+        J.check_and_fields(F.col("_s"))["reason"].alias("_reason"),
     )
-    per_file = verdict.groupBy("path", "elements").agg(
+    per_file = checked.groupBy("path", "elements").agg(
         F.sum(F.col("_obj").cast("int")).alias("_objects"),
         F.sum((F.col("_obj") & F.col("_reason").isNull()).cast("int")).alias("_accepted"),
     )
