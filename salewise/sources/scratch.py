@@ -1,22 +1,29 @@
 """Where jobs put intermediate data: the cluster's shared checkpoint folder.
 
-Jobs never pick a machine-local folder. They read ``spark.checkpoint.dir`` (or the
-directory set with ``SparkContext.setCheckpointDir``) from the session and create a
-fresh, uniquely named folder below it for each run.
+On a cluster, jobs never pick a machine-local folder: they read ``spark.checkpoint.dir``
+(or the directory set with ``SparkContext.setCheckpointDir``) from the session and create
+a fresh, uniquely named folder below it for each run.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises if none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of this session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``); a session with a
+    ``local`` master runs on one machine, so there a temporary folder is set when none is.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="salewise-checkpoints-")
+        sc.setCheckpointDir(d)
     if not d:
         raise RuntimeError(
             "No checkpoint folder configured: set spark.checkpoint.dir (or call "
