@@ -136,9 +136,11 @@ def new_products(
     new_cats: DataFrame,
     range_width: int = DEFAULT_RANGE_WIDTH,
     stage: Callable[[DataFrame], DataFrame] = _identity,
+    known: DataFrame | None = None,
 ) -> DataFrame:
+    known = existing_products(wh.products) if known is None else known
     members = _first_events(accepted, ["product_name"], ["cost_price", "sale_price", "category"])
-    unseen = members.join(existing_products(wh.products), "product_name", "left_anti")
+    unseen = members.join(known, "product_name", "left_anti")
     # The first event's own category id: by name, or the row its null category created.
     with_cat = unseen.withColumn(
         "_cseq", F.when(F.col("category").isNull(), F.col("_first_offset")).cast("bigint")
@@ -181,6 +183,7 @@ def new_facts(
     new_custs: DataFrame,
     range_width: int = DEFAULT_RANGE_WIDTH,
     known_customers: DataFrame | None = None,
+    known_products: DataFrame | None = None,
 ) -> DataFrame:
     """One fact per accepted event, numbered after the largest sale id in offset order.
 
@@ -195,7 +198,7 @@ def new_facts(
         _seq(CUSTOMER_EVENT_KEY).alias("_cseq"),
     )
     prod_refs = (
-        existing_products(wh.products)
+        (existing_products(wh.products) if known_products is None else known_products)
         .select("product_name", F.lit(None).cast("bigint").alias("_pseq"), "product_id")
         .unionByName(new_prods.select("product_name", F.col("_seq").alias("_pseq"), "product_id"))
     )
@@ -264,10 +267,17 @@ class Load:
             "categories", lambda: new_categories(self.accepted, self.wh, self._width, self._stage)
         )
 
+    @property
+    def known_products(self) -> DataFrame:
+        """Existing product names (lowest id per name), read by two steps."""
+        return self._step("known_products", lambda: existing_products(self.wh.products))
+
     @property
     def products(self) -> DataFrame:
         return self._step(
-            "products", lambda: new_products(self.accepted, self.wh, self.categories, self._width, self._stage)
+            "products",
+            lambda: new_products(self.accepted, self.wh, self.categories, self._width, self._stage,
+                                 self.known_products),
         )
 
     @property
@@ -287,7 +297,7 @@ class Load:
         return self._step(
             "facts",
             lambda: new_facts(self.accepted, self.wh, self.products, self.customers, self._width,
-                              self.known_customers),
+                              self.known_customers, self.known_products),
             staged=False,
         )
 
