@@ -43,7 +43,9 @@ class CopyIndex:
         known = feed.groupBy("digest").agg(F.count(F.lit(1)).alias("n"),
                                            F.max(F.struct("doc_id", "held_in")).alias("latest"))
         with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-                               "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}):
+                               "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+                               # reserves megabytes for each partition's log, however small
+                               "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}):
             query = (known.writeStream.outputMode("update").foreachBatch(write_changed)
                      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
