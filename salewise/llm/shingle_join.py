@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salewise.llm.blocks import deal_blocks
@@ -17,8 +17,7 @@ from salewise.sources.scratch import stage
 
 WIDTH = 5
 PERCENT = 80
-COMMON_SHINGLES = 100_000  # bounds what is sent to every task
-COMMON_IN_BATCH = 8
+SIZE_STEP = 1.5  # between the classes of set sizes
 SHINGLES_PER_BLOCK = 1_500_000
 PROBE_WEIGHT = 0.01
 
@@ -43,51 +42,42 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed * _MIX[1])
 
 
-def _common_shingles(documents: DataFrame, width: int) -> np.ndarray:
-    """The shingles that most documents have, rarest first; every document counts.
+def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of parts of the set ``s`` (sorted hashes); two different sets that link have one in common.
 
-    They only set the order in which shingles are looked up, so it doesn't matter that a shingle
-    which is rare in each batch of rows is missed.
+    Sets that link differ in a bounded number of shingles. Cut by hash into more parts than that, they
+    have parts without a difference. The number of parts depends on the larger set, so a set has
+    keys for its own class of sizes and, near the border, for the next. Shared passages and common
+    phrases alone don't make a part equal: its shingles come from all over the text.
     """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            every = [shingles(t, width) for t in b.column("text").to_pylist()]
-            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *every]), return_counts=True)
-            often = n >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["shingle", "n"])
-
-    top = (documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    return top["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
-
-
-def _signatures(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: size and key of its set, and the shingles of which a similar set has one at least.
-
-    Two sets with the required overlap share all but a few shingles. So if all sets are put in one
-    order, the first few of each, one more than may be missing, have one in common. With the
-    rarest first, that seldom happens to sets that aren't similar.
-    """
-    by_value = np.argsort(common)
-    values = common[by_value]
-
+    keys = []
+    sizes = np.ceil(SIZE_STEP ** np.arange(120))
+    for k in range(np.searchsorted(sizes, len(s)), np.searchsorted(sizes, len(s) * 100 // percent) + 1):
+        different = int(2 * sizes[k] * (100 - percent) / (100 + percent))
+        if not different:
+            continue  # only equal sets link
+        parts = different + 2 + different // 12
+        part = ((s >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        sums, index = np.add.reduceat(s * _MIX[0] ^ (s >> np.uint64(31)), first), part[first]
+        if len(first) <= different:  # all equal parts may be empty ones
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), index)
+            sums, index = np.concatenate([sums, np.zeros(len(empty), np.uint64)]), np.concatenate([index, empty])
+        keys.append((sums ^ (sums >> np.uint64(32))) * _MIX[1] + (index + np.uint64(1000 * (k + 1) ** 2)) * _MIX[0])
+    return np.concatenate([np.empty(0, np.uint64), *keys])
+
+
+def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document: size and key of its set, and the keys of its parts."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, keys, firsts = [], [], []
-            for text in b.column("text").to_pylist():
-                s = shingles(text, width)
-                few = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
-                rank = np.zeros(len(s), np.int64)
-                if len(values) and len(s):
-                    at = np.minimum(np.searchsorted(values, s), len(values) - 1)
-                    rank = np.where(values[at] == s, by_value[at] + 1, 0)
-                sizes.append(len(s))
-                keys.append(xxhash.xxh3_128_digest(s.tobytes()))
-                firsts.append(s[np.argsort(rank, kind="stable")[:few]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                              pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "first"])
-
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, first array<long>")
+            sets = [shingles(t, width) for t in b.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                 pa.array([part_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "parts"])
+
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, parts array<long>")
 
 
 def overlapping(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -151,17 +141,19 @@ def join_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
     texts without words have no shingles and link with nothing. Repeated rows are each returned;
     an empty table gives none; other columns are ignored.
 
-    Equal sets count as one. Sets that might be similar, because they share one of their rarest
-    shingles, are put together with their texts and compared there; see :func:`overlapping`. A
-    large group of them is cut into parts that meet pair by pair.
+    Equal sets count as one. Sets that might link, because a part of them is equal (see
+    :func:`part_keys`), are put together with their texts and compared there (see
+    :func:`overlapping`). A large group of them is cut into pieces that meet pair by pair.
     """
-    signed = stage(_signatures(documents, width, percent, _common_shingles(documents, width)), "signatures")
-    sets = stage(signed.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first")), "sets")
-
-    entries = sets.select("id", F.explode("first").alias("shingle"))
-    heads = entries.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    maybe = entries.join(heads, "shingle").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
+    signed = stage(_signatures(documents, width, percent), "signatures")
+    sets = signed.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
+    sets = stage(sets, "sets")
+
+    # Only ids and keys go through this window; a long run of equal keys is spilled, not held.
+    first = F.min("id").over(Window.partitionBy("part"))
+    maybe = sets.select("id", F.explode("parts").alias("part")).select(
+        F.col("id").alias("a"), first.alias("b")).where("a <> b")
     candidates = connected_components(maybe).withColumnRenamed("node", "id")
 
     members = stage(candidates.join(sets.select("id", "n_shingles"), "id"), "candidates")
