@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,9 @@ from salewise.sources.scratch import stage
 WIDTH = 5
 PERCENT = 80
 SIZE_STEP = 1.5  # between the classes of set sizes
+BAND_WIDTH = 6
+BAND_RISK = 1e-9
+SMALL_SET = 16
 SHINGLES_PER_BLOCK = 1_500_000
 PROBE_WEIGHT = 0.01
 
@@ -67,14 +70,37 @@ def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *keys])
 
 
-def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and key of its set, and the keys of its parts."""
+def band_keys(s: np.ndarray, percent: int) -> np.ndarray:
+    """Fewer keys than :func:`part_keys`, one of which two sets that link share almost surely.
+
+    Each key stands for the ``BAND_WIDTH`` smallest shingles in an order of its own. There are enough
+    that a link at the very threshold is missed less than once in ``1 / BAND_RISK`` times. Small sets
+    have part keys.
+    """
+    keys = []
+    if len(s) * percent <= SMALL_SET * 100:
+        keys.append(part_keys(s, percent))
+    if len(s) >= SMALL_SET:
+        bands = int(np.ceil(np.log(BAND_RISK) / np.log(1 - (percent / 100) ** BAND_WIDTH)))
+        seeds = np.arange(1, bands + 1, dtype=np.uint64)[:, None] * _MIX[1]
+        step = max(1, 1_000_000 // len(s))
+        for i in range(0, bands, step):
+            x = (s ^ seeds[i:i + step]) * _MIX[0]
+            x ^= x >> np.uint64(32)
+            x *= _MIX[1]
+            smallest = np.partition(x, BAND_WIDTH, axis=1)[:, :BAND_WIDTH]
+            keys.append(((smallest ^ (smallest >> np.uint64(29))) * _MIX[0]).sum(1, dtype=np.uint64) ^ seeds[i:i + step, 0])
+    return np.concatenate([np.empty(0, np.uint64), *keys])
+
+
+def _signatures(documents: DataFrame, width: int, percent: int, keys: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
+    """Per document: size and key of its set, and the keys that sets which link have in common."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = [shingles(t, width) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([part_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                 pa.array([keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "parts"])
 
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, parts array<long>")
@@ -132,20 +158,21 @@ def overlapping(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
                 root[root == root[other]] = root[q]
 
 
-def join_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+def join_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT,
+                 keys: Callable[[np.ndarray, int], np.ndarray] = part_keys) -> DataFrame:
     """Group documents by the similarity of their sets of word shingles.
 
-    Two documents link if their sets' intersection is at least ``percent`` % of the union; nothing
-    else decides, and no link is missed. Returns one row per document: ``doc_id, n_shingles,
+    Two documents link if their sets' intersection is at least ``percent`` % of the union; with
+    :func:`part_keys`, no link is missed. Returns one row per document: ``doc_id, n_shingles,
     component_id``, the smallest ``doc_id`` reachable by links, itself included. Null texts and
     texts without words have no shingles and link with nothing. Repeated rows are each returned;
     an empty table gives none; other columns are ignored.
 
     Equal sets count as one. Sets that might link, because a part of them is equal (see
-    :func:`part_keys`), are put together with their texts and compared there (see
+    ``keys``), are put together with their texts and compared there (see
     :func:`overlapping`). A large group of them is cut into pieces that meet pair by pair.
     """
-    signed = stage(_signatures(documents, width, percent), "signatures")
+    signed = stage(_signatures(documents, width, percent, keys), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
     sets = stage(sets, "sets")
@@ -174,6 +201,10 @@ def join_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
 
 def drop_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``documents`` with one of each group of similar ones: that with the smallest ``doc_id``."""
-    dropped = join_similar(documents, width, percent).where("doc_id <> component_id").select("doc_id")
+    """``documents`` with one of each group of similar ones: that with the smallest ``doc_id``.
+
+    Uses :func:`band_keys`: at a low ``percent`` parts have few shingles, so that many documents
+    with a shared passage would have to be compared.
+    """
+    dropped = join_similar(documents, width, percent, band_keys).where("doc_id <> component_id").select("doc_id")
     return documents.join(dropped.hint("merge"), "doc_id", "left_anti").select(documents.columns)

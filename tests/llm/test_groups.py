@@ -12,7 +12,7 @@ from salewise.llm.components import connected_components
 from salewise.llm.exact_copies import CopyIndex, drop_copies, mark_copies, sha256
 from salewise.llm.mixing import mix, rake
 from salewise.llm.near_vectors import cells, link_vectors, nearest_points
-from salewise.llm.shingle_join import drop_similar, join_similar, overlapping, part_keys
+from salewise.llm.shingle_join import band_keys, drop_similar, join_similar, overlapping, part_keys
 
 from .test_texts import DOCUMENTS, documents, sha
 
@@ -98,8 +98,9 @@ def test_overlap_search_misses_no_link(seed):
     assert components(range(len(sets)), found) == components(range(len(sets)), links)
 
 
+@pytest.mark.parametrize("keys", [part_keys, band_keys])
 @pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_share_a_part(percent):
+def test_linked_sets_share_a_key(percent, keys):
     rng = np.random.default_rng(percent)
     for n in [*range(2, 60), *range(60, 900, 17)] * 5:
         s = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2))
@@ -109,7 +110,7 @@ def test_linked_sets_share_a_part(percent):
         for t in (other, replaced):
             both = len(np.intersect1d(s, t))
             if 0 < len(t) and both < max(len(s), len(t)) and 100 * both >= percent * (len(s) + len(t) - both):
-                assert len(np.intersect1d(part_keys(s, percent), part_keys(t, percent)))
+                assert len(np.intersect1d(keys(s, percent), keys(t, percent)))
 
 
 def test_lattice_points_are_nearest():
