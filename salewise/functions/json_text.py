@@ -12,22 +12,35 @@ per message).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from salewise.schemas import EVENT_FIELDS, MAX_FIELD_CHARS
 
+MAX_JSON_BYTES = 128 << 20  # the largest VARIANT
+END_MARK = "end of the JSON text"
 EVENT_VARIANT_STRUCT = "struct<" + ", ".join(f"{f}: variant" for f in EVENT_FIELDS) + ">"
 
 
 def utf8_text(col: Column) -> Column:
-    """Binary message payload -> text (a null payload stays null)."""
-    return col.cast("string")
+    """Binary message payload -> text; a null payload or one that isn't UTF-8 gives null."""
+    return F.try_validate_utf8(col.cast("string"))
 
 
 def parse(text: Column) -> Column:
-    """Text -> VARIANT, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Text -> VARIANT, or NULL when the text is not one valid JSON value.
+
+    The parser ignores what follows a value, so the text is read as the first of two array
+    elements; nothing but one whole value leaves the second in its place. Of a repeated field
+    name the last value holds. Text too long for a VARIANT stops the job rather than count as
+    invalid.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.when(F.octet_length(text) < MAX_JSON_BYTES, text).otherwise(F.when(text.isNotNull(), F.raise_error(
+        F.lit(f"JSON text of {MAX_JSON_BYTES} bytes or more can't be read; split the file"))))
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), whole, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
+    alone = F.filter(F.array(pair), lambda p: F.try_variant_get(F.get(p, F.lit(1)), "$", "string") == END_MARK)
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
 
 
 def event_variants(text: Column) -> Column:

@@ -16,22 +16,6 @@ from salewise.functions import numbers as N
 from salewise.schemas import EVENT_FIELDS, EVENT_TO_CUSTOMER
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer splits than the cluster has cores.
-
-    JSON parsing is CPU-bound; a topic table that arrives as one or two files would
-    otherwise be parsed by one or two tasks. A large input already has many splits and
-    is left untouched (no shuffle); streaming inputs are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # hash on the unique offset: no local sort, unlike round-robin repartitioning
-    return df.repartition(cores, "offset") if "offset" in df.columns else df.repartition(cores)
-
-
 def with_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse each message once: adds ``_f``, a struct of the loader check ``reason``
     and the 15 event fields as text.
@@ -41,7 +25,7 @@ def with_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     parsed struct instead of re-parsing the payload once per referenced field.
     """
     keep = keep if keep is not None else messages.columns
-    parsed = spread_small_input(messages).select(
+    parsed = messages.select(
         *keep, F.explode(F.array(J.event_variants(J.utf8_text(F.col("value"))))).alias("_s")
     )
     return parsed.select(*keep, J.check_and_fields(F.col("_s")).alias("_f"))

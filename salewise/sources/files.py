@@ -46,7 +46,7 @@ def sale_id_of(v: Column) -> Column:
     text = J.variant_text(v)
     is_int = F.schema_of_variant(v).isin(_INTEGER_TYPES)
     is_str = F.schema_of_variant(v) == "STRING"
-    return F.when(is_int | is_str, N.digits_to_long(text))
+    return F.when(is_int, F.try_variant_get(v, "$", "bigint")).when(is_str, N.digits_to_long(text))
 
 
 def array_elements(files: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ from salewise.schemas import MESSAGE_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 LOAD_COL = "load"
 
+MESSAGE_ID = ["topic", "partition", "offset"]
 HANDLED_SCHEMA = T.StructType(
-    [T.StructField("offset", T.LongType()), T.StructField("sale_id", T.LongType())]
+    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+     T.StructField("offset", T.LongType()), T.StructField("sale_id", T.LongType())]
 )
 COMMIT_SCHEMA = T.StructType(
     [
@@ -175,17 +177,20 @@ class ParquetWarehouse:
     def load_messages(self, messages: DataFrame, load_id: str) -> LoadReport:
         """Load a batch of sale messages: validate, get-or-create members, append facts.
 
-        Idempotent per ``load_id``; messages whose offset an earlier load handled are
-        skipped. Rejected messages go, whole and with their reason, to the quarantine.
+        Idempotent per ``load_id``; messages that an earlier load handled, by topic, partition
+        and offset, are skipped. Messages of several partitions arrive in the order of their
+        offsets, then partitions. Rejected messages go, whole and with their reason, to the quarantine.
         """
         done = self.committed_loads()
         if load_id in done:
             return LoadReport(load_id, {}, 0, skipped=True)
         self.create()
         snapshot = self.snapshot(done)
-        fresh = messages.join(self.handled_offsets(done), "offset", "left_anti")
+        fresh = messages.join(self.handled_offsets(done), MESSAGE_ID, "left_anti")
         fresh = self._write_part(fresh, "_staging", f"{load_id}/messages")
-        validated = E.validate(fresh)
+        partitions = (fresh.agg(F.max("partition")).first()[0] or 0) + 1
+        arrival = F.col("offset") * partitions + F.col("partition")  # unique within the load
+        validated = E.validate(fresh.withColumn("offset", arrival))
         accepted = validated.where("accepted").drop("accepted", "reason")
 
         steps = itertools.count(1)
@@ -201,7 +206,8 @@ class ParquetWarehouse:
         facts = stage_step(load.facts)
         appended.update(self.append(load_id, {"sales": NM.sale_rows(facts)}))
         rejected = self._write_part(E.rejected_messages(fresh), "_quarantine", load_id).count()
-        handled = fresh.select("offset").join(facts.select("offset", "sale_id"), "offset", "left")
+        numbered = facts.select(F.col("offset").alias("arrival"), "sale_id")
+        handled = fresh.select(*MESSAGE_ID, arrival.alias("arrival")).join(numbered, "arrival", "left").drop("arrival")
         self._write_part(handled, "_handled", load_id)
         self.commit(load_id, fresh.count(), appended.get("sales", 0))
         return LoadReport(load_id, appended, rejected)
