@@ -28,7 +28,7 @@ def test_encode_decode_round_trip_keeps_nulls(spark):
     priced = E.priced_events(messages(spark, edge_values()))
     for name, report in R.REPORTS.items():
         rows = report(priced)
-        encoded = C.encode_report(rows, name, rows_per_chunk=2)
+        encoded = C.encode_report(rows, name, messages=3)
         texts = [r.value for r in encoded.collect()]
         parsed = [obj for t in texts for obj in json.loads(t)]
         cols = rows.columns
