@@ -85,32 +85,28 @@ def _hashed(vectors: DataFrame, tables: int, least_cosine: float) -> DataFrame:
         hash_rows, "vec_id long, label long, embedding array<double>, vector_key binary, cells array<long>")
 
 
-def _links_in_cell(rows: pd.DataFrame, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Linked pairs of the vectors of one cell, and whether this is the first cell that they share."""
-    left, right = rows["left"].iloc[0], rows["right"].iloc[0]
-    x = np.stack(rows["embedding"].to_list())
-    x = x / np.abs(x).max(1, keepdims=True)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    part = rows["part"].to_numpy()
+def _linked_pairs(unit: np.ndarray, part: np.ndarray, left: int, right: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of ``unit``, one of part ``left`` and one of ``right``, that link."""
     one, two = np.flatnonzero(part == left), np.flatnonzero(part == right)
-    firsts, seconds = [], []
+    firsts, seconds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for i in range(0, len(one), 1000):
-        a, b = np.nonzero(x[one[i:i + 1000]] @ x[two].T >= least_cosine)
+        a, b = np.nonzero(unit[one[i:i + 1000]] @ unit[two].T >= least_cosine)
         a, b = one[i:i + 1000][a], two[b]
         keep = a < b if left == right else slice(None)
         firsts.append(a[keep])
         seconds.append(b[keep])
-    a, b = np.concatenate(firsts), np.concatenate(seconds)
-    width = max(map(len, rows["cells"]))
-    every = np.stack([np.pad(c, (0, width - len(c)), constant_values=-1) for c in rows["cells"]])
-    here, new = rows["cell"].iloc[0], np.ones(len(a), bool)
+    return np.concatenate(firsts), np.concatenate(seconds)
+
+
+def _first_shared(cells_of: np.ndarray, here: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether ``here`` is the first cell that the vectors ``a`` and ``b`` share (``cells_of``: padded with -1)."""
+    new = np.ones(len(a), bool)
     for i in range(0, len(a), 20_000):
         some = slice(i, i + 20_000)
-        for k in range(width):
-            mine = every[a[some], k]
-            earlier = (mine < here) & (mine >= 0)
-            new[some] &= ~(earlier & (every[b[some]] == mine[:, None]).any(1))
-    return a, b, new
+        for k in range(cells_of.shape[1]):
+            mine = cells_of[a[some], k]
+            new[some] &= ~((mine < here) & (mine >= 0) & (cells_of[b[some]] == mine[:, None]).any(1))
+    return new
 
 
 def _connect(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -151,17 +147,25 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, tables:
     rows = dealt.join(distinct.select("id", "copies", "embedding", "cells"), "id")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, cell in block.groupby(["label", "dims", "cell", "left", "right"], sort=False):
-            if len(cell) < 2:
+        out = [pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")]
+        ids, copies, part = (block[c].to_numpy() for c in ("id", "copies", "part"))
+        vectors, of = block["embedding"].to_numpy(), block["cells"].to_numpy()
+        for (_, _, cell, left, right), at in block.groupby(["label", "dims", "cell", "left", "right"], sort=False).indices.items():
+            if len(at) < 2:
+                continue
+            x = np.stack(vectors[at])
+            x = x / np.abs(x).max(1, keepdims=True)
+            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            a, b = _linked_pairs(x, part[at], left, right, least_cosine)
+            if not len(a):
                 continue
-            a, b, new = _links_in_cell(cell, least_cosine)
-            ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
-            links = np.bincount(a[new], copies[b[new]], len(cell)) + np.bincount(b[new], copies[a[new]], len(cell))
-            root = _connect(len(cell), a, b)
-            touched = np.flatnonzero((links > 0) | (root != np.arange(len(cell))))
-            out.append(pd.DataFrame({"id": ids[touched], "links": links[touched].astype("int64"), "root": ids[root[touched]]}))
-        return pd.concat(out) if out else pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
+            width = max(map(len, of[at]))
+            new = _first_shared(np.stack([np.pad(c, (0, width - len(c)), constant_values=-1) for c in of[at]]), cell, a, b)
+            links = np.bincount(a[new], copies[at[b[new]]], len(at)) + np.bincount(b[new], copies[at[a[new]]], len(at))
+            root = _connect(len(at), a, b)
+            touched = np.flatnonzero((links > 0) | (root != np.arange(len(at))))
+            out.append(pd.DataFrame({"id": ids[at[touched]], "links": links[touched].astype("int64"), "root": ids[at[root[touched]]]}))
+        return pd.concat(out)
 
     found = stage(rows.groupBy("block").applyInPandas(compare, "id long, links long, root long"), "links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
