@@ -1,10 +1,10 @@
 """Command line: run one batch job over a tables folder, or start the streaming jobs.
 
     python -m salewise run sales_by_category /data/tables --output /data/out/by_category
-    python -m salewise reports --topic-log /data/topics --checkpoint /data/ckpt/reports
-    python -m salewise load --topic-log /data/topics --warehouse /data/warehouse --checkpoint /data/ckpt/load
+    python -m salewise reports --topics /data/topics --checkpoint /data/ckpt/reports
+    python -m salewise load --topics /data/topics --warehouse /data/warehouse --checkpoint /data/ckpt/load
 
-``--kafka host:port`` replaces ``--topic-log`` to read and publish through Kafka.
+``--kafka host:port`` replaces ``--topics`` to read and publish through Kafka.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ def batch_jobs() -> dict:
 
 
 def _topics(spark, args):
-    from salewise.sources.topics import KafkaTopics, TopicLog
+    from salewise.sources.topics import FileTopics, KafkaTopics
 
     if args.kafka:
         return KafkaTopics(spark, args.kafka)
-    return TopicLog(spark, args.topic_log)
+    return FileTopics(spark, args.topics)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name, help=f"start the streaming {name}")
         src = p.add_mutually_exclusive_group(required=True)
         src.add_argument("--kafka")
-        src.add_argument("--topic-log")
+        src.add_argument("--topics")
         p.add_argument("--checkpoint", required=True)
         if name == "load":
             p.add_argument("--warehouse", required=True)

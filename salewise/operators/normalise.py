@@ -86,6 +86,12 @@ def natural_key_lookup(accepted: DataFrame, wh: WarehouseFrames) -> DataFrame:
 # ---------------------------------------------------------------- new members
 
 
+def _last_id(wh: WarehouseFrames, table: str, id_col: str) -> DataFrame:
+    if wh.last_ids is None:
+        return max_id(getattr(wh, table), id_col)
+    return wh.last_ids.select(F.coalesce(table, F.lit(0)).cast("bigint").alias("_base"))
+
+
 def _first_events(accepted: DataFrame, key_cols: list[str], attrs: list[str]) -> DataFrame:
     """One row per member: key columns, ``_seq`` and the first event's offset and attrs.
 
@@ -120,7 +126,7 @@ def new_categories(accepted: DataFrame, wh: WarehouseFrames, range_width: int =
                    stage: Callable[[DataFrame], DataFrame] = _identity) -> DataFrame:
     members = _first_events(accepted, ["category"], [])
     unseen = stage(members.join(existing_categories(wh.categories), "category", "left_anti"))
-    numbered = assign_dense_ids(unseen, "_first_offset", max_id(wh.categories, "category_id"), "category_id", range_width)
+    numbered = assign_dense_ids(unseen, "_first_offset", _last_id(wh, "categories", "category_id"), "category_id", range_width)
     return numbered.select("category_id", F.col("category").alias("category_name"), "category", "_seq", "_first_offset")
 
 
@@ -147,7 +153,7 @@ def new_products(
     )
     refs = category_refs(wh, new_cats).withColumnRenamed("_seq", "_cseq")
     resolved = stage(_null_safe_join(with_cat, refs, ["category", "_cseq"], "left"))
-    numbered = assign_dense_ids(resolved, "_first_offset", max_id(wh.products, "product_id"), "product_id", range_width)
+    numbered = assign_dense_ids(resolved, "_first_offset", _last_id(wh, "products", "product_id"), "product_id", range_width)
     return numbered.select(
         "product_id",
         "product_name",
@@ -165,7 +171,7 @@ def new_customers(accepted: DataFrame, wh: WarehouseFrames, range_width: int = D
     known = existing_customers(wh.customers) if known is None else known
     members = _first_events(accepted, CUSTOMER_EVENT_KEY, _CUSTOMER_EVENT_ATTRS)
     unseen = stage(members.join(known, CUSTOMER_EVENT_KEY, "left_anti"))
-    numbered = assign_dense_ids(unseen, "_first_offset", max_id(wh.customers, "customer_id"), "customer_id", range_width)
+    numbered = assign_dense_ids(unseen, "_first_offset", _last_id(wh, "customers", "customer_id"), "customer_id", range_width)
     return numbered.select(
         "customer_id",
         *[F.col(e).alias(EVENT_TO_CUSTOMER[e]) for e in CUSTOMER_EVENT_KEY],
@@ -213,7 +219,7 @@ def new_facts(
     numbered = assign_dense_ids(
         resolved.select("offset", "customer_id", "product_id"),
         "offset",
-        max_id(wh.sales, "sale_id"),
+        _last_id(wh, "sales", "sale_id"),
         "sale_id",
         range_width,
         counted=accepted.select("offset"),

@@ -20,12 +20,17 @@ from salewise.schemas import STATE_CODES
 
 @dataclass(frozen=True)
 class WarehouseFrames:
-    """The four warehouse tables as stored (ids bigint, everything else text)."""
+    """The four warehouse tables as stored (ids bigint, everything else text).
+
+    ``last_ids`` is one row with the largest id of each table, null for an empty one, where the
+    store knows them; otherwise a load looks them up.
+    """
 
     categories: DataFrame
     products: DataFrame
     customers: DataFrame
     sales: DataFrame
+    last_ids: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- scans

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the staged streaming queries: each equals a batch query."""
+"""Reference SQL (DuckDB) for the streaming jobs: each equals a batch query."""
 
 from salewise.plans import event_path_sql as E
 from salewise.plans import loading_sql as L

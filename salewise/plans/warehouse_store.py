@@ -1,8 +1,4 @@
-"""Queries over a Parquet warehouse store seeded from the given wh_ tables.
-
-Seeding (importing the wh_ tables into a fresh store folder) only gives the library's
-store something to work on; the store's own create / load / read code does the work.
-"""
+"""Jobs that write: loads into a new Parquet warehouse that starts with the stored tables."""
 
 from __future__ import annotations
 
@@ -17,6 +13,7 @@ from salewise.sources.warehouse import ParquetWarehouse
 
 
 def seeded_store(spark: SparkSession, root: str) -> ParquetWarehouse:
+    """A new warehouse below the checkpoint folder with the rows of the ``wh_`` tables."""
     store = ParquetWarehouse(spark, new_run_folder(spark, "warehouse"))
     store.import_tables(stored_warehouse(spark, root))
     return store
@@ -55,26 +52,3 @@ def warehouse_batch_load(spark: SparkSession, root: str) -> DataFrame:
     store = seeded_store(spark, root)
     store.load_messages(sale_messages(spark, root), "batch-1")
     return store.loaded_facts()
-
-
-WAREHOUSE_CREATE_SQL = """
-SELECT 'categories' AS "table", CAST(count(*) AS BIGINT) AS rows FROM wh_categories
-UNION ALL SELECT 'products', CAST(count(*) AS BIGINT) FROM wh_products
-UNION ALL SELECT 'customers', CAST(count(*) AS BIGINT) FROM wh_customers
-UNION ALL SELECT 'sales', CAST(count(*) AS BIGINT) FROM wh_sales"""
-
-
-def _warehouse_append_sql() -> str:
-    from salewise.plans.loading_sql import LOAD_CTE
-
-    return f"""WITH {LOAD_CTE},
-t AS (
-  SELECT 'categories' AS "table", (SELECT count(*) FROM wh_categories) AS b, (SELECT count(*) FROM cat_new) AS a
-  UNION ALL SELECT 'products', (SELECT count(*) FROM wh_products), (SELECT count(*) FROM prod_new)
-  UNION ALL SELECT 'customers', (SELECT count(*) FROM wh_customers), (SELECT count(*) FROM cust_new)
-  UNION ALL SELECT 'sales', (SELECT count(*) FROM wh_sales), (SELECT count(*) FROM facts))
-SELECT "table", CAST(b AS BIGINT) AS rows_before, CAST(a AS BIGINT) AS rows_appended, CAST(a + b AS BIGINT) AS rows_after
-FROM t"""
-
-
-WAREHOUSE_APPEND_SQL = _warehouse_append_sql()

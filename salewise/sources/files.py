@@ -94,6 +94,24 @@ def sale_file_check(files: DataFrame) -> DataFrame:
     )
 
 
+def with_starts(files: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``_start`` to ``files``: the sum of ``sizes`` (``path, modified_at, _n``) over all earlier files.
+
+    Files are ordered by ``modified_at``, then path. Only those small columns are sorted; what the
+    files hold stays out of the window.
+    """
+    day = F.datediff(F.to_date("modified_at"), F.lit("1970-01-01")).cast("bigint")
+    starts = exclusive_prefix_sum(sizes.select("path", "modified_at", F.col("_n").cast("bigint").alias("_n"), day.alias("_day")),
+                                  "_day", ["modified_at", "path"], "_n", "_start")
+    return files.join(starts.select("path", "_start"), "path")
+
+
+def element_positions(files: DataFrame) -> DataFrame:
+    """``path, _start``: how many array elements all earlier files hold."""
+    arrays = parsed_arrays(files).where(F.col("_arr").isNotNull())
+    return with_starts(files.select("path"), arrays.select("path", "modified_at", F.size("_arr").alias("_n")))
+
+
 def event_messages(rows: DataFrame) -> DataFrame:
     """Typed sale rows -> (path, position, key, value): key is the sale id as text, value
     the event as one JSON object with all 16 fields, nulls written out."""
@@ -113,17 +131,13 @@ def replay_messages(files: DataFrame) -> DataFrame:
     element becomes one message (key: its sale_id as text, a JSON integer as digits and
     a string verbatim; value: the element as JSON, unknown fields and nulls included).
     ``seq`` is the 0-based publish position: each file's first seq is the number of
-    objects in all earlier files (a per-day prefix sum, no global window), plus the
-    element's rank among the file's objects.
+    objects in all earlier files, plus the element's rank among the file's objects.
     """
     arrays = parsed_arrays(files)
     indexed = F.transform("_arr", lambda e, i: F.struct(i.alias("position"), e.alias("e")))
     objects = F.filter(indexed, lambda x: F.try_variant_get(x["e"], "$", "map<string, variant>").isNotNull())
     per_file = arrays.where(F.col("_arr").isNotNull()).select("path", "modified_at", objects.alias("_objs"))
-    per_file = per_file.withColumn("_n", F.size("_objs").cast("bigint")).withColumn(
-        "_day", F.datediff(F.to_date("modified_at"), F.lit("1970-01-01")).cast("bigint")
-    )
-    started = exclusive_prefix_sum(per_file, "_day", ["modified_at", "path"], "_n", "_start")
+    started = with_starts(per_file, per_file.select("path", "modified_at", F.size("_objs").alias("_n")))
     out = started.select("path", "_start", F.posexplode("_objs").alias("_k", "_o"))
     key_v = F.try_variant_get(F.col("_o.e"), "$.sale_id", "variant")
     key = F.when(F.schema_of_variant(key_v).isin(_INTEGER_TYPES + ["STRING"]), J.variant_text(key_v)).when(

@@ -2,25 +2,29 @@
 
 Parquet layout under one root folder::
 
-    <root>/<table>/load=<id>/part-*.parquet     categories, products, customers, sales
-    <root>/_handled/load=<id>/                  offset (+ new sale_id) of every message a load handled
-    <root>/_quarantine/load=<id>/               rejected messages, whole, with their reason
-    <root>/_staging/load=<id>/<step>/           a load's intermediate steps
-    <root>/_commits/load=<id>/                  one row per completed load
+    <root>/<table>/load=<attempt>/part-*.parquet   categories, products, customers, sales
+    <root>/_handled/load=<attempt>/                id (+ new sale_id) of every message a load handled
+    <root>/_quarantine/load=<attempt>/             rejected messages, whole, with their reason
+    <root>/_commits/load=<attempt>/                one row per completed load
+    <root>/_staging/load=<attempt>/                steps of a running load, removed when it is done
 
-A load writes its rows under its own ``load=<id>`` partition of every table (categories
+A load writes its rows under its own ``load=<attempt>`` partition of every table (categories
 first, then products, customers and facts) and only then its commit row. Readers see
-committed loads only, so a load that fails half-way is invisible, and retrying the same
-load id overwrites its partitions with the same rows. Nothing is ever updated or deleted
-in a committed partition.
+committed loads only, so a load that fails half-way is invisible, and a retry writes to
+partitions of its own. Nothing is ever updated, overwritten or deleted in a table.
+
+The commit row also has the offsets that the load covers and the largest id of each table, so the
+next load needs neither old facts nor old offsets.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import itertools
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,28 +37,19 @@ from salewise.schemas import MESSAGE_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 LOAD_COL = "load"
 
 MESSAGE_ID = ["topic", "partition", "offset"]
-HANDLED_SCHEMA = T.StructType(
-    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-     T.StructField("offset", T.LongType()), T.StructField("sale_id", T.LongType())]
-)
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("messages", T.LongType()),
-        T.StructField("facts", T.LongType()),
-    ]
-)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-def _with_load(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
+HANDLED_SCHEMA = _struct(topic=T.StringType(), partition=T.IntegerType(), offset=T.LongType(), sale_id=T.LongType())
+COMMIT_SCHEMA = _struct(
+    load_id=T.StringType(), committed_at=T.TimestampType(), messages=T.LongType(), facts=T.LongType(),
+    ranges=T.ArrayType(_struct(topic=T.StringType(), partition=T.IntegerType(), first=T.LongType(), last=T.LongType())),
+    last_ids=_struct(**dict.fromkeys(WAREHOUSE_TABLES, T.LongType())),
+)
+QUARANTINE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 @dataclass
@@ -72,13 +67,17 @@ class ParquetWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -------------------------------------------------------------- layout
+    def _part(self, name: str, attempt: str) -> str:
+        return f"{self.root}/{name}/{LOAD_COL}={attempt}"
 
-    def _dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _path(self, path: str):
+        """The folder and its file system, as Hadoop objects."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _part(self, name: str, load_id: str) -> str:
-        return f"{self.root}/{name}/{LOAD_COL}={load_id}"
+    def _exists(self, name: str) -> bool:
+        path, files = self._path(f"{self.root}/{name}")
+        return bool(files.exists(path))
 
     # -------------------------------------------------------------- create
 
@@ -87,93 +86,93 @@ class ParquetWarehouse:
 
         Returns the names of the tables that were created.
         """
-        created = []
-        for name in WAREHOUSE_TABLES:
-            if not _path_exists(self.spark, self._dir(name)):
-                empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-                empty.write.mode("errorifexists").parquet(self._part(name, "empty"))
-                created.append(name)
-        return created
+        missing = [name for name in WAREHOUSE_TABLES if not self._exists(name)]
+        for name in missing:
+            self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]).write.parquet(self._part(name, "empty"))
+        return missing
 
     def exists(self) -> bool:
-        return all(_path_exists(self.spark, self._dir(n)) for n in WAREHOUSE_TABLES)
+        return all(map(self._exists, WAREHOUSE_TABLES))
 
     # -------------------------------------------------------------- read
 
-    def committed_loads(self) -> list[str]:
-        """Ids of completed loads (a small table: one row per load)."""
-        if not _path_exists(self.spark, self._dir("_commits")):
-            return []
-        rows = self._read("_commits", COMMIT_SCHEMA, committed_only=False).select(LOAD_COL).distinct().collect()
-        return sorted(r[0] for r in rows)
-
-    def _read(self, name: str, schema: T.StructType, committed_only: bool = True, loads: list[str] | None = None):
-        path = self._dir(name)
-        df = self.spark.read.schema(_with_load(schema)).option("basePath", path).parquet(path)
-        if committed_only:
-            allowed = (loads if loads is not None else self.committed_loads()) + ["empty"]
-            df = df.where(F.col(LOAD_COL).isin(allowed))
-        return df
-
-    def table(self, name: str, loads: list[str] | None = None) -> DataFrame:
+    def commits(self) -> DataFrame:
+        """One row per completed load, with its partition name in ``load``."""
+        return self._read("_commits", COMMIT_SCHEMA)
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of all loads, completed or not; none if nothing was written yet."""
+        schema = T.StructType([*schema.fields, T.StructField(LOAD_COL, T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _committed(self, name: str, schema: T.StructType, commits: DataFrame | None = None) -> DataFrame:
+        commits = self.commits() if commits is None else commits
+        return self._read(name, schema).join(commits.select(LOAD_COL), LOAD_COL, "left_semi").select(*schema.names)
+
+    def table(self, name: str, commits: DataFrame | None = None) -> DataFrame:
         """Committed rows of one table with exactly its declared columns."""
-        if not _path_exists(self.spark, self._dir(name)):
+        if not self._exists(name):
             raise FileNotFoundError(f"warehouse table {name!r} does not exist under {self.root}")
-        return self._read(name, WAREHOUSE_SCHEMAS[name], loads=loads).drop(LOAD_COL)
-
-    def snapshot(self, loads: list[str] | None = None) -> WarehouseFrames:
-        """All four tables as of one list of committed loads (one consistent snapshot)."""
-        loads = self.committed_loads() if loads is None else loads
-        t = {n: self.table(n, loads) for n in WAREHOUSE_TABLES}
-        return WarehouseFrames(t["categories"], t["products"], t["customers"], t["sales"])
+        return self._committed(name, WAREHOUSE_SCHEMAS[name], commits)
 
-    def handled_offsets(self, loads: list[str] | None = None) -> DataFrame:
-        if not _path_exists(self.spark, self._dir("_handled")):
-            return self.spark.createDataFrame([], HANDLED_SCHEMA)
-        return self._read("_handled", HANDLED_SCHEMA, loads=loads).drop(LOAD_COL)
+    def snapshot(self, commits: DataFrame | None = None) -> WarehouseFrames:
+        """All four tables as of one listing of the completed loads."""
+        commits = self.commits() if commits is None else commits
+        last_ids = commits.agg(*[F.max(f"last_ids.{t}").alias(t) for t in WAREHOUSE_TABLES])
+        return WarehouseFrames(**{t: self.table(t, commits) for t in WAREHOUSE_TABLES}, last_ids=last_ids)
 
     def quarantine(self) -> DataFrame:
-        schema = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
-        if not _path_exists(self.spark, self._dir("_quarantine")):
-            return self.spark.createDataFrame([], schema)
-        return self._read("_quarantine", schema).drop(LOAD_COL)
+        return self._committed("_quarantine", QUARANTINE_SCHEMA)
 
     # -------------------------------------------------------------- write
 
-    def _write_part(self, df: DataFrame, name: str, load_id: str) -> DataFrame:
-        """(Over)write one load's partition of ``name`` and return it read back."""
-        path = self._part(name, load_id)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def append(self, load_id: str, rows: dict[str, DataFrame]) -> dict[str, int]:
-        """Append rows (already with the declared columns) to the tables, in load order."""
-        counts = {}
-        for name in WAREHOUSE_TABLES:
-            if name in rows:
-                written = self._write_part(rows[name].select(*WAREHOUSE_SCHEMAS[name].names), name, load_id)
-                counts[name] = written.count()
-        return counts
-
-    def commit(self, load_id: str, messages: int, facts: int) -> None:
-        row = [(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), messages, facts)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._part("_commits", load_id)
-        )
+    def _write_part(self, df: DataFrame, name: str, attempt: str) -> DataFrame:
+        """Write one load's partition of ``name`` and return it read back."""
+        path = self._part(name, attempt)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _append(self, attempt: str, name: str, rows: DataFrame) -> tuple[int, int | None]:
+        """Append rows to a table; returns their number and largest id."""
+        written = self._write_part(rows.select(*WAREHOUSE_SCHEMAS[name].names), name, attempt)
+        return tuple(written.agg(F.count(F.lit(1)), F.max(WAREHOUSE_SCHEMAS[name].names[0])).first())
+
+    def _commit(self, attempt: str, load_id: str, messages: DataFrame | None, appended: dict[str, tuple[int, int | None]]) -> None:
+        """Write the commit row; ``messages`` are reduced to one range per topic partition."""
+        ranges, n = [], 0
+        if messages is not None:
+            found = messages.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect()
+            ranges, n = [tuple(r)[:4] for r in found], sum(r[4] for r in found)
+        row = (load_id, _dt.datetime.now(_dt.timezone.utc), n, appended["sales"][0] if messages is not None else 0, ranges,
+               tuple(appended[t][1] for t in WAREHOUSE_TABLES))
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.parquet(self._part("_commits", attempt))
+
+    def _is_committed(self, load_id: str) -> bool:
+        return not self.commits().where(F.col("load_id") == load_id).isEmpty()
 
     def import_tables(self, frames: WarehouseFrames, load_id: str = "import") -> None:
         """Bring existing warehouse tables (e.g. exported from another store) in as one load."""
-        if load_id in self.committed_loads():
-            return
-        self.append(
-            load_id,
-            {"categories": frames.categories, "products": frames.products,
-             "customers": frames.customers, "sales": frames.sales},
-        )
-        self.commit(load_id, 0, 0)
+        if not self._is_committed(load_id):
+            attempt = f"{load_id}-{uuid.uuid4().hex[:8]}"
+            self._commit(attempt, load_id, None, {t: self._append(attempt, t, getattr(frames, t)) for t in WAREHOUSE_TABLES})
 
     # -------------------------------------------------------------- load
 
+    def _not_handled(self, messages: DataFrame, commits: DataFrame) -> DataFrame:
+        """``messages`` without those of earlier loads; only loads whose offsets overlap are read."""
+        here = messages.groupBy("topic", "partition").agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest"))
+        overlapping = commits.select(LOAD_COL, F.inline("ranges")).join(here, ["topic", "partition"]).where(
+            "first <= highest and last >= lowest").select(LOAD_COL).distinct()
+        if overlapping.isEmpty():
+            return messages
+        handled = self._committed("_handled", HANDLED_SCHEMA, overlapping)
+        return messages.join(handled, MESSAGE_ID, "left_anti")
+
     def load_messages(self, messages: DataFrame, load_id: str) -> LoadReport:
         """Load a batch of sale messages: validate, get-or-create members, append facts.
 
@@ -181,41 +180,47 @@ class ParquetWarehouse:
         and offset, are skipped. Messages of several partitions arrive in the order of their
         offsets, then partitions. Rejected messages go, whole and with their reason, to the quarantine.
         """
-        done = self.committed_loads()
-        if load_id in done:
+        if self._is_committed(load_id):
             return LoadReport(load_id, {}, 0, skipped=True)
         self.create()
-        snapshot = self.snapshot(done)
-        fresh = messages.join(self.handled_offsets(done), MESSAGE_ID, "left_anti")
-        fresh = self._write_part(fresh, "_staging", f"{load_id}/messages")
-        partitions = (fresh.agg(F.max("partition")).first()[0] or 0) + 1
-        arrival = F.col("offset") * partitions + F.col("partition")  # unique within the load
-        validated = E.validate(fresh.withColumn("offset", arrival))
-        accepted = validated.where("accepted").drop("accepted", "reason")
-
+        attempt = f"{load_id}-{uuid.uuid4().hex[:8]}"
         steps = itertools.count(1)
 
         def stage_step(df: DataFrame) -> DataFrame:
-            return self._write_part(df, "_staging", f"{load_id}/step{next(steps)}")
+            return self._write_part(df, "_staging", f"{attempt}/step{next(steps)}")
+
+        commits = self.commits()
+        snapshot = self.snapshot(commits)
+        staged = stage_step(messages.select(*MESSAGE_SCHEMA.names))
+        fresh = self._not_handled(staged, commits)
+        if fresh is not staged:
+            fresh = stage_step(fresh)
+        partitions = (fresh.agg(F.max("partition")).first()[0] or 0) + 1
+        arrival = F.col("offset") * partitions + F.col("partition")  # unique within the load
+        validated = E.validate(fresh.withColumn("offset", arrival))
 
-        load = NM.Load(accepted, snapshot, stage=stage_step)
-        appended = {}
-        appended.update(self.append(load_id, {"categories": NM.category_rows(load.categories)}))
-        appended.update(self.append(load_id, {"products": NM.product_rows(load.products)}))
-        appended.update(self.append(load_id, {"customers": NM.customer_rows(load.customers)}))
+        load = NM.Load(validated.where("accepted").drop("accepted", "reason"), snapshot, stage=stage_step)
+        appended = {
+            "categories": self._append(attempt, "categories", NM.category_rows(load.categories)),
+            "products": self._append(attempt, "products", NM.product_rows(load.products)),
+            "customers": self._append(attempt, "customers", NM.customer_rows(load.customers)),
+        }
         facts = stage_step(load.facts)
-        appended.update(self.append(load_id, {"sales": NM.sale_rows(facts)}))
-        rejected = self._write_part(E.rejected_messages(fresh), "_quarantine", load_id).count()
+        appended["sales"] = self._append(attempt, "sales", NM.sale_rows(facts))
+        rejected = self._write_part(E.rejected_messages(fresh), "_quarantine", attempt).count()
         numbered = facts.select(F.col("offset").alias("arrival"), "sale_id")
-        handled = fresh.select(*MESSAGE_ID, arrival.alias("arrival")).join(numbered, "arrival", "left").drop("arrival")
-        self._write_part(handled, "_handled", load_id)
-        self.commit(load_id, fresh.count(), appended.get("sales", 0))
-        return LoadReport(load_id, appended, rejected)
+        self._write_part(fresh.select(*MESSAGE_ID, arrival.alias("arrival")).join(numbered, "arrival", "left").drop("arrival"),
+                         "_handled", attempt)
+        self._commit(attempt, load_id, fresh, appended)
+        path, files = self._path(self._part("_staging", attempt))  # made by this load
+        files.delete(path, True)
+        return LoadReport(load_id, {t: n for t, (n, _) in appended.items()}, rejected)
 
     def loaded_facts(self) -> DataFrame:
         """Facts with the offset of the message each one came from."""
-        return self.table("sales").join(
-            self.handled_offsets().where(F.col("sale_id").isNotNull()), "sale_id"
+        commits = self.commits()
+        return self.table("sales", commits).join(
+            self._committed("_handled", HANDLED_SCHEMA, commits).where(F.col("sale_id").isNotNull()), "sale_id"
         ).select(
             "sale_id",
             F.col("customer_id").cast("bigint").alias("customer_id"),

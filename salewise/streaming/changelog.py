@@ -1,8 +1,8 @@
 """A changelog sink for update-mode streaming aggregations.
 
 Update mode emits, per micro-batch, the new values of the groups that changed. The sink
-writes each batch under its own ``_batch=<id>`` folder (so a retried batch overwrites
-itself instead of duplicating rows) and reads back the newest value of every group.
+adds each batch to the folder ``_batch=<id>`` and reads back the newest value of every group,
+so the equal rows of a retried batch change nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ class ChangelogSink:
         self.spark, self.path, self.key_cols = spark, path.rstrip("/"), key_cols
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
+        batch.write.mode("append").parquet(f"{self.path}/_batch={batch_id}")
 
     def latest(self) -> DataFrame:
         """The newest row of every group (the row of the highest batch id)."""

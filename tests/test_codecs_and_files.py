@@ -8,7 +8,7 @@ from salewise.operators import event_reports as R
 from salewise.operators import events as E
 from salewise.operators import report_codec as C
 from salewise.sources import files as FL
-from salewise.sources.topics import TopicLog
+from salewise.sources.topics import FileTopics
 
 from .fixtures import edge_values, event_json, messages
 
@@ -92,9 +92,9 @@ def test_replay_order_keys_and_values(spark, scratch):
         (0, "f0.json", 0, "1"), (1, "f0.json", 3, "2"), (2, "f3.json", 0, "1")]
     assert json.loads(out[1].value)["extra_field"] == [1]
     assert json.loads(out[1].value)["sale_price"] == 2.5
-    log = TopicLog(spark, scratch("topics"))
-    log.publish(FL.replay_messages(files), "sales_topic", order_col="seq")
-    log.publish(FL.replay_messages(files), "sales_topic", order_col="seq")
+    log = FileTopics(spark, scratch("topics"))
+    for _ in range(2):
+        log.publish(FL.replay_messages(files).withColumn("offset", F.col("seq") + log.end("sales_topic")), "sales_topic")
     offsets = sorted(r.offset for r in log.read(["sales_topic"]).collect())
     assert offsets == list(range(6))
 
@@ -111,7 +111,7 @@ def test_published_rows_decode_back_to_the_typed_rows(spark, scratch):
     from salewise.plans.files import publish_event_rows
 
     files = _files(spark, _bodies())
-    log = TopicLog(spark, scratch("publish"))
+    log = FileTopics(spark, scratch("publish"))
     publish_event_rows(files, log)
     records = log.read(["sales_topic"])
     decoded = E.decode(records).drop("offset")

@@ -3,7 +3,7 @@
 from salewise.operators import event_reports as R
 from salewise.operators import events as E
 from salewise.schemas import SALE_TOPIC
-from salewise.sources.topics import TopicLog
+from salewise.sources.topics import FileTopics
 from salewise.sources.warehouse import ParquetWarehouse
 from salewise.streaming import aggregates as A
 from salewise.streaming import running_reports as RR
@@ -17,7 +17,7 @@ BATCHES = [[0], [1, 2], [3, 4], [5, 6]]
 
 
 def _publish(log, spark, batches):
-    """One segment (one micro-batch) per batch of message indexes."""
+    """Files for each batch of message indexes."""
     pairs = edge_values()
     for batch in batches:
         log.write_records(messages(spark, [pairs[i] for i in batch], first_offset=batch[0]), SALE_TOPIC)
@@ -29,7 +29,7 @@ def _rows(df):
 
 def test_running_reports_restart_equals_batch(spark, scratch):
     run = scratch("stream-test")
-    log, out = TopicLog(spark, f"{run}/in"), TopicLog(spark, f"{run}/out")
+    log, out = FileTopics(spark, f"{run}/in"), FileTopics(spark, f"{run}/out")
     _publish(log, spark, BATCHES[:2])
     RR.run_running_reports(spark, log.read_stream([SALE_TOPIC]), out, f"{run}/ckpt", NOW)
     _publish(log, spark, BATCHES[2:])
@@ -40,7 +40,7 @@ def test_running_reports_restart_equals_batch(spark, scratch):
 
 def test_warehouse_stream_equals_batch_load(spark, scratch):
     run = scratch("stream-wh")
-    log = TopicLog(spark, f"{run}/in")
+    log = FileTopics(spark, f"{run}/in")
     store = ParquetWarehouse(spark, f"{run}/wh")
     _publish(log, spark, BATCHES[:2])
     await_all(spark, [start_warehouse_load(log.read_stream([SALE_TOPIC]), store, f"{run}/ckpt", NOW)])
@@ -66,7 +66,7 @@ def test_batch_load_is_idempotent_per_load_id(spark, scratch):
 
 def test_dedup_summary_stream(spark, scratch):
     run = scratch("stream-dedup")
-    log = TopicLog(spark, f"{run}/in")
+    log = FileTopics(spark, f"{run}/in")
     sink = A.dedup_sink(spark, f"{run}/sink")
     _publish(log, spark, [[0, 1], [2, 3]])
     await_all(spark, [A.start_dedup_summary(log.read_stream([SALE_TOPIC]), sink, f"{run}/ckpt", NOW)])
