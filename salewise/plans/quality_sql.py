@@ -93,3 +93,19 @@ SELECT k.first_name, k.last_name, k.email, CAST(count(*) AS BIGINT) AS events,
   CAST(count(*) FILTER (WHERE k.credit_card_company IS DISTINCT FROM r.r_card) AS BIGINT) AS card_company_changes
 FROM keyed k JOIN refs r USING (first_name, last_name, email)
 GROUP BY 1, 2, 3"""
+
+_ATTRIBUTES = ("job_title, credit_card_number, credit_card_expiration_date, credit_card_company, "
+               "zipcode, state, city, street")
+
+CUSTOMER_HISTORY_SQL = f"""WITH {VALIDATED_CTE},
+named AS (SELECT v.*, CASE WHEN regexp_full_match(decode(m.key), '[0-9]+') THEN TRY_CAST(decode(m.key) AS BIGINT) END AS sale
+          FROM validated v JOIN sale_messages m USING ("offset")
+          WHERE reason IS NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL),
+kept AS (SELECT *, [{_ATTRIBUTES}] AS now FROM named
+         QUALIFY sale IS NULL OR row_number() OVER (PARTITION BY sale ORDER BY "offset") = 1),
+marked AS (SELECT *, row_number() OVER c = 1 OR now IS DISTINCT FROM lag(now) OVER c AS changed FROM kept
+           WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY "offset")),
+numbered AS (SELECT *, sum(changed::INT) OVER (PARTITION BY first_name, last_name, email ORDER BY "offset") AS version FROM marked),
+v AS (SELECT first_name, last_name, email, CAST(version AS BIGINT) AS version, {_ATTRIBUTES}, count(*) AS events,
+      min("offset") AS first_offset FROM numbered GROUP BY ALL)
+SELECT *, lead(first_offset) OVER (PARTITION BY first_name, last_name, email ORDER BY version) AS next_offset FROM v"""

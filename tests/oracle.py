@@ -8,7 +8,7 @@ import decimal
 import duckdb
 
 TABLES = ["sale_messages", "sale_files", "report_messages", "wh_categories", "wh_products", "wh_customers",
-          "wh_sales"]
+          "wh_sales", "sale_messages_partitioned", "load_log"]
 
 
 def connect(tables_dir: str):
@@ -19,6 +19,10 @@ def connect(tables_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
