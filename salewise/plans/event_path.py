@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salewise.operators import event_reports as R
 from salewise.operators import events as E
+from salewise.sources.scratch import stage
 from salewise.sources.tables import sale_messages
 
 
@@ -26,7 +27,11 @@ def line_profit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_validate(spark: SparkSession, root: str) -> DataFrame:
-    return E.validate(sale_messages(spark, root)).select("offset", "accepted", "reason")
+    """Judge every message; rejected ones are written, whole, to a quarantine folder below the
+    session's checkpoint folder."""
+    messages = sale_messages(spark, root)
+    stage(E.rejected_messages(messages), "quarantine")
+    return E.validate(messages).select("offset", "accepted", "reason")
 
 
 def entity_project(spark: SparkSession, root: str) -> DataFrame:
