@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import argparse
 
-from salewise.plans import event_path, files, loading, quality, reports, warehouse_path
+from salewise.plans import event_path, files, loading, monitoring, quality, reports, warehouse_path
 from salewise.schemas import SALE_TOPIC
 from salewise.session import build_session
 
-BATCH_MODULES = [event_path, warehouse_path, loading, reports, files, quality]
+BATCH_MODULES = [event_path, warehouse_path, loading, reports, files, quality, monitoring]
 
 
 def batch_jobs() -> dict:
