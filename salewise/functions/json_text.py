@@ -4,10 +4,8 @@ All JSON in this library is parsed with Spark's VARIANT parser (``try_parse_json
 strict RFC 8259 (no single quotes, no NaN, no unquoted names), keeps numbers exactly, and
 distinguishes an absent field (SQL NULL) from an explicit JSON null (a variant null).
 
-A message is parsed once into a struct of 15 variant fields (NULL when the value is not
-a JSON object); the loader check and the text fields are cheap field reads of that
-struct (see ``salewise.operators.events.with_payload`` for how the parse is kept to one
-per message).
+A message is parsed once into a variant, and each field that a job uses is read from it by
+path (see ``salewise.operators.events.parsed`` for how the parse is kept to one per message).
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from salewise.schemas import EVENT_FIELDS, MAX_FIELD_CHARS
 
 MAX_JSON_BYTES = 128 << 20  # the largest VARIANT
 END_MARK = "end of the JSON text"
-EVENT_VARIANT_STRUCT = "struct<" + ", ".join(f"{f}: variant" for f in EVENT_FIELDS) + ">"
 
 
 def utf8_text(col: Column) -> Column:
@@ -27,8 +24,8 @@ def utf8_text(col: Column) -> Column:
     return F.try_validate_utf8(col.cast("string"))
 
 
-def parse(text: Column) -> Column:
-    """Text -> VARIANT, or NULL when the text is not one valid JSON value.
+def whole_value(text: Column) -> Column:
+    """An array of one VARIANT with the text's JSON value at ``$[0]``; empty when the text is not one valid JSON value.
 
     The parser ignores what follows a value, so the text is read as the first of two array
     elements; nothing but one whole value leaves the second in its place. Of a repeated field
@@ -38,18 +35,13 @@ def parse(text: Column) -> Column:
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     whole = F.when(F.octet_length(text) < MAX_JSON_BYTES, text).otherwise(F.when(text.isNotNull(), F.raise_error(
         F.lit(f"JSON text of {MAX_JSON_BYTES} bytes or more can't be read; split the file"))))
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), whole, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
-    alone = F.filter(F.array(pair), lambda p: F.try_variant_get(F.get(p, F.lit(1)), "$", "string") == END_MARK)
-    return F.get(F.get(alone, F.lit(0)), F.lit(0))
-
+    pair = F.try_parse_json(F.concat(F.lit("["), whole, F.lit(f',"{END_MARK}"]')))
+    return F.filter(F.array(pair), lambda p: F.try_variant_get(p, "$[1]", "string") == END_MARK)
 
-def event_variants(text: Column) -> Column:
-    """JSON text -> struct of the 15 event fields as variants.
 
-    The struct is NULL unless the text is one JSON object. A field is SQL NULL when
-    absent and a variant null when the JSON holds an explicit null.
-    """
-    return F.try_variant_get(parse(text), "$", EVENT_VARIANT_STRUCT)
+def parse(text: Column) -> Column:
+    """Text -> VARIANT, or NULL when the text is not one valid JSON value."""
+    return F.try_variant_get(F.get(whole_value(text), F.lit(0)), "$[0]", "variant")
 
 
 def variant_text(v: Column) -> Column:
@@ -58,24 +50,28 @@ def variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def check_and_fields(s: Column) -> Column:
-    """Struct of 15 event variants -> struct(reason, first_name, ..., street).
+def field_text(v: Column, field: str, at: str = "$") -> Column:
+    """A field, as text, of the object at path ``at`` of ``v``; NULL if there is no object or no such field."""
+    return F.try_variant_get(v, f"{at}.{field}", "string")
+
+
+def is_object(v: Column, at: str = "$") -> Column:
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(v, at, "variant")).startswith("OBJECT<"), F.lit(False))
+
+
+def rejection(v: Column, text: dict[str, Column], at: str = "$") -> Column:
+    """The loader's first failing check of the event at path ``at`` of ``v``, or NULL for an acceptable one.
 
-    The 15 fields are NULL when ``s`` is NULL (the text was not a JSON object).
-    ``reason`` is the loader's first failing check, or NULL for an acceptable event:
-    not_json (null payload, invalid JSON or not an object), missing_field (a declared
-    field absent; an explicit null counts as present), too_long (a field over the
-    warehouse column width, counted in code points).
+    not_json (null payload, invalid JSON or not an object), missing_field (a declared field
+    absent; an explicit null counts as present), too_long (a field over the warehouse column
+    width, counted in code points). ``text`` has the fields' :func:`field_text`; only where that
+    is null must the variant tell whether the field is there.
     """
-    text = {f: variant_text(s[f]) for f in EVENT_FIELDS}
-    present = F.lit(True)
-    too_long = F.lit(False)
-    for f in EVENT_FIELDS:
-        present = present & s[f].isNotNull()
-        too_long = too_long | F.coalesce(F.length(text[f]) > MAX_FIELD_CHARS, F.lit(False))
-    reason = (
-        F.when(s.isNull(), F.lit("not_json"))
-        .when(~present, F.lit("missing_field"))
-        .when(too_long, F.lit("too_long"))
-    )
-    return F.struct(reason.alias("reason"), *[text[f].alias(f) for f in EVENT_FIELDS])
+    def lacks_one(fields: list[Column]) -> Column:
+        return F.exists(F.array(*fields), lambda x: x.isNull())
+
+    longest = F.greatest(*[F.length(text[f]) for f in EVENT_FIELDS])
+    missing = lacks_one([text[f] for f in EVENT_FIELDS]) & lacks_one(
+        [F.try_variant_get(v, f"{at}.{f}", "variant") for f in EVENT_FIELDS])
+    return (F.when(missing, F.when(is_object(v, at), F.lit("missing_field")).otherwise(F.lit("not_json")))
+            .when(longest > MAX_FIELD_CHARS, F.lit("too_long")))

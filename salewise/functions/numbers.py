@@ -8,8 +8,8 @@ from pyspark.sql.types import TimestampNTZType
 
 MONEY = "decimal(18,2)"
 
-# Optional sign, digits with at most one decimal point, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Optional sign, digits with at most one decimal point, optional exponent; white space around it, which casts ignore.
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DIGITS = r"^[0-9]+$"
 
@@ -25,8 +25,7 @@ def price(text: Column) -> Column:
     White space around the number is ignored. Currency signs, thousands separators,
     decimal commas, NaN/Infinity and values beyond 16 integer digits give NULL.
     """
-    trimmed = strip_space(text)
-    return F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast(MONEY))
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(MONEY))
 
 
 def profit(sale: Column, cost: Column) -> Column:

@@ -16,19 +16,25 @@ from salewise.functions import numbers as N
 from salewise.schemas import EVENT_FIELDS, EVENT_TO_CUSTOMER
 
 
-def with_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse each message once: adds ``_f``, a struct of the loader check ``reason``
-    and the 15 event fields as text.
+VALUE = "$[0]"  # where the parsed variant holds the message's JSON value
 
-    The parsed struct is produced by a one-element ``explode``: Catalyst cannot push a
-    filter on it below the generator, so filters on the check or on fields read the
-    parsed struct instead of re-parsing the payload once per referenced field.
+
+def parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each message once: ``keep`` and ``_v``, which is null unless the value is valid JSON.
+
+    The variant comes from an ``explode``: Catalyst cannot push an expression on it below the
+    generator, so later steps read the variant instead of parsing the payload once per field.
     """
-    keep = keep if keep is not None else messages.columns
-    parsed = messages.select(
-        *keep, F.explode(F.array(J.event_variants(J.utf8_text(F.col("value"))))).alias("_s")
-    )
-    return parsed.select(*keep, J.check_and_fields(F.col("_s")).alias("_f"))
+    return messages.select(*keep, F.explode_outer(J.whole_value(J.utf8_text(F.col("value")))).alias("_v"))
+
+
+def checked(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse and check each message once: ``keep``, the loader's ``reason`` to reject it, and
+    ``_f``, a struct of the 15 event fields as text."""
+    v = F.col("_v")
+    fields = F.struct(*[J.field_text(v, f, VALUE).alias(f) for f in EVENT_FIELDS])
+    read = parsed(messages, keep).select(*keep, "_v", F.explode(F.array(fields)).alias("_f"))
+    return read.select(*keep, J.rejection(v, {f: F.col("_f")[f] for f in EVENT_FIELDS}, VALUE).alias("reason"), "_f")
 
 
 def sale_id_from_key(key_col="key"):
@@ -43,11 +49,10 @@ def decode(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     15 fields; the row is kept so that it still counts as a sale on the event path.
     """
     extra = extra or []
-    parsed = with_payload(messages, keep=["key", "offset", *extra])
-    return parsed.select(
+    return parsed(messages, ["key", "offset", *extra]).select(
         "offset",
         sale_id_from_key().alias("sale_id"),
-        *[F.col("_f")[f].alias(f) for f in EVENT_FIELDS],
+        *[J.field_text(F.col("_v"), f, VALUE).alias(f) for f in EVENT_FIELDS],
         *extra,
     )
 
@@ -76,13 +81,11 @@ def validate(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     accepted set and a quarantine without parsing twice.
     """
     extra = extra or []
-    parsed = with_payload(messages, keep=list(dict.fromkeys(["key", "offset", *extra])))
-    reason = F.col("_f.reason")
-    return parsed.select(
+    return checked(messages, list(dict.fromkeys(["key", "offset", *extra]))).select(
         "offset",
         sale_id_from_key().alias("sale_id"),
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
+        F.col("reason").isNull().alias("accepted"),
+        "reason",
         *[F.col("_f")[f].alias(f) for f in EVENT_FIELDS],
         *[c for c in extra if c not in ("key", "offset")],
     )
@@ -95,8 +98,7 @@ def accepted_events(messages: DataFrame, extra: list[str] | None = None) -> Data
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Whole rejected messages with their reason: the quarantine output."""
-    classified = with_payload(messages)
-    return classified.withColumn("reason", F.col("_f.reason")).where(F.col("reason").isNotNull()).drop("_f")
+    return checked(messages, messages.columns).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
 
 
 def entity_project(accepted: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ Restates the one-event-at-a-time loader as set operations over a whole batch:
   with a null part never matches, so each such event creates its own member (its key is
   extended with the event's offset);
 * existing members are looked up by key (lowest id when several rows share a key);
-* the first event (lowest offset) of a new member fixes all of its attributes
-  (``min_by`` over a struct keeps them from one event and aggregates partially);
+* the first event (lowest offset) of a new member fixes all of its attributes (only the
+  offset is aggregated; the attributes of first events are joined afterwards);
 * new ids continue after the current largest id, densely, in first-event order;
 * a category is created from the events themselves, before and independently of the
   product lookup, so a known product under a new category still adds a category.
@@ -59,17 +59,21 @@ def existing_categories(categories: DataFrame) -> DataFrame:
     )
 
 
-def existing_products(products: DataFrame) -> DataFrame:
-    return products.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
-        F.min("product_id").alias("product_id")
-    )
+def _among(members: DataFrame, key_cols: list[str], events: DataFrame | None) -> DataFrame:
+    """Only members that ``events`` name, if given: what follows then grows with the events, not with the table."""
+    return members if events is None else members.join(events.select(*key_cols).distinct(), key_cols, "left_semi")
+
+
+def existing_products(products: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    named = products.where(F.col("product_name").isNotNull()).select("product_name", "product_id")
+    return _among(named, ["product_name"], events).groupBy("product_name").agg(F.min("product_id").alias("product_id"))
 
 
-def existing_customers(customers: DataFrame) -> DataFrame:
+def existing_customers(customers: DataFrame, events: DataFrame | None = None) -> DataFrame:
     keyed = customers.where(_all_not_null(CUSTOMER_KEY)).select(
         *[F.col(c).alias(e) for c, e in zip(CUSTOMER_KEY, CUSTOMER_EVENT_KEY)], "customer_id"
     )
-    return keyed.groupBy(*CUSTOMER_EVENT_KEY).agg(F.min("customer_id").alias("customer_id"))
+    return _among(keyed, CUSTOMER_EVENT_KEY, events).groupBy(*CUSTOMER_EVENT_KEY).agg(F.min("customer_id").alias("customer_id"))
 
 
 def natural_key_lookup(accepted: DataFrame, wh: WarehouseFrames) -> DataFrame:
@@ -92,20 +96,17 @@ def _last_id(wh: WarehouseFrames, table: str, id_col: str) -> DataFrame:
     return wh.last_ids.select(F.coalesce(table, F.lit(0)).cast("bigint").alias("_base"))
 
 
-def _first_events(accepted: DataFrame, key_cols: list[str], attrs: list[str]) -> DataFrame:
-    """One row per member: key columns, ``_seq`` and the first event's offset and attrs.
+def _first_events(accepted: DataFrame, key_cols: list[str], known: DataFrame, attrs: list[str]) -> DataFrame:
+    """One row per member that isn't ``known``: key columns, ``_seq`` and the first event's offset and attrs.
 
     One aggregation serves both kinds of member: ``_seq`` is NULL for a complete key and
     the event's own offset when a key part is null, so such events group alone.
     """
-    first = F.min_by(F.struct(F.col("offset"), *[F.col(a) for a in attrs]), F.col("offset"))
-    grouped = accepted.withColumn("_seq", _seq(key_cols)).groupBy(*key_cols, "_seq").agg(first.alias("_first"))
-    return grouped.select(
-        *key_cols,
-        "_seq",
-        F.col("_first.offset").alias("_first_offset"),
-        *[F.col(f"_first.{a}").alias(a) for a in attrs],
-    )
+    members = accepted.withColumn("_seq", _seq(key_cols)).groupBy(*key_cols, "_seq").agg(F.min("offset").alias("_first_offset"))
+    unseen = members.join(known, key_cols, "left_anti")
+    if not attrs:
+        return unseen
+    return unseen.join(accepted.select(F.col("offset").alias("_first_offset"), *attrs), "_first_offset")
 
 
 @dataclass(frozen=True)
@@ -124,8 +125,7 @@ def _identity(df: DataFrame) -> DataFrame:
 
 def new_categories(accepted: DataFrame, wh: WarehouseFrames, range_width: int = DEFAULT_RANGE_WIDTH,
                    stage: Callable[[DataFrame], DataFrame] = _identity) -> DataFrame:
-    members = _first_events(accepted, ["category"], [])
-    unseen = stage(members.join(existing_categories(wh.categories), "category", "left_anti"))
+    unseen = stage(_first_events(accepted, ["category"], existing_categories(wh.categories), []))
     numbered = assign_dense_ids(unseen, "_first_offset", _last_id(wh, "categories", "category_id"), "category_id", range_width)
     return numbered.select("category_id", F.col("category").alias("category_name"), "category", "_seq", "_first_offset")
 
@@ -145,8 +145,7 @@ def new_products(
     known: DataFrame | None = None,
 ) -> DataFrame:
     known = existing_products(wh.products) if known is None else known
-    members = _first_events(accepted, ["product_name"], ["cost_price", "sale_price", "category"])
-    unseen = members.join(known, "product_name", "left_anti")
+    unseen = _first_events(accepted, ["product_name"], known, ["cost_price", "sale_price", "category"])
     # The first event's own category id: by name, or the row its null category created.
     with_cat = unseen.withColumn(
         "_cseq", F.when(F.col("category").isNull(), F.col("_first_offset")).cast("bigint")
@@ -169,8 +168,7 @@ def new_customers(accepted: DataFrame, wh: WarehouseFrames, range_width: int = D
                   stage: Callable[[DataFrame], DataFrame] = _identity,
                   known: DataFrame | None = None) -> DataFrame:
     known = existing_customers(wh.customers) if known is None else known
-    members = _first_events(accepted, CUSTOMER_EVENT_KEY, _CUSTOMER_EVENT_ATTRS)
-    unseen = stage(members.join(known, CUSTOMER_EVENT_KEY, "left_anti"))
+    unseen = stage(_first_events(accepted, CUSTOMER_EVENT_KEY, known, _CUSTOMER_EVENT_ATTRS))
     numbered = assign_dense_ids(unseen, "_first_offset", _last_id(wh, "customers", "customer_id"), "customer_id", range_width)
     return numbered.select(
         "customer_id",
@@ -275,8 +273,8 @@ class Load:
 
     @property
     def known_products(self) -> DataFrame:
-        """Existing product names (lowest id per name), read by two steps."""
-        return self._step("known_products", lambda: existing_products(self.wh.products))
+        """Existing products that the events name (lowest id per name), read by two steps."""
+        return self._step("known_products", lambda: existing_products(self.wh.products, self.accepted))
 
     @property
     def products(self) -> DataFrame:
@@ -288,8 +286,8 @@ class Load:
 
     @property
     def known_customers(self) -> DataFrame:
-        """Existing customer keys (lowest id per key), read by two steps."""
-        return self._step("known_customers", lambda: existing_customers(self.wh.customers))
+        """Existing customers that the events name (lowest id per key), read by two steps."""
+        return self._step("known_customers", lambda: existing_customers(self.wh.customers, self.accepted))
 
     @property
     def customers(self) -> DataFrame:

@@ -74,11 +74,9 @@ def sale_file_check(files: DataFrame) -> DataFrame:
         "path", F.when(F.col("_arr").isNotNull(), F.size("_arr")).cast("bigint").alias("elements"), "_arr"
     )
     el = arrays.select("path", "elements", F.explode_outer("_arr").alias("_e"))
-    s = F.try_variant_get(F.col("_e"), "$", J.EVENT_VARIANT_STRUCT)
-    checked = el.select("path", "elements", s.alias("_s")).select(
-        "path", "elements", F.col("_s").isNotNull().alias("_obj"),
-        J.check_and_fields(F.col("_s"))["reason"].alias("_reason"),
-    )
+    e = F.col("_e")
+    checked = el.select("path", "elements", J.is_object(e).alias("_obj"),
+                        J.rejection(e, {f: J.field_text(e, f) for f in EVENT_FIELDS}).alias("_reason"))
     per_file = checked.groupBy("path", "elements").agg(
         F.sum(F.col("_obj").cast("int")).alias("_objects"),
         F.sum((F.col("_obj") & F.col("_reason").isNull()).cast("int")).alias("_accepted"),
