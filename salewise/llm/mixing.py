@@ -11,6 +11,7 @@ ROUNDS = 30
 TOLERANCE = 0.01
 TEMPERATURE = 0.7
 KEPT_TOKENS = 0.75
+COLUMNS = ("source", "lang", "topic")
 
 #: Topics by what a text is about or looks like, the first that fits; anything else is prose.
 TOPICS = {
@@ -60,47 +61,58 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS,
     return fitted
 
 
-def probabilities(fitted: DataFrame, kept_tokens: float) -> DataFrame:
-    """Add ``probability`` to fitted cells, in proportion to how far their share must rise or fall.
+def expected_copies(cells: DataFrame, temperature: float, kept_tokens: float) -> DataFrame:
+    """How often a document of each cell belongs in the sample: ``of_source, of_lang, of_topic, expected``.
 
-    The factor is the largest of a fine scale that keeps at most ``kept_tokens`` of all tokens. No
-    document is repeated, so a cell that would need more than it has is kept whole.
+    Cells get their fitted part of ``kept_tokens`` of all tokens. That is above 1 where a share must
+    rise further than the documents there are can fill, so that every target is met.
     """
-    ratio = F.col("fitted") / F.col("tokens")
-    limits = fitted.agg(F.max(ratio).alias("most"), F.min(F.when(ratio > 0, ratio)).alias("least")).first()
-    if not limits.most:
-        return fitted.withColumn("probability", F.lit(1.0))
-    steps = 200
-    scale = [(1 / limits.most) * (limits.most / limits.least) ** (k / steps) for k in range(steps + 1)]
-    sums = fitted.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.least(F.lit(1.0), ratio * x)) for x in scale]).first()
-    factor = max([x for x, kept in zip(scale, sums[1:], strict=True) if kept <= kept_tokens * sums[0]], default=scale[0])
-    return fitted.withColumn("probability", F.least(F.lit(1.0), ratio * factor))
+    fitted = rake(cells, {c: stage(tempered_shares(cells, c, temperature), "targets") for c in COLUMNS})
+    sums = fitted.agg(F.sum("tokens").alias("all_tokens"), F.sum("fitted").alias("all_fitted"))
+    expected = F.lit(kept_tokens) * F.col("all_tokens") * F.col("fitted") / F.col("all_fitted") / F.col("tokens")
+    return stage(fitted.crossJoin(F.broadcast(sums)).select(*[F.col(c).alias(f"of_{c}") for c in COLUMNS], expected.alias("expected")), "expected")
+
+
+def _draw(sized: DataFrame, expected: DataFrame, salt: str) -> DataFrame:
+    """Add ``expected`` and ``copies``, which is ``expected`` rounded up or down by a hash of ``doc_id``."""
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in COLUMNS]
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) / (1 << 30)
+    whole = F.floor("expected")
+    return (sized.join(expected, same, "left").drop(*[f"of_{c}" for c in COLUMNS])
+            .withColumn("expected", F.when(F.col("tokens") > 0, F.col("expected")).otherwise(1.0))
+            .withColumn("copies", whole + (drawn < F.col("expected") - whole).cast("long")))
+
+
+def _sized(documents: DataFrame, *more: Column) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return documents.select("doc_id", "source", "lang", topic(text).alias("topic"),
+                            F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"), *more)
+
+
+def _cells(sized: DataFrame) -> DataFrame:
+    return stage(sized.groupBy(*COLUMNS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
 
 
 def mix(documents: DataFrame, temperature: float = TEMPERATURE, kept_tokens: float = KEPT_TOKENS, salt: str = "mixture") -> DataFrame:
-    """Decide which documents to keep so that token shares move to tempered targets.
+    """Decide how often to take each document so that token shares move to tempered targets.
 
-    Returns one row per document: ``doc_id, source, lang, topic, tokens, probability, kept``.
+    Returns one row per document: ``doc_id, source, lang, topic, tokens, probability, kept, copies``.
+    The sample holds ``copies`` of each document, about ``kept_tokens`` of all tokens in total;
+    ``kept`` tells whether it holds any, and ``probability`` how likely that was. Documents of small
+    sources, languages and topics are repeated if they are too few for their target.
     Tokens are words here; null sources and languages are values of their own, and documents
-    without words are always kept. See :func:`rake` and :func:`probabilities`. ``kept`` follows from
-    ``probability`` and a hash of ``doc_id``, so it stays the same when the job is repeated, and
-    repeated rows stay or go together. An empty table gives no row.
+    without words are always kept once. See :func:`rake` and :func:`expected_copies`. ``copies``
+    follows from the cell and a hash of ``doc_id``, so it stays the same when the job is repeated.
+    An empty table gives no row.
     """
-    text = F.coalesce("text", F.lit(""))
-    columns = ("source", "lang", "topic")
-    sized = stage(documents.select("doc_id", "source", "lang", topic(text).alias("topic"),
-                                   F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens")), "sized")
-    cells = stage(sized.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
-    fitted = rake(cells, {c: stage(tempered_shares(cells, c, temperature), "targets") for c in columns})
-    chances = probabilities(fitted, kept_tokens).select(*[F.col(c).alias(f"of_{c}") for c in columns], "probability")
-    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in columns]
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) / (1 << 30)
-    return sized.join(chances, same, "left").select(
-        "doc_id", *columns, "tokens", F.when(F.col("tokens") > 0, F.col("probability")).otherwise(1.0).alias("probability")
-    ).withColumn("kept", drawn < F.col("probability"))
+    sized = stage(_sized(documents), "sized")
+    drawn = _draw(sized, expected_copies(_cells(sized), temperature, kept_tokens), salt)
+    return drawn.select("doc_id", *COLUMNS, "tokens", F.least(F.lit(1.0), "expected").alias("probability"),
+                        (F.col("copies") > 0).alias("kept"), "copies")
 
 
-def sample_mixture(documents: DataFrame, temperature: float = TEMPERATURE, kept_tokens: float = KEPT_TOKENS) -> DataFrame:
-    """``documents`` without those that :func:`mix` doesn't keep."""
-    dropped = mix(documents, temperature, kept_tokens).where("not kept").select("doc_id")
-    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").select(documents.columns)
+def sample_mixture(documents: DataFrame, temperature: float = TEMPERATURE, kept_tokens: float = KEPT_TOKENS, salt: str = "mixture") -> DataFrame:
+    """The sample itself: each of ``documents`` as often as :func:`mix` says."""
+    expected = expected_copies(_cells(_sized(documents)), temperature, kept_tokens)
+    drawn = _draw(_sized(documents, F.struct("*").alias("document")), expected, salt).where("copies > 0")
+    return drawn.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from salewise.llm.components import connected_components
 from salewise.llm.exact_copies import CopyIndex, drop_copies, mark_copies, sha256
-from salewise.llm.mixing import mix, rake
+from salewise.llm.mixing import mix, rake, sample_mixture, topic
 from salewise.llm.near_vectors import cells, link_vectors, nearest_points
 from salewise.llm.shingle_join import band_keys, drop_similar, join_similar, overlapping, part_keys
 
@@ -166,6 +166,23 @@ def test_mixture_lifts_small_sources(spark, data_dir):
     assert all(r.kept for r in mix(documents(spark, None, "")).collect())
 
 
+def test_the_sample_has_the_target_shares(spark, data_dir):
+    # Made up for the test: beside a hot source, one with a thousandth of the tokens.
+    small = [(i, "one two three four", "en" if i % 3 else "es", "small" if i % 1000 == 0 else "hot", 1, "x", 1) for i in range(30_000)]
+    for source in (spark.createDataFrame(small, DOCUMENTS), spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")):
+        tokens = F.size(F.expr(r"regexp_extract_all(text, '\\S+', 0)"))
+        sample = sample_mixture(source)
+        assert sample.columns == source.columns
+        for column in (F.col("source"), F.col("lang"), topic(F.col("text"))):
+            have, got = ({r[0]: r[1] for r in d.groupBy(column).agg(F.sum(tokens)).collect()} for d in (source, sample))
+            raised = {k: n ** 0.7 for k, n in have.items()}
+            for k, x in raised.items():
+                assert got[k] / sum(got.values()) == pytest.approx(x / sum(raised.values()), rel=0.1)
+            assert sum(got.values()) == pytest.approx(0.75 * sum(have.values()), rel=0.03)
+        copies = {r.doc_id: r.copies for r in mix(source).where("kept").collect()}
+        assert copies == {r.doc_id: r["count"] for r in sample.groupBy("doc_id").count().collect()}
+
+
 def test_stages_keep_columns_and_take_odd_rows(spark, scratch):
     source = documents(spark, *["the cat sat on the mat and ran", "a dog and a cat", None, "", "a dog and a cat"] * 3)
     for rows in (source, source.limit(0)):
