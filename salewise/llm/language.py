@@ -52,25 +52,31 @@ def _code_points(text: str) -> np.ndarray:
 
 @dataclass
 class Kernel:
-    """Normalised presence kernel of texts with the landmarks: shared sequences over the geometric mean of their counts."""
+    """Normalised presence kernel of texts with the landmarks: shared sequences over the geometric mean of their counts.
+
+    A text with fewer sequences than usual can't share many, so there the part of them that is shared counts.
+    """
 
     ngrams: Ngrams
     used: np.ndarray  # the sequences that any landmark has
     landmarks: np.ndarray  # (used sequences, landmarks), each column divided by the root of the landmark's count
+    usual: float  # the landmarks' mean count
 
     @classmethod
     def of(cls, texts: list[str]) -> Kernel:
         ngrams = Ngrams.over(texts)
         flags = np.array([ngrams.present(t) for t in texts])
         used = np.flatnonzero(flags.any(0))
-        return cls(ngrams, used, (flags[:, used] / np.sqrt(flags.sum(1, keepdims=True))).T.astype(np.float32))
+        counts = flags.sum(1, keepdims=True)
+        return cls(ngrams, used, (flags[:, used] / np.sqrt(counts)).T.astype(np.float32), float(counts.mean()))
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         flags = np.zeros((len(texts), len(self.used)), np.float32)
         norms = np.ones((len(texts), 1))
         for i, text in enumerate(texts):
             present = self.ngrams.present(text)
-            flags[i], norms[i] = present[self.used], np.sqrt(np.count_nonzero(present))
+            count = np.count_nonzero(present)
+            flags[i], norms[i] = present[self.used], np.sqrt(count * min(1, count / self.usual))
         return (flags @ self.landmarks) / norms
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salewise.llm import corpus_jobs
 from salewise.llm.chat_examples import conversation_digests, escape, read_turns, reply_examples, unescape
@@ -251,6 +252,14 @@ def test_languages_of_few_and_odd_rows(spark):
     assert identify_languages(source.limit(0)).isEmpty() and drop_unidentified(source.limit(0)).isEmpty()
 
 
+def test_short_documents_in_a_learned_language_stay(spark, data_dir):
+    # Made up for the test: one and two words beside landmarks of ordinary length, and scripts that no landmark has.
+    short = ["A.", "De.", "are", "in", "un dans", "the", "Привет", "Η αλεπού"]
+    source = documents(spark, *short).select(F.col("doc_id") - 100, "text", F.lit(None).cast("string").alias("lang")).toDF("doc_id", "text", "lang")
+    source = source.union(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang"))
+    assert sorted(r.doc_id + 100 for r in drop_unidentified(source).where("doc_id < 0").collect()) == list(range(6))
+
+
 def test_jobs_give_a_row_per_document(spark, data_dir):
     for job in (corpus_jobs.secrets, corpus_jobs.personal_data, corpus_jobs.piece_counts):
         assert job(spark, f"{data_dir}/odd").count() == spark.read.parquet(f"{data_dir}/odd/documents.parquet").count()
