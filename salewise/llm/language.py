@@ -167,7 +167,10 @@ def identify_languages(documents: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(documents: DataFrame, least_score: float = 0.2) -> DataFrame:
-    """``documents`` without those in no language: no letter, or unlike every language learned."""
+    """``documents`` without those in no language: no letter, or unlike every language learned.
+
+    Where no document has a label to learn from, all with a letter stay.
+    """
     model = train(documents.where(~held_out()))
     fields = documents.schema
 
@@ -176,4 +179,4 @@ def drop_unidentified(documents: DataFrame, least_score: float = 0.2) -> DataFra
             yield b.filter(pa.array([lang != UNKNOWN and score >= least_score
                                      for lang, score in model.predict(b.column("text").to_pylist())], pa.bool_()))
 
-    return documents.mapInArrow(keep, fields) if model else documents.limit(0)
+    return documents.mapInArrow(keep, fields) if model else documents.where("text rlike '\\\\p{L}'")

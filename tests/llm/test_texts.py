@@ -252,6 +252,11 @@ def test_languages_of_few_and_odd_rows(spark):
     assert identify_languages(source.limit(0)).isEmpty() and drop_unidentified(source.limit(0)).isEmpty()
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    source = documents(spark, "the cat", "", None, "123 ...", "x").withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in drop_unidentified(source).collect()) == [0, 4]
+
+
 def test_short_documents_in_a_learned_language_stay(spark, data_dir):
     # Made up for the test: one and two words beside landmarks of ordinary length, and scripts that no landmark has.
     short = ["A.", "De.", "are", "in", "un dans", "the", "Привет", "Η αλεπού"]
