@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,38 +13,34 @@ from pyspark.sql import functions as F
 
 from salewise.sources.scratch import stage
 
-SYMBOLS = 64  # 0: between words; 1: any letter outside the alphabet; others: letters of the alphabet
+COLUMN_BITS = 18
+COLUMNS = 1 << COLUMN_BITS
+FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)  # odd, with evenly spread bits
 LANDMARKS_PER_LANGUAGE = 32
 SAMPLES_PER_LANGUAGE = 400
 MAX_LANGUAGES = 200
 UNKNOWN = "und"
 
 
-@dataclass
-class Ngrams:
-    """Which letter sequences of length 1, 2 and 3 a text contains, over a fixed alphabet."""
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """By code point, whether it is a letter."""
+    return np.array([chr(i).isalpha() for i in range(0x110000)], bool)
 
-    symbol_of: np.ndarray  # by code point
 
-    @classmethod
-    def over(cls, texts: list[str]) -> Ngrams:
-        """With the most frequent letters of ``texts`` as alphabet."""
-        points = np.concatenate([_code_points(t) for t in texts])
-        values, counts = np.unique(points, return_counts=True)
-        letters = np.array([chr(v).isalpha() for v in values], bool)
-        ranked = values[letters][np.argsort(-counts[letters], kind="stable")][:SYMBOLS - 2]
-        every = np.array([chr(i).isalpha() for i in range(0x110000)], bool).astype(np.uint8)
-        every[ranked] = np.arange(2, 2 + len(ranked))
-        return cls(every)
-
-    def present(self, text: str) -> np.ndarray:
-        """A flag for each of the 64 + 64**2 + 64**3 sequences. Other characters separate words."""
-        s = self.symbol_of[_code_points(text)]
-        s = np.concatenate([[0], s[(s > 0) | np.concatenate([[True], s[:-1] > 0])], [0, 0]]).astype(np.int32) if len(s) else np.zeros(3, np.int32)
-        three = np.zeros(SYMBOLS ** 3, bool)
-        three[(s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]] = True
-        two = three.reshape(-1, SYMBOLS).any(1)
-        return np.concatenate([two.reshape(-1, SYMBOLS).any(1), two, three])
+def present(text: str) -> np.ndarray:
+    """Which letter sequences of length 1, 2 and 3 a text contains: a flag for each of ``COLUMNS`` hash values.
+
+    Letters of all scripts count as they are. Other characters separate words.
+    """
+    s = _code_points(text)
+    s = np.where(_letters()[s], s, 0).astype(np.uint32)
+    s = np.concatenate([[0], s[(s > 0) | np.concatenate([[True], s[:-1] > 0])], [0, 0]]).astype(np.uint32) if len(s) else np.zeros(3, np.uint32)
+    flags, mixed = np.zeros(COLUMNS, bool), np.zeros(len(s) - 2, np.uint32)
+    for k, factor in enumerate(FACTORS):
+        mixed = (mixed ^ (mixed >> 15)) * factor + s[k:len(s) - 2 + k] * FACTORS[0] + factor
+        flags[mixed >> (32 - COLUMN_BITS)] = True
+    return flags
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -57,26 +54,24 @@ class Kernel:
     A text with fewer sequences than usual can't share many, so there the part of them that is shared counts.
     """
 
-    ngrams: Ngrams
     used: np.ndarray  # the sequences that any landmark has
     landmarks: np.ndarray  # (used sequences, landmarks), each column divided by the root of the landmark's count
     usual: float  # the landmarks' mean count
 
     @classmethod
     def of(cls, texts: list[str]) -> Kernel:
-        ngrams = Ngrams.over(texts)
-        flags = np.array([ngrams.present(t) for t in texts])
+        flags = np.array([present(t) for t in texts])
         used = np.flatnonzero(flags.any(0))
         counts = flags.sum(1, keepdims=True)
-        return cls(ngrams, used, (flags[:, used] / np.sqrt(counts)).T.astype(np.float32), float(counts.mean()))
+        return cls(used, (flags[:, used] / np.sqrt(counts)).T.astype(np.float32), float(counts.mean()))
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         flags = np.zeros((len(texts), len(self.used)), np.float32)
         norms = np.ones((len(texts), 1))
         for i, text in enumerate(texts):
-            present = self.ngrams.present(text)
-            count = np.count_nonzero(present)
-            flags[i], norms[i] = present[self.used], np.sqrt(count * min(1, count / self.usual))
+            found = present(text)
+            count = np.count_nonzero(found)
+            flags[i], norms[i] = found[self.used], np.sqrt(count * min(1, count / self.usual))
         return (flags @ self.landmarks) / norms
 
 

@@ -265,6 +265,17 @@ def test_short_documents_in_a_learned_language_stay(spark, data_dir):
     assert sorted(r.doc_id + 100 for r in drop_unidentified(source).where("doc_id < 0").collect()) == list(range(6))
 
 
+def test_languages_of_rare_scripts_are_told_apart(spark):
+    # Made up for the test: random words of two Chinese-like and one Thai-like alphabet beside long texts in many other letters.
+    rng = np.random.default_rng(0)
+    alphabets = {"many": (0x400, 95, 200), "one": (0x4E00, 300, 8), "two": (0x6E00, 300, 8), "three": (0xE01, 40, 8)}
+    rows = [(i, " ".join("".join(chr(first + int(c)) for c in rng.integers(0, n, 5)) for _ in range(words)), lang)
+            for i, (lang, (first, n, words)) in enumerate([x for x in alphabets.items() for _ in range(150)])]
+    source = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = [r.lang == r.lang_pred for r in identify_languages(source).where("held_out").join(source, "doc_id").collect()]
+    assert sum(got) > 0.95 * len(got)
+
+
 def test_jobs_give_a_row_per_document(spark, data_dir):
     for job in (corpus_jobs.secrets, corpus_jobs.personal_data, corpus_jobs.piece_counts):
         assert job(spark, f"{data_dir}/odd").count() == spark.read.parquet(f"{data_dir}/odd/documents.parquet").count()
