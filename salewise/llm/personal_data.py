@@ -92,22 +92,31 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "spans", "hints"])
 
 
-def score_patterns(links: DataFrame, rounds: int = ROUNDS, prior: float = 1.0) -> DataFrame:
-    """Confidence of patterns from the graph ``links`` (``pattern, instance, seeds, n``), starting at seed instances.
+def trusted_patterns(links: DataFrame, least_confidence: float, least_seeds: int, rounds: int = ROUNDS, prior: float = 1.0) -> DataFrame:
+    """Patterns that known instances usually follow, from the graph ``links`` (``pattern, instance, seeds, n``).
 
     A pattern is as sure as its instances are on average, with ``prior`` doubtful ones added; an
-    instance that is no seed is as sure as the patterns it occurs with, taken together. Returns
-    ``pattern, confidence, n_seeds`` (different seed instances).
+    instance that is no seed is as sure as the patterns it occurs with, taken together. A pattern is
+    trusted if it reaches ``least_confidence`` and has ``least_seeds`` different known instances:
+    seeds, and those that follow a trusted pattern. This goes on until ``rounds`` rounds in a row
+    trust no new pattern. Returns ``pattern, confidence, n_known``.
     """
-    sure = links.groupBy("instance").agg(F.when(F.sum("seeds") > 0, 1.0).otherwise(0.0).alias("sure"))
-    for _ in range(rounds):
+    is_trusted = (F.col("confidence") >= least_confidence) & (F.col("n_known") >= least_seeds)
+    seed = F.sum("seeds") > 0
+    sure = links.groupBy("instance").agg(F.when(seed, 1.0).otherwise(0.0).alias("sure"), seed.alias("known"))
+    quiet = n_trusted = 0
+    while True:
         patterns = stage(links.join(sure, "instance").groupBy("pattern").agg(
             (F.sum("sure") / (F.count(F.lit(1)) + prior)).alias("confidence"),
-            F.sum(F.when(F.col("seeds") > 0, 1).otherwise(0)).alias("n_seeds")), "patterns")
+            F.count_if("known").alias("n_known")), "patterns")
+        trusted = patterns.where(is_trusted)
+        before, n_trusted = n_trusted, trusted.count()
+        quiet = 0 if n_trusted > before else quiet + 1
+        if quiet == rounds:
+            return trusted
         doubt = F.exp(F.sum(F.log1p(-F.least("confidence", F.lit(0.999999)))))
         sure = links.join(patterns, "pattern").groupBy("instance").agg(
-            F.when(F.sum("seeds") > 0, 1.0).otherwise(1 - doubt).alias("sure"))
-    return patterns
+            F.when(seed, 1.0).otherwise(1 - doubt).alias("sure"), (seed | F.bool_or(is_trusted)).alias("known"))
 
 
 def find_personal_data(documents: DataFrame, least_confidence: float = LEAST_CONFIDENCE, least_seeds: int = LEAST_SEEDS) -> DataFrame:
@@ -118,12 +127,12 @@ def find_personal_data(documents: DataFrame, least_confidence: float = LEAST_CON
     ``phone`` by fixed rules, and ``context``: numbers that no rule covers but that follow the
     same two words as known personal data usually does. Such words must have been seen before
     ``least_seeds`` different known items and reach ``least_confidence``; both count over all
-    documents. Repeated rows are each returned; an empty table gives none.
+    documents, and numbers found this way are known items for further words. Repeated rows are each returned; an empty table gives none.
     """
     found = stage(documents.select("doc_id", "text").mapInArrow(_scan, FOUND), "personal-data")
     hints = found.select(F.inline("hints"))
     links = stage(hints.groupBy("pattern", "instance").agg(F.count("kind").alias("seeds"), F.count(F.lit(1)).alias("n")), "links")
-    trusted = score_patterns(links).where((F.col("confidence") >= least_confidence) & (F.col("n_seeds") >= least_seeds)).select("pattern")
+    trusted = trusted_patterns(links, least_confidence, least_seeds).select("pattern")
     new = (found.select("doc_id", F.inline("hints")).where("kind is null").join(trusted, "pattern", "left_semi")
            .groupBy("doc_id").agg(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end")).alias("new")))
     order = F.create_map(*[F.lit(x) for i, k in enumerate([*KINDS, "context"]) for x in (k, i)])

@@ -164,6 +164,16 @@ def test_identifiers_are_found_by_the_words_before_them(spark):
     assert got[30] == ["context"] and got[0] == ["phone"] and not any(got[i] for i in range(31, 42))
 
 
+def test_found_identifiers_lead_to_further_words(spark):
+    # Made up for the test: member numbers follow the words before phone numbers, then words of their own, and so on.
+    texts = [f"Please call me: +1 (200) 555-{i:04}" for i in range(60)]
+    texts += [f"Please call me: 77-1234-{i:04}, my member number 77-1234-{i:04}" for i in range(20)]
+    texts += [f"my member number 88-1234-{i:04}, the old card 88-1234-{i:04}" for i in range(20)]
+    texts += ["the old card 99-1234-5678", "in all, 7712345678 people"]
+    got = [len(r.spans) for r in find_personal_data(documents(spark, *texts)).orderBy("doc_id").collect()]
+    assert got == [1] * 60 + [2] * 40 + [1, 0]
+
+
 # Word pieces
 
 def plain_count(word, pieces):
