@@ -64,7 +64,9 @@ class WordIds:
             if "<|" in text:  # special tokens are found in texts as written, so case counts
                 out.append(self._encode([text])[0].tobytes())
                 continue
-            words = text.encode().lower().replace(b"\n", b" ").split(b" ")
+            raw = text.encode()
+            # Lead bytes of combining marks: some compose with a small letter only, so the tokenizer must see the case.
+            words = (raw if b"\xcc" in raw or b"\xcd" in raw else raw.lower()).replace(b"\n", b" ").split(b" ")
             ids = list(map(self.known.get, words))
             if None in ids:
                 at = [i for i, x in enumerate(ids) if x is None]

@@ -241,6 +241,17 @@ def test_packed_documents(spark, data_dir, scale):
     assert max(filled.values()) <= 2048
 
 
+def test_case_counts_before_combining_marks(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: letters of which only the small one has a composed form with the mark.
+    texts = ["W\u030a", "w\u030a", "J\u030c x H\u0331", "T\u0308 Y\u030a", "W\u030a W w"]
+    tokenizer = Tokenizer.from_file(path)
+    want = [zlib.crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], "<u4").tobytes()) for t in texts]
+    assert [r.ids_crc32 for r in pack_documents(documents(spark, *texts), path).orderBy("doc_id").collect()] == want
+
+
 # Languages
 
 def test_languages_of_held_out_documents(spark, data_dir):
