@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salewise.llm.byte_pairs import decode_ids, encode_texts
 from salewise.llm.exact_copies import mark_copies
 from salewise.llm.language import identify_languages
+from salewise.llm.lexical_search import search
 from salewise.llm.mixing import mix
 from salewise.llm.near_vectors import link_vectors
 from salewise.llm.packing import pack_documents
 from salewise.llm.personal_data import KINDS, find_personal_data
+from salewise.llm.phrases import collocations
 from salewise.llm.piece_counts import count_pieces
 from salewise.llm.secret_ledger import BASE_RULES, find_secrets
 from salewise.llm.shingle_join import join_similar
@@ -80,3 +83,22 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents to train on for balanced sources, languages and topics."""
     return mix(read_table(spark, tables, "documents"))
+
+
+def byte_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as byte-level token ids and back: the number of ids, and digests of them and of the decoded text."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(read_table(spark, tables, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations(read_table(spark, tables, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that are most like each benchmark item, to see what training texts give away."""
+    return search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
