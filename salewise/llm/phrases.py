@@ -23,6 +23,7 @@ HELD_PERCENT = 50
 UNKNOWN = "und"
 WORDS_PER_SHARD = 1_000_000  # a shard has at most twice as many; the third power of that fits in 64 bits
 FILTER_BITS = 27
+PARTS_PER_LANGUAGE = 64
 COUNTS = "lang string, phrase string, size int, n long"
 
 BORDER = 0  # the id of what separates pieces
@@ -181,9 +182,12 @@ def _filter_of(pairs: DataFrame) -> bytes:
     """A bit table of ``2 ** FILTER_BITS`` bits, whatever their number, that has all of ``pairs`` (and a few others)."""
     def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            by_lang = defaultdict(list)
             for lang, phrase in zip(b.column("lang").to_pylist(), b.column("phrase").to_pylist(), strict=True):
-                first, second = _hashes(phrase.encode().split(b" "))[:, None]
-                yield pa.RecordBatch.from_arrays([pa.array(_slots(lang, first, second).ravel().astype(np.int64))], ["slot"])
+                by_lang[lang] += phrase.encode().split(b" ")
+            for lang, words in by_lang.items():
+                found = _slots(lang, *_hashes(words).reshape(-1, 2).T)
+                yield pa.RecordBatch.from_arrays([pa.array(found.ravel().astype(np.int64))], ["slot"])
 
     words = pairs.mapInArrow(slots, "slot long").groupBy(F.shiftright("slot", 3).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1, cast(slot & 7 as int))")).alias("bits"))
@@ -251,7 +255,9 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
         "lang", part(F.col("start"), F.col("length")).alias("phrase")).agg(F.max("n").alias("around"))
     free = scored.join(inside, ["lang", "phrase"], "left").where(f"around is null or 100 * around < {held_percent} * a")
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= kept)
+    # The best of a language are among the best of its parts, so no task ranks all of its phrases.
+    best, order = free.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS_PER_LANGUAGE))), [F.desc("cut.score"), F.desc("a"), "phrase"]
+    for group in (["lang", "part"], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= kept)
     totals = counted.where("size = 0").select("lang", "n")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
