@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import islice
+from functools import cached_property, lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,9 @@ import regex
 from pyspark.sql import DataFrame
 
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_AT_ONCE = 200_000
-KNOWN_WORDS = 400_000
-LONGEST_KNOWN = 40  # characters
+CHARS_AT_ONCE = 1_000_000
+KNOWN_SIZE = 12_000_000  # characters of remembered words, counting WORD_SIZE more for each
+WORD_SIZE = 20
 IDS = pa.list_(pa.int32())
 
 
@@ -28,52 +28,70 @@ class ByteVocabulary:
     """
 
     def __init__(self, path: str, word: str = WORD):
-        from tokenizers import Tokenizer, models, pre_tokenizers
-
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
         self.bytes_of = {r: t for t, r in self.ranks.items()}
+        self.word, self.known, self.size = regex.compile(word), {}, 0
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer, models, pre_tokenizers
+
         # Printable characters of Latin-1 stand for themselves, other bytes for characters from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printable]
-        self.characters = {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
-        merges = [(self._written(t[:k]), self._written(t[k:])) for t in sorted(self.ranks, key=self.ranks.get)
-                  for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
-        self.tokenizer = Tokenizer(models.BPE(vocab={self._written(t): r for t, r in self.ranks.items()}, merges=merges))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.word, self.known = regex.compile(word), {}
-
-    def _written(self, raw: bytes) -> str:
-        return "".join(map(self.characters.__getitem__, raw))
+        characters = {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
-    def _of_words(self, words: list[str]) -> dict[str, tuple[bytes, bytes]]:
-        """Ids and first characters of the tokens of each word, as 32-bit integers."""
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return {w: (np.array(x.ids, np.int32).tobytes(), np.array([a for a, _ in x.offsets], np.int32).tobytes())
-                for w, x in zip(words, found, strict=True)}
+        def written(raw: bytes) -> str:
+            return "".join(map(characters.__getitem__, raw))
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text, and for each id the place of the character that it begins in.
-
-        Several ids may share one character; they then have the same place. Long texts are
-        read in runs of ``WORDS_AT_ONCE`` words.
+        merges = [(written(t[:k]), written(t[k:])) for t in sorted(self.ranks, key=self.ranks.get)
+                  for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
+        tokenizer = Tokenizer(models.BPE(vocab={written(t): r for t, r in self.ranks.items()}, merges=merges))
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
+    def _words(self, text: str, chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
+        """The words of a text, in runs. Only the last word of a run depends on what follows, so it is read again."""
+        at, size = 0, chars
+        while at < len(text):
+            words = self.word.findall(text, at, at + size)
+            if at + size < len(text):
+                if len(words) == 1:
+                    size *= 2
+                    continue
+                words.pop()
+            yield words
+            at, size = at + sum(map(len, words)), chars
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember for each token of a word its id and the character that it begins in, as pairs of 32-bit integers."""
+        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        ids, offsets = [x.ids for x in found], [x.offsets for x in found]
+        pairs = np.array([list(chain.from_iterable(ids)), [a for a, _ in chain.from_iterable(offsets)]], np.int32).T.tobytes()
+        ends = list(accumulate((8 * len(x) for x in ids), initial=0))
+        self.known.update(zip(new, [pairs[a:b] for a, b in pairwise(ends)], strict=True))
+        self.size += sum(map(len, new)) + WORD_SIZE * len(new)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text its ids, and for each id the place of the character that it begins in.
+
+        Several ids may share one character; they then have the same place.
         """
-        ids, starts, at = [np.empty(0, np.int32)], [np.empty(0, np.int32)], 0
-        matches = self.word.finditer(text)
-        while words := [m[0] for m in islice(matches, WORDS_AT_ONCE)]:
-            found = list(map(self.known.get, words))
-            if None in found:
-                new = self._of_words(list({w for w, x in zip(words, found, strict=True) if x is None}))
-                found = [x or new[w] for w, x in zip(words, found, strict=True)]
-                if len(self.known) < KNOWN_WORDS:
-                    self.known.update((w, x) for w, x in new.items() if len(w) <= LONGEST_KNOWN)
-            ids.append(np.frombuffer(b"".join([x for x, _ in found]), np.int32))
-            lengths = np.fromiter(map(len, words), np.int32, len(words))
-            first = at + np.cumsum(lengths, dtype=np.int32) - lengths
-            tokens = np.fromiter([len(x) // 4 for x, _ in found], np.int32, len(words))
-            starts.append(np.frombuffer(b"".join([x for _, x in found]), np.int32) + np.repeat(first, tokens))
-            at += int(lengths.sum())
-        return np.concatenate(ids), np.concatenate(starts)
+        for text in texts:
+            tokens, at = [np.empty((0, 2), np.int32)], 0
+            for words in self._words(text):
+                if new := [w for w in set(words) if w not in self.known]:
+                    self._learn(new)
+                found = list(map(self.known.__getitem__, words))
+                lengths = np.fromiter(map(len, words), np.int32, len(words))
+                part = np.frombuffer(bytearray().join(found), np.int32).reshape(-1, 2)
+                part[:, 1] += np.repeat(at + np.cumsum(lengths, dtype=np.int32) - lengths, np.fromiter(map(len, found), np.int32, len(found)) // 8)
+                tokens.append(part)
+                at += int(lengths.sum())
+                if self.size > KNOWN_SIZE:  # common words soon come back
+                    self.known, self.size = {}, 0
+            yield tuple(np.concatenate(tokens).T)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes behind ids. Whole texts give whole characters; a run of ids may begin or end within one."""
@@ -107,9 +125,9 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks_path)
         for b in batches:
-            texts = b.column("text")
-            for rows in _runs([len(t.as_py() or "") for t in texts]):
-                found = [vocabulary.encode(t.as_py() or "") for t in texts[rows]]
+            texts = [t or "" for t in b.column("text").to_pylist()]
+            for rows in _runs(map(len, texts)):
+                found = vocabulary.encode(texts[rows])
                 yield pa.RecordBatch.from_arrays([b.column("doc_id")[rows], *[pa.array(x, IDS) for x in zip(*found, strict=True)]],
                                                  ["doc_id", "ids", "starts"])
 

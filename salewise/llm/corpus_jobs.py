@@ -88,7 +88,8 @@ def mixture(spark: SparkSession, tables: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Every document as byte-level token ids and back: the number of ids, and digests of them and of the decoded text."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_table(spark, tables, "documents"), ranks), ranks)
+    encoded = encode_texts(read_table(spark, tables, "documents"), ranks)
+    decoded = decode_ids(encoded.select("doc_id", "ids"), ranks)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -56,12 +56,13 @@ def test_tokens_of_every_text_and_back(spark, data_dir, ranks, plain_encoder):
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.characters(exclude_categories=["Cs"]), max_size=60))
 def test_each_token_begins_in_its_character(vocabulary, plain_encoder, text):
-    ids, starts = vocabulary.encode(text)
+    ids, starts = next(vocabulary.encode([text]))
     assert ids.tolist() == plain_encoder.encode_ordinary(text)
     read = 0
     for i, start in zip(ids.tolist(), starts.tolist(), strict=True):
         assert len(text[:start].encode()) <= read < len(text[:start + 1].encode())
         read += len(vocabulary.decode([i]))
+    assert [w for n in (1, 5) for run in vocabulary._words(text, n) for w in run] == 2 * vocabulary.word.findall(text)
     middle = len(ids) // 2
     assert vocabulary.decode(ids[:middle].tolist()) + vocabulary.decode(ids[middle:].tolist()) == text.encode()
 
