@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 from itertools import accumulate, chain, pairwise
@@ -37,6 +38,7 @@ class ByteVocabulary:
     def tokenizer(self):
         from tokenizers import Tokenizer, models, pre_tokenizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
         # Printable characters of Latin-1 stand for themselves, other bytes for characters from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printable]
