@@ -44,6 +44,24 @@ def parse(text: Column) -> Column:
     return F.try_variant_get(F.get(whole_value(text), F.lit(0)), "$[0]", "variant")
 
 
+def parse_array(text: Column) -> Column:
+    """Text -> array of one VARIANT per element, or NULL when the text is not one valid JSON array.
+
+    Only a single element must fit in a VARIANT, so the text may be as long as a string can be. The
+    parser ignores what follows an array; so a last element is added, which is missing if the array
+    ended before the text did.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.btrim(text, F.lit(" \t\n\r"))
+    marked = F.when(body.endswith("]"), F.concat(F.substring(body, F.lit(1), F.length(body) - 1), F.lit(f',"{END_MARK}"]')))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(marked, "array<variant>", strict)
+    none = F.array().cast("array<variant>")
+    whole = F.filter(F.array(elements), lambda a: F.try_variant_get(F.try_element_at(a, F.lit(-1)), "$", "string") == END_MARK)
+    cut = F.get(F.transform(whole, lambda a: F.slice(a, F.lit(1), F.size(a) - 1)), F.lit(0))
+    return F.when(body.rlike(r"^\[[ \t\n\r]*+\]\z"), none).otherwise(cut)
+
+
 def variant_text(v: Column) -> Column:
     """A variant as text: strings verbatim, numbers as the text of their value, nested
     values as JSON text, JSON null as NULL."""

@@ -9,14 +9,16 @@ from pyspark.sql.types import TimestampNTZType
 MONEY = "decimal(18,2)"
 
 # Optional sign, digits with at most one decimal point, optional exponent; white space around it, which casts ignore.
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+# The doubled signs never give back what they matched, so that long texts take time in proportion. \z is the very end.
+_DECIMAL_TEXT = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_INTEGER_TEXT = r"^[+-]?[0-9]++\z"
+_DIGITS = r"^[0-9]++\z"
+_SPACE = " \t\n\v\f\r"
 
 
 def strip_space(text: Column) -> Column:
     """Remove white space (blank, tab, line breaks) around the text."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(_SPACE))
 
 
 def price(text: Column) -> Column:
@@ -24,8 +26,15 @@ def price(text: Column) -> Column:
 
     White space around the number is ignored. Currency signs, thousands separators,
     decimal commas, NaN/Infinity and values beyond 16 integer digits give NULL.
+
+    Numbers that are nearly 0 or too large are told by their value as a double: an exact decimal of
+    a text like ``1e-999999999`` would have as many digits.
     """
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(MONEY))
+    size = F.abs(text.try_cast("double"))
+    # Digits after the third decimal place don't change the rounding, and zeros in front don't count.
+    short = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]{3})[0-9]++(?![eE])", "$1"), r"^(\s*+[+-]?)0++(?=[0-9])", "$1")
+    digits = F.when(F.length(text) > 60, short).otherwise(text)
+    return F.when(text.rlike(_DECIMAL_TEXT), F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e17, digits.try_cast(MONEY)))
 
 
 def profit(sale: Column, cost: Column) -> Column:

@@ -96,9 +96,18 @@ def accepted_events(messages: DataFrame, extra: list[str] | None = None) -> Data
     return validate(messages, extra).where("accepted").drop("accepted", "reason")
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Whole rejected messages with their reason: the quarantine output."""
-    return checked(messages, messages.columns).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
+def verdicts(messages: DataFrame) -> DataFrame:
+    """``offset, reason`` of every message and, where there is a reason to reject it, the whole ``message``.
+
+    Written once, this serves both the list of verdicts and the quarantine from one parse.
+    """
+    whole = F.when(F.col("reason").isNotNull(), F.struct(*messages.columns))
+    return checked(messages, messages.columns).select("offset", "reason", whole.alias("message"))
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """Whole rejected messages of :func:`verdicts` with their reason."""
+    return judged.where(F.col("reason").isNotNull()).select("message.*", "reason")
 
 
 def entity_project(accepted: DataFrame) -> DataFrame:

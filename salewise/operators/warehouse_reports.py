@@ -36,9 +36,10 @@ class WarehouseFrames:
 # ---------------------------------------------------------------- scans
 
 
-def scan_sales(sales: DataFrame) -> DataFrame:
-    """Facts with their text foreign keys read as 64-bit integers (non-integers -> NULL)."""
+def scan_sales(sales: DataFrame, *extra: str) -> DataFrame:
+    """Facts with their text foreign keys read as 64-bit integers (non-integers -> NULL), and ``extra`` columns."""
     return sales.select(
+        *extra,
         "sale_id",
         N.id_text_to_long(F.col("customer_id")).alias("customer_id"),
         N.id_text_to_long(F.col("product_id")).alias("product_id"),

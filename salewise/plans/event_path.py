@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salewise.operators import event_reports as R
 from salewise.operators import events as E
@@ -29,9 +30,9 @@ def line_profit(spark: SparkSession, root: str) -> DataFrame:
 def event_validate(spark: SparkSession, root: str) -> DataFrame:
     """Judge every message; rejected ones are written, whole, to a quarantine folder below the
     session's checkpoint folder."""
-    messages = sale_messages(spark, root)
-    stage(E.rejected_messages(messages), "quarantine")
-    return E.validate(messages).select("offset", "accepted", "reason")
+    judged = stage(E.verdicts(sale_messages(spark, root)), "verdicts")
+    stage(E.quarantined(judged), "quarantine")
+    return judged.select("offset", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def entity_project(spark: SparkSession, root: str) -> DataFrame:

@@ -122,3 +122,10 @@ t AS (
   UNION ALL SELECT 'sales', (SELECT count(*) FROM wh_sales), (SELECT count(*) FROM facts))
 SELECT "table", CAST(b AS BIGINT) AS rows_before, CAST(a AS BIGINT) AS rows_appended, CAST(a + b AS BIGINT) AS rows_after
 FROM t"""
+
+# The same load with the rules relaxed: what was not JSON stays out, and the others come after all accepted messages.
+QUARANTINE_RELOAD_JOB_SQL = f"""WITH {LOAD_CTE.replace("""acc AS (SELECT * FROM validated WHERE reason IS NULL)""",
+"""acc AS (SELECT * REPLACE ("offset" + CASE WHEN reason IS NULL THEN 0 ELSE 1000000000000 END AS "offset")
+  FROM validated WHERE reason IS NULL OR reason <> 'not_json')""")}
+SELECT v."offset", v.reason, f.sale_id, f.customer_id, f.product_id
+FROM validated v LEFT JOIN facts f ON f."offset" = v."offset" + 1000000000000 WHERE v.reason IS NOT NULL"""

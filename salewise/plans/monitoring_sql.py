@@ -37,3 +37,8 @@ f AS (SELECT {_ID.format('customer_id')} AS customer_id, {_ID.format('product_id
 SELECT c.*, count(f.customer_id) AS total_purchases, CAST(sum(price) AS DOUBLE) AS total_sales_amount,
   min(load_id) AS first_load, max(load_id) AS last_load
 FROM c LEFT JOIN f USING (customer_id) LEFT JOIN p USING (product_id) GROUP BY ALL"""
+
+
+WAREHOUSE_COMPACTION_JOB_SQL = f"""WITH {_LOADED}, {LOAD_CTE}
+SELECT sale_id, {_ID.format('customer_id')} AS customer_id, {_ID.format('product_id')} AS product_id, CAST(NULL AS BIGINT) AS load_id FROM wh_sales
+UNION ALL SELECT sale_id, customer_id, product_id, load_id FROM facts JOIN sale_messages USING ("offset")"""

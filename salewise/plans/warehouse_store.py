@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salewise.operators import events as E
+from salewise.operators import warehouse_reports as W
+from salewise.operators.load_history import with_load
 from salewise.plans.warehouse_path import stored_warehouse
 from salewise.schemas import WAREHOUSE_TABLES
-from salewise.sources.scratch import new_run_folder
-from salewise.sources.tables import sale_messages
+from salewise.sources.scratch import new_run_folder, stage
+from salewise.sources.report_store import ReportStore
+from salewise.sources.tables import read_table, sale_messages
 from salewise.sources.warehouse import ParquetWarehouse
 
 
@@ -51,4 +58,72 @@ def warehouse_append(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_batch_load(spark: SparkSession, root: str) -> DataFrame:
     store = seeded_store(spark, root)
     store.load_messages(sale_messages(spark, root), "batch-1")
-    return store.loaded_facts()
+    return store.loaded_facts().drop("partition")
+
+
+RELAXED = {"missing_field", "too_long"}
+
+
+def quarantine_reload_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the messages, then load the rejected ones that only lack a field or have a long one."""
+    store = seeded_store(spark, root)
+    store.load_messages(sale_messages(spark, root), "batch-1")
+    rejected = stage(store.quarantine().select("partition", "offset", "reason"), "rejected")
+    store.reload_quarantine("reload-1", RELAXED)
+    return rejected.join(store.loaded_facts(), ["partition", "offset"], "left").select(
+        "offset", "reason", "sale_id", "customer_id", "product_id")
+
+
+def load_partitions(messages: DataFrame, store: ParquetWarehouse, load_id: str) -> None:
+    """Load a topic with one loader for each of its partitions, all at the same time.
+
+    Each judges its messages on its own; the store gives them ids in turn. Called again with the same
+    ``load_id``, it goes on with the partitions that were not loaded.
+    """
+    partitions = [r[0] for r in messages.select("partition").distinct().collect()]
+
+    def load(partition: int) -> None:
+        store.load_messages(messages.where(F.col("partition") == partition), f"{load_id}-{partition}")
+
+    with ThreadPoolExecutor(max(1, len(partitions))) as pool:
+        for done in [pool.submit(inheritable_thread_target(messages.sparkSession)(load), p) for p in partitions]:
+            done.result()
+
+
+def parallel_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all partitions of a topic at once into a warehouse that starts with the stored tables."""
+    messages, store = read_table(spark, root, "sale_messages_partitioned"), seeded_store(spark, root)
+    load_partitions(messages, store, "topic")
+    names = E.accepted_events(messages, ["partition"]).select("partition", "offset", "first_name", "last_name", "email", "product_name")
+    return names.join(store.loaded_facts(), ["partition", "offset"]).select(
+        *names.columns, "sale_id", "customer_id", "product_id")
+
+
+def _after_all_loads(spark: SparkSession, root: str) -> ParquetWarehouse:
+    """A warehouse that starts with the stored tables and has run every completed load of ``load_log``, one by one."""
+    store, log = seeded_store(spark, root), read_table(spark, root, "load_log")
+    messages = stage(with_load(read_table(spark, root, "sale_messages_partitioned"), log), "loads")
+    for r in log.where("committed_at is not null").select("load_id").orderBy("load_id").toLocalIterator():
+        store.load_messages(messages.where(F.col("load_id") == r.load_id), str(r.load_id), by_time=True)
+    return store
+
+
+def _load_ids(store: ParquetWarehouse) -> DataFrame:
+    return store.commits().select(F.col("number").alias("load"), F.col("load_id").try_cast("bigint").alias("load_id"))
+
+
+def warehouse_compaction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge what many loads have written, and read the facts with the load that added each."""
+    store = _after_all_loads(spark, root)
+    store.remove_pieces(store.merge_pieces())
+    facts = store.snapshot(with_loads=True).sales
+    return W.scan_sales(facts, "load").join(_load_ids(store), "load").select("sale_id", "customer_id", "product_id", "load_id")
+
+
+def warehouse_reports_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """Store the reports of the stored tables, and bring them up to date with all loads: what each load changed."""
+    store = _after_all_loads(spark, root)
+    reports = ReportStore(store, new_run_folder(spark, "report-store"))
+    reports.refresh()
+    return reports.changes().join(_load_ids(store).where("load_id is not null"), "load").select(
+        "load_id", "report", "group_key", "total_sales", "total_cost_price", "total_profit")

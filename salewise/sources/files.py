@@ -33,7 +33,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _array(body: Column) -> Column:
-    return F.try_variant_get(J.parse(body), "$", "array<variant>")
+    return J.parse_array(body)
 
 
 def parsed_arrays(files: DataFrame) -> DataFrame:

@@ -2,39 +2,42 @@
 
 Parquet layout under one root folder::
 
-    <root>/<table>/load=<attempt>/part-*.parquet   categories, products, customers, sales
-    <root>/_handled/load=<attempt>/                id (+ new sale_id) of every message a load handled
-    <root>/_quarantine/load=<attempt>/             rejected messages, whole, with their reason
-    <root>/_commits/load=<attempt>/                one row per completed load
-    <root>/_staging/load=<attempt>/                steps of a running load, removed when it is done
-
-A load writes its rows under its own ``load=<attempt>`` partition of every table (categories
-first, then products, customers and facts) and only then its commit row. Readers see
-committed loads only, so a load that fails half-way is invisible, and a retry writes to
-partitions of its own. Nothing is ever updated, overwritten or deleted in a table.
-
-The commit row also has the offsets that the load covers and the largest id of each table, so the
-next load needs neither old facts nor old offsets.
+    <root>/<table>/piece=<name>/        rows of categories, products, customers, sales, with their load's number
+    <root>/_handled/piece=<name>/       id (+ new sale_id) of every message that a load handled
+    <root>/_quarantine/piece=<name>/    rejected messages, whole, with their reason
+    <root>/_commits/<number>.json       what is in the warehouse after load 1, 2, ...
+    <root>/_staging/<name>/             steps of a running load, removed when it is done
+
+A load writes its rows as a piece of every table (categories first, then products, customers and
+facts) and only then its commit, so a load that fails half-way is invisible. Commits are numbered
+without gaps and no number can be taken twice. Of loads that run at the same time, one gets the
+next number; the others look again for members that it created and number their rows anew.
+
+A merge writes all pieces as one, and a commit in which all earlier loads point to it. Readers go on
+with the files that they began with. Rows, ids and the number of each row's load stay the same.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import itertools
+import json
+import threading
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salewise.operators import events as E
 from salewise.operators import normalise as NM
+from salewise.operators.ordering import exclusive_prefix_sum
 from salewise.operators.warehouse_reports import WarehouseFrames
-from salewise.schemas import MESSAGE_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
-
-LOAD_COL = "load"
+from salewise.schemas import EVENT_FIELDS, MESSAGE_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -43,13 +46,19 @@ def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def _numbered(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("load", T.LongType())])
+
+
 HANDLED_SCHEMA = _struct(topic=T.StringType(), partition=T.IntegerType(), offset=T.LongType(), sale_id=T.LongType())
+QUARANTINE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("reason", T.StringType())])
+STORED = {**WAREHOUSE_SCHEMAS, "_handled": HANDLED_SCHEMA, "_quarantine": QUARANTINE_SCHEMA}
 COMMIT_SCHEMA = _struct(
-    load_id=T.StringType(), committed_at=T.TimestampType(), messages=T.LongType(), facts=T.LongType(),
+    number=T.LongType(), load_id=T.StringType(), committed_at=T.TimestampType(), piece=T.StringType(), merge=T.BooleanType(),
+    messages=T.LongType(), facts=T.LongType(), rejected=T.LongType(),
     ranges=T.ArrayType(_struct(topic=T.StringType(), partition=T.IntegerType(), first=T.LongType(), last=T.LongType())),
     last_ids=_struct(**dict.fromkeys(WAREHOUSE_TABLES, T.LongType())),
 )
-QUARANTINE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 @dataclass
@@ -63,21 +72,75 @@ class LoadReport:
 
 
 class ParquetWarehouse:
+    _turns: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()  # names of pieces written through this object
+        self._turn = self._turns[self.root]  # loads of one process wait for each other instead of trying in vain
+
+    # -------------------------------------------------------------- files
+
+    def _path(self, name: str):
+        """A path below the root and its file system, as Hadoop objects."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _part(self, name: str, attempt: str) -> str:
-        return f"{self.root}/{name}/{LOAD_COL}={attempt}"
+    def _names(self, folder: str) -> list[str]:
+        path, files = self._path(folder)
+        return [x.getPath().getName() for x in files.listStatus(path)] if files.exists(path) else []
+
+    def _remove(self, name: str) -> None:
+        """Remove a folder that this object has written."""
+        path, files = self._path(name)
+        files.delete(path, True)
 
-    def _path(self, path: str):
-        """The folder and its file system, as Hadoop objects."""
-        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _remove_piece(self, piece: str) -> None:
+        for name in STORED:
+            self._remove(f"{name}/piece={piece}")
+        self._made.discard(piece)
+
+    # -------------------------------------------------------------- commits
+
+    def _history(self) -> list[dict]:
+        """All completed loads by number, as the newest merge and the commits after it describe them."""
+        numbers = sorted(int(n[:-5]) for n in self._names("_commits") if n.endswith(".json"))
+        merges = [int(n) for n in self._names("_merges")]  # spares reading what is older
+        paths = [f"{self.root}/_commits/{n:012d}.json" for n in numbers if n >= max(merges, default=0)]
+        if not paths:
+            return []
+        text = self.spark.read.text(paths, wholetext=True).collect()
+        commits = sorted((json.loads(r.value) for r in text), key=lambda c: c["number"])
+        newest = max((i for i, c in enumerate(commits) if c["merge"]), default=0)
+        loads = [load for c in commits[newest:] for load in c["loads"]]
+        return [{**load, "next": commits[-1]["number"] + 1} for load in loads]
+
+    def _take_number(self, number: int, loads: list[dict], merge: bool = False) -> bool:
+        """Make commit ``number``, unless it exists. The file appears whole or not at all."""
+        jvm = self.spark.sparkContext._jvm
+        final, files = self._path(f"_commits/{number:012d}.json")
+        draft, _ = self._path(f"_staging/commit-{uuid.uuid4().hex}")
+        out = files.create(draft)
+        out.write(bytearray(json.dumps({"number": number, "merge": merge, "loads": loads}).encode()))
+        out.close()
+        files.mkdirs(final.getParent())
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        never_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context.rename(context.makeQualified(draft), context.makeQualified(final), never_overwrite)
+        except Py4JJavaError as e:
+            if "FileAlreadyExists" not in e.java_exception.getClass().getName():
+                raise
+            files.delete(draft, False)
+            return False
+        return True
 
-    def _exists(self, name: str) -> bool:
-        path, files = self._path(f"{self.root}/{name}")
-        return bool(files.exists(path))
+    def commits(self) -> DataFrame:
+        """One row per completed load."""
+        rows = [(c["number"], c["load_id"], _dt.datetime.fromisoformat(c["committed_at"]), c["piece"], False, c["messages"], c["facts"],
+                 c["rejected"], [tuple(r) for r in c["ranges"]], tuple(c["last_ids"])) for c in self._history()]
+        return self.spark.createDataFrame(rows, COMMIT_SCHEMA).drop("merge", "piece")
 
     # -------------------------------------------------------------- create
 
@@ -86,147 +149,211 @@ class ParquetWarehouse:
 
         Returns the names of the tables that were created.
         """
-        missing = [name for name in WAREHOUSE_TABLES if not self._exists(name)]
+        missing = [name for name in WAREHOUSE_TABLES if not self._names(name)]
         for name in missing:
-            self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]).write.parquet(self._part(name, "empty"))
+            self.spark.createDataFrame([], _numbered(STORED[name])).write.parquet(f"{self.root}/{name}/piece=empty")
         return missing
 
     def exists(self) -> bool:
-        return all(map(self._exists, WAREHOUSE_TABLES))
+        return all(map(self._names, WAREHOUSE_TABLES))
 
     # -------------------------------------------------------------- read
 
-    def commits(self) -> DataFrame:
-        """One row per completed load, with its partition name in ``load``."""
-        return self._read("_commits", COMMIT_SCHEMA)
+    def _stored(self, name: str, history: list[dict]) -> DataFrame:
+        """Rows of the loads in ``history`` with their ``load``; no other files are listed."""
+        paths = sorted({f"{self.root}/{name}/piece={load['piece']}" for load in history})
+        schema = _numbered(STORED[name])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Rows of all loads, completed or not; none if nothing was written yet."""
-        schema = T.StructType([*schema.fields, T.StructField(LOAD_COL, T.StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+    def table(self, name: str) -> DataFrame:
+        """Rows of one table with exactly its declared columns."""
+        if not self._names(name):
+            raise FileNotFoundError(f"warehouse table {name!r} does not exist under {self.root}")
+        return self._stored(name, self._history()).select(*STORED[name].names)
 
-    def _committed(self, name: str, schema: T.StructType, commits: DataFrame | None = None) -> DataFrame:
-        commits = self.commits() if commits is None else commits
-        return self._read(name, schema).join(commits.select(LOAD_COL), LOAD_COL, "left_semi").select(*schema.names)
+    def snapshot(self, with_loads: bool = False) -> WarehouseFrames:
+        """All four tables as of one listing of the completed loads, if asked with each row's ``load``."""
+        return self._snapshot(self._history(), with_loads)
 
-    def table(self, name: str, commits: DataFrame | None = None) -> DataFrame:
-        """Committed rows of one table with exactly its declared columns."""
-        if not self._exists(name):
-            raise FileNotFoundError(f"warehouse table {name!r} does not exist under {self.root}")
-        return self._committed(name, WAREHOUSE_SCHEMAS[name], commits)
+    def _snapshot(self, history: list[dict], with_loads: bool = False) -> WarehouseFrames:
+        tables = {t: self._stored(t, history) for t in WAREHOUSE_TABLES}
+        last = [max((load["last_ids"][i] or 0 for load in history), default=0) for i in range(len(WAREHOUSE_TABLES))]
+        last_ids = self.spark.createDataFrame([tuple(last)], COMMIT_SCHEMA["last_ids"].dataType)
+        return WarehouseFrames(**{t: df if with_loads else df.drop("load") for t, df in tables.items()}, last_ids=last_ids)
+
+    def facts_after(self, number: int) -> DataFrame:
+        """Facts of the loads after load ``number``, with their ``load``; no pieces of earlier ones are read."""
+        later = [load for load in self._history() if load["number"] > number]
+        return self._stored("sales", later).where(F.col("load") > number)
 
-    def snapshot(self, commits: DataFrame | None = None) -> WarehouseFrames:
-        """All four tables as of one listing of the completed loads."""
-        commits = self.commits() if commits is None else commits
-        last_ids = commits.agg(*[F.max(f"last_ids.{t}").alias(t) for t in WAREHOUSE_TABLES])
-        return WarehouseFrames(**{t: self.table(t, commits) for t in WAREHOUSE_TABLES}, last_ids=last_ids)
+    def last_number(self) -> int:
+        """The number of the newest load, 0 if there is none."""
+        return max((load["number"] for load in self._history()), default=0)
 
     def quarantine(self) -> DataFrame:
-        return self._committed("_quarantine", QUARANTINE_SCHEMA)
+        """Rejected messages that no later load took, whole, with their reason."""
+        history = self._history()
+        loaded = self._stored("_handled", history).where("sale_id is not null")
+        return self._stored("_quarantine", history).join(loaded, MESSAGE_ID, "left_anti").select(*QUARANTINE_SCHEMA.names)
+
+    def loaded_facts(self) -> DataFrame:
+        """Facts that came from messages, with the partition and offset of each one's message."""
+        history = self._history()
+        handled = self._stored("_handled", history).where("sale_id is not null").drop("load")
+        return self._stored("sales", history).join(handled, "sale_id").select(
+            "sale_id", F.col("customer_id").cast("bigint"), F.col("product_id").cast("bigint"), "offset", "partition")
 
     # -------------------------------------------------------------- write
 
-    def _write_part(self, df: DataFrame, name: str, attempt: str) -> DataFrame:
-        """Write one load's partition of ``name`` and return it read back."""
-        path = self._part(name, attempt)
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+    def _write_part(self, df: DataFrame, path: str) -> DataFrame:
+        """Write a folder below the root and return it read back."""
+        df.write.parquet(f"{self.root}/{path}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{path}")
 
-    def _append(self, attempt: str, name: str, rows: DataFrame) -> tuple[int, int | None]:
+    def _append(self, piece: str, number: int, name: str, rows: DataFrame) -> tuple[int, int | None]:
         """Append rows to a table; returns their number and largest id."""
-        written = self._write_part(rows.select(*WAREHOUSE_SCHEMAS[name].names), name, attempt)
-        return tuple(written.agg(F.count(F.lit(1)), F.max(WAREHOUSE_SCHEMAS[name].names[0])).first())
-
-    def _commit(self, attempt: str, load_id: str, messages: DataFrame | None, appended: dict[str, tuple[int, int | None]]) -> None:
-        """Write the commit row; ``messages`` are reduced to one range per topic partition."""
-        ranges, n = [], 0
-        if messages is not None:
-            found = messages.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect()
-            ranges, n = [tuple(r)[:4] for r in found], sum(r[4] for r in found)
-        row = (load_id, _dt.datetime.now(_dt.timezone.utc), n, appended["sales"][0] if messages is not None else 0, ranges,
-               tuple(appended[t][1] for t in WAREHOUSE_TABLES))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.parquet(self._part("_commits", attempt))
-
-    def _is_committed(self, load_id: str) -> bool:
-        return not self.commits().where(F.col("load_id") == load_id).isEmpty()
+        rows = rows.select(*STORED[name].names, F.lit(number).cast("bigint").alias("load"))
+        return tuple(self._write_part(rows, f"{name}/piece={piece}").agg(F.count(F.lit(1)), F.max(STORED[name].names[0])).first())
+
+    def _load(self, load_id: str, write: Callable[[str, int, list[dict]], dict]) -> dict | None:
+        """Call ``write`` with a new piece, the next number and the loads before it, until the number is still free after it."""
+        while True:
+            with self._turn:
+                history = self._history()
+                if any(load["load_id"] == load_id for load in history):
+                    return None
+                number, piece = history[-1]["next"] if history else 1, f"{load_id}-{uuid.uuid4().hex[:8]}"
+                self._made.add(piece)
+                load = write(piece, number, history) | {
+                    "number": number, "load_id": load_id, "piece": piece,
+                    "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
+                if self._take_number(number, [load]):
+                    return load
+                self._remove_piece(piece)
 
     def import_tables(self, frames: WarehouseFrames, load_id: str = "import") -> None:
         """Bring existing warehouse tables (e.g. exported from another store) in as one load."""
-        if not self._is_committed(load_id):
-            attempt = f"{load_id}-{uuid.uuid4().hex[:8]}"
-            self._commit(attempt, load_id, None, {t: self._append(attempt, t, getattr(frames, t)) for t in WAREHOUSE_TABLES})
-
-    # -------------------------------------------------------------- load
-
-    def _not_handled(self, messages: DataFrame, commits: DataFrame) -> DataFrame:
-        """``messages`` without those of earlier loads; only loads whose offsets overlap are read."""
-        here = messages.groupBy("topic", "partition").agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest"))
-        overlapping = commits.select(LOAD_COL, F.inline("ranges")).join(here, ["topic", "partition"]).where(
-            "first <= highest and last >= lowest").select(LOAD_COL).distinct()
-        if overlapping.isEmpty():
-            return messages
-        handled = self._committed("_handled", HANDLED_SCHEMA, overlapping)
-        return messages.join(handled, MESSAGE_ID, "left_anti")
-
-    def load_messages(self, messages: DataFrame, load_id: str) -> LoadReport:
+        def write(piece: str, number: int, history: list[dict]) -> dict:
+            added = [self._append(piece, number, t, getattr(frames, t)) for t in WAREHOUSE_TABLES]
+            for name in ("_handled", "_quarantine"):
+                self._append(piece, number, name, self.spark.createDataFrame([], STORED[name]))
+            return {"messages": 0, "facts": 0, "rejected": 0, "ranges": [], "last_ids": [last for _, last in added]}
+
+        self._load(load_id, write)
+
+    def _not_handled(self, messages: DataFrame, history: list[dict], again: bool) -> DataFrame:
+        """``messages`` without those of earlier loads; only loads whose offsets overlap are read.
+
+        With ``again``, messages that earlier loads rejected are kept.
+        """
+        here = {(r[0], r[1]): (r[2], r[3]) for r in messages.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()}
+        overlapping = [load for load in history if any(
+            (t, p) in here and first <= here[t, p][1] and last >= here[t, p][0] for t, p, first, last in load["ranges"])]
+        handled = self._stored("_handled", overlapping)
+        return messages.join(handled.where("sale_id is not null") if again else handled, MESSAGE_ID, "left_anti") if overlapping else messages
+
+    def reload_quarantine(self, load_id: str, allowed: set[str]) -> LoadReport:
+        """Judge quarantined messages again where the reasons ``allowed`` no longer reject, and load those that pass.
+
+        A missing field is then null, and text may have any length. Messages that are still rejected stay
+        in the quarantine; those that are loaded leave it, so that each loads once however often this runs.
+        """
+        return self.load_messages(self.quarantine().drop("reason"), load_id, allowed=allowed)
+
+    def load_messages(self, messages: DataFrame, load_id: str, by_time: bool = False, allowed: set[str] | None = None) -> LoadReport:
         """Load a batch of sale messages: validate, get-or-create members, append facts.
 
         Idempotent per ``load_id``; messages that an earlier load handled, by topic, partition
         and offset, are skipped. Messages of several partitions arrive in the order of their
-        offsets, then partitions. Rejected messages go, whole and with their reason, to the quarantine.
+        offsets, then partitions, or ``by_time`` in that of their timestamps, partitions and offsets.
+        Rejected messages go, whole and with their reason, to the quarantine. ``allowed`` is for messages
+        that are there already (see :meth:`reload_quarantine`).
         """
-        if self._is_committed(load_id):
-            return LoadReport(load_id, {}, 0, skipped=True)
         self.create()
-        attempt = f"{load_id}-{uuid.uuid4().hex[:8]}"
+        staging = f"_staging/{load_id}-{uuid.uuid4().hex[:8]}"
         steps = itertools.count(1)
 
-        def stage_step(df: DataFrame) -> DataFrame:
-            return self._write_part(df, "_staging", f"{attempt}/step{next(steps)}")
-
-        commits = self.commits()
-        snapshot = self.snapshot(commits)
-        staged = stage_step(messages.select(*MESSAGE_SCHEMA.names))
-        fresh = self._not_handled(staged, commits)
-        if fresh is not staged:
-            fresh = stage_step(fresh)
-        partitions = (fresh.agg(F.max("partition")).first()[0] or 0) + 1
-        arrival = F.col("offset") * partitions + F.col("partition")  # unique within the load
-        validated = E.validate(fresh.withColumn("offset", arrival))
-
-        load = NM.Load(validated.where("accepted").drop("accepted", "reason"), snapshot, stage=stage_step)
-        appended = {
-            "categories": self._append(attempt, "categories", NM.category_rows(load.categories)),
-            "products": self._append(attempt, "products", NM.product_rows(load.products)),
-            "customers": self._append(attempt, "customers", NM.customer_rows(load.customers)),
-        }
-        facts = stage_step(load.facts)
-        appended["sales"] = self._append(attempt, "sales", NM.sale_rows(facts))
-        rejected = self._write_part(E.rejected_messages(fresh), "_quarantine", attempt).count()
-        numbered = facts.select(F.col("offset").alias("arrival"), "sale_id")
-        self._write_part(fresh.select(*MESSAGE_ID, arrival.alias("arrival")).join(numbered, "arrival", "left").drop("arrival"),
-                         "_handled", attempt)
-        self._commit(attempt, load_id, fresh, appended)
-        path, files = self._path(self._part("_staging", attempt))  # made by this load
-        files.delete(path, True)
-        return LoadReport(load_id, {t: n for t, (n, _) in appended.items()}, rejected)
+        def stage(df: DataFrame) -> DataFrame:
+            return self._write_part(df, f"{staging}/step{next(steps)}")
+
+        # Judged before it is this load's turn, as nothing here depends on other loads.
+        judged = E.checked(messages.select(*MESSAGE_SCHEMA.names), MESSAGE_SCHEMA.names)
+        rejected = F.col("reason").isNotNull() & ~F.col("reason").isin(*(allowed or ()))
+        judged = stage(judged.select(
+            *MESSAGE_ID, F.col("timestamp").alias("sent_at"), F.when(rejected, F.col("reason")).alias("reason"), F.when(~rejected, F.col("_f")).alias("event"),
+            F.when(rejected, F.struct("key", "value", "timestamp", "timestampType")).alias("message")))
+        if by_time:
+            minutes = judged.withColumns({"minute": F.date_trunc("minute", "sent_at"), "one": F.lit(1)})
+            judged = stage(exclusive_prefix_sum(minutes, "minute", ["sent_at", "partition", "offset"], "one", "arrival").drop("minute", "one"))
+        else:
+            partitions = (judged.agg(F.max("partition")).first()[0] or 0) + 1
+            judged = judged.withColumn("arrival", F.col("offset") * partitions + F.col("partition"))  # unique within the load
+
+        def write(piece: str, number: int, history: list[dict]) -> dict:
+            fresh = self._not_handled(judged, history, again=allowed is not None)
+            fresh = fresh if fresh is judged else stage(fresh)
+            accepted = fresh.where("reason is null").select(F.col("arrival").alias("offset"), *[F.col("event")[f].alias(f) for f in EVENT_FIELDS])
+            load = NM.Load(accepted, self._snapshot(history), stage=stage)
+            added = [self._append(piece, number, "categories", NM.category_rows(load.categories)),
+                     self._append(piece, number, "products", NM.product_rows(load.products)),
+                     self._append(piece, number, "customers", NM.customer_rows(load.customers))]
+            facts = stage(load.facts)
+            added.append(self._append(piece, number, "sales", NM.sale_rows(facts)))
+            whole = fresh.where("reason is not null").select("*", "message.*")
+            if allowed is not None:  # what stays rejected is in the quarantine already
+                whole = whole.limit(0)
+            n_rejected = self._append(piece, number, "_quarantine", whole)[0]
+            numbered = facts.select(F.col("offset").alias("arrival"), "sale_id")
+            handled = fresh.select(*MESSAGE_ID, "arrival").join(numbered, "arrival", "left" if allowed is None else "inner")
+            self._append(piece, number, "_handled", handled)
+            found = fresh.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect()
+            return {"messages": sum(r[4] for r in found), "facts": added[-1][0], "rejected": n_rejected,
+                    "ranges": [list(r)[:4] for r in found], "last_ids": [last for _, last in added], "appended": [n for n, _ in added]}
+
+        load = self._load(load_id, write)
+        self._remove(staging)
+        if load is None:
+            return LoadReport(load_id, {}, 0, skipped=True)
+        return LoadReport(load_id, dict(zip(WAREHOUSE_TABLES, load["appended"], strict=True)), load["rejected"])
 
-    def loaded_facts(self) -> DataFrame:
-        """Facts with the offset of the message each one came from."""
-        commits = self.commits()
-        return self.table("sales", commits).join(
-            self._committed("_handled", HANDLED_SCHEMA, commits).where(F.col("sale_id").isNotNull()), "sale_id"
-        ).select(
-            "sale_id",
-            F.col("customer_id").cast("bigint").alias("customer_id"),
-            F.col("product_id").cast("bigint").alias("product_id"),
-            "offset",
-        )
+    # -------------------------------------------------------------- merge
+
+    def merge_pieces(self) -> list[str]:
+        """Merge the pieces of all tables into one, in few files ordered by id, while others read and load.
+
+        Returns the names of the pieces that no new reader will use (see :meth:`remove_pieces`). Loads that
+        complete meanwhile keep their own pieces. A merge that stops half-way changes nothing.
+        """
+        history = self._history()
+        old = {load["piece"] for load in history}
+        if len(old) < 2:
+            return []
+        piece = f"merge-{uuid.uuid4().hex[:8]}"
+        self._made.add(piece)
+        for name in STORED:
+            rows = self._stored(name, history)
+            # Adaptive execution joins small partitions, so the number of files follows the size of the table.
+            order = rows.columns[:1] if name in WAREHOUSE_TABLES else MESSAGE_ID[1:]
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{self.root}/{name}/piece={piece}")
+        while True:
+            now = self._history()
+            loads = [{k: v for k, v in load.items() if k != "next"} | ({"piece": piece} if load["piece"] in old else {}) for load in now]
+            if self._take_number(now[-1]["next"], loads, merge=True):
+                hint, files = self._path(f"_merges/{now[-1]['next']}")
+                files.create(hint).close()
+                return sorted(old)
+
+    def remove_pieces(self, merged: list[str]) -> list[str]:
+        """Remove merged pieces once their last reader is done; returns those that are left.
+
+        Only pieces written through this object go. What other processes wrote is left to whoever
+        looks after the folder, as readers may be at work there.
+        """
+        used = {load["piece"] for load in self._history()}
+        for piece in merged:
+            if piece in self._made - used:
+                self._remove_piece(piece)
+        return [p for p in merged if p in used or self._names(f"sales/piece={p}")]
 
 
 class JdbcWarehouse:

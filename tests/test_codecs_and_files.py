@@ -135,3 +135,23 @@ def test_dashboard_refresh_keeps_rows_of_quiet_topics(spark):
     merged = C.merge_latest(previous, C.decode_reports(newer))
     got = sorted((r.topic, r.group_key, r.total_sales_amount, r.number_of_sales) for r in merged.collect())
     assert got == [("credit_card_usage", "Visa", 2.0, 1), ("sales_by_state", "Ohio", 5.0, 2)]
+
+
+def test_each_batch_is_published_as_one_array(spark, scratch):
+    from salewise.streaming.running_reports import publish_report_batch
+
+    topics = FileTopics(spark, scratch("reports"))
+    batch = spark.range(40).select(F.concat(F.lit("a"), "id").alias("email"), F.lit(1).cast("long").alias("number_of_purchases"),
+                                   F.lit(1.0).alias("average_purchase_amount"))
+    publish = publish_report_batch(topics, "customer_insights")
+    for i in range(2):
+        publish(batch, i)
+    assert sorted((r.offset, len(json.loads(r.value))) for r in topics.read(["customer_insights"]).collect()) == [(0, 40), (1, 40)]
+
+
+def test_large_reports_take_more_chunks(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_CHUNK", 10)
+    rows = spark.range(200).select(F.concat(F.lit("a"), "id").alias("city"), *[F.lit(1.0).alias(c) for c in ("total_sales_amount", "total_profit")],
+                                   F.lit(1).cast("long").alias("number_of_sales"))
+    sizes = [len(json.loads(r.value)) for r in C.encode_report(rows, "sales_by_city").collect()]
+    assert sum(sizes) == 200 and len(sizes) > 15 and max(sizes) < 40
