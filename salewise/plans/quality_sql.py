@@ -109,3 +109,13 @@ numbered AS (SELECT *, sum(changed::INT) OVER (PARTITION BY first_name, last_nam
 v AS (SELECT first_name, last_name, email, CAST(version AS BIGINT) AS version, {_ATTRIBUTES}, count(*) AS events,
       min("offset") AS first_offset FROM numbered GROUP BY ALL)
 SELECT *, lead(first_offset) OVER (PARTITION BY first_name, last_name, email ORDER BY version) AS next_offset FROM v"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""WITH {DECODED_EVENTS_CTE},
+b AS (SELECT DISTINCT email, product_name AS p FROM decoded WHERE email IS NOT NULL AND product_name IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM b GROUP BY p),
+c AS (SELECT x.p AS p, y.p AS q, count(*) AS c FROM b x JOIN b y USING (email) WHERE x.p <> y.p GROUP BY 1, 2),
+r AS (SELECT c.*, n.n AS np, m.n AS nq, row_number() OVER (PARTITION BY c.p ORDER BY
+        (c.c::HUGEINT * c.c * 1000000000000000000) // m.n DESC, q) AS rank
+      FROM c JOIN n ON n.p = c.p JOIN n m ON m.p = c.q)
+SELECT p AS product_name, CAST(rank AS INTEGER) AS rank, q AS recommended_product, c AS common_customers, c / sqrt(np * nq) AS similarity
+FROM r WHERE rank <= 10"""

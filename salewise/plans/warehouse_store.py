@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salewise.operators import events as E
 from salewise.operators import warehouse_reports as W
+from salewise.operators.customer_merge import merge_report, merged_warehouse, same_person
 from salewise.operators.load_history import with_load
 from salewise.plans.warehouse_path import stored_warehouse
 from salewise.schemas import WAREHOUSE_TABLES
@@ -61,6 +62,21 @@ def warehouse_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return store.loaded_facts().drop("partition")
 
 
+def customer_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the messages, then merge customers that are the same person into a new warehouse.
+
+    The list of merged ids is kept beside the new warehouse's tables, in ``merged_customers``.
+    """
+    store = seeded_store(spark, root)
+    store.load_messages(sale_messages(spark, root), "batch-1")
+    before = store.snapshot()
+    same = stage(same_person(before.customers), "same-person")
+    merged = ParquetWarehouse(spark, new_run_folder(spark, "merged-warehouse"))
+    merged.import_tables(merged_warehouse(before, same))
+    same.where("customer_id <> kept_id").write.parquet(f"{merged.root}/merged_customers")
+    return merge_report(before, same)
+
+
 RELAXED = {"missing_field", "too_long"}
 
 

@@ -1,16 +1,18 @@
-"""Other streaming aggregations: hourly windows and a deduplicated sales summary."""
+"""Other streaming aggregations: hourly windows, and results in which each sale counts once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salewise.functions import numbers as N
-from salewise.operators import event_reports as R
 from salewise.operators import events as E
 from salewise.streaming.changelog import ChangelogSink
 from salewise.streaming.control import with_trigger
+from salewise.streaming.corrections import RunningTable, counted_once, customer_steps
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def hourly_sales(priced: DataFrame) -> DataFrame:
@@ -37,40 +39,52 @@ def start_hourly_sales(messages: DataFrame, sink: ChangelogSink, checkpoint: str
     return with_trigger(writer, trigger).start()
 
 
-def first_copies(priced: DataFrame) -> DataFrame:
-    """Per sale id, the prices of its lowest-offset message (state kept across batches
-    and restarts); messages without a sale id are each their own group."""
-    keyed = priced.select(
-        F.col("sale_id").alias("_k_sale"),
-        F.when(F.col("sale_id").isNull(), F.col("offset")).alias("_k_offset"),
-        "offset",
-        "sale_price",
-        "cost_price",
-    )
-    first = F.min_by(F.struct("sale_price", "cost_price"), F.col("offset"))
-    return keyed.groupBy("_k_sale", "_k_offset").agg(first.alias("_first")).select(
-        "_k_sale", "_k_offset", F.col("_first.sale_price").alias("sale_price"),
-        F.col("_first.cost_price").alias("cost_price"),
-    )
-
-
-def start_dedup_summary(messages: DataFrame, sink: ChangelogSink, checkpoint: str,
+def start_dedup_summary(messages: DataFrame, sink: RunningTable, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    writer = (
-        first_copies(E.priced_events(messages)).writeStream.outputMode("update")
-        .queryName("stream_dedup_sales_summary").option("checkpointLocation", checkpoint)
-        .foreachBatch(sink.write_batch)
-    )
+    """Sum up sales, each sale id once: state and sums are kept across batches and restarts."""
+    signed = counted_once(E.priced_events(messages))
+    sign, profit = F.col("sign"), N.profit(F.col("sale"), F.col("cost"))
+    sums = [x for name, value in (("sale", F.col("sale")), ("cost", F.col("cost")), ("profit", profit)) for x in (
+        (sign * value).cast("decimal(38,2)").alias(name), F.when(value.isNotNull(), sign).otherwise(0).cast("long").alias(f"{name}s"))]
+    steps = signed.select(*sums, sign.cast("long").alias("n"))
+    return _start(steps, "stream_dedup_sales_summary", sink, checkpoint, trigger)
+
+
+def start_customers_by_state(messages: DataFrame, sink: RunningTable, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Customers and all their spending by the state that each was last seen in."""
+    steps = customer_steps(counted_once(E.priced_events(messages)))
+    return _start(steps, "stream_customers_by_current_state", sink, checkpoint, trigger)
+
+
+def _start(steps: DataFrame, name: str, sink: RunningTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    # Keyed processors need this store; the setting is read when the stream starts.
+    steps.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    writer = (steps.writeStream.outputMode("append").queryName(name).option("checkpointLocation", checkpoint)
+              .foreachBatch(sink.write_batch))
     return with_trigger(writer, trigger).start()
 
 
-def dedup_summary(sink: ChangelogSink) -> DataFrame:
+def dedup_summary(sink: RunningTable) -> DataFrame:
     """The sales summary over the first copy of every sale."""
-    return R.total_sales_summary(sink.latest())
+    def total(name: str) -> Column:
+        return F.when(F.sum(f"{name}s") > 0, F.sum(name)).cast("double")
+
+    return sink.latest().agg(total("sale").alias("total_sales_amount"), total("cost").alias("total_cost_price"),
+                             total("profit").alias("total_profit"), F.coalesce(F.sum("n"), F.lit(0)).alias("number_of_sales"))
+
+
+def customers_by_state(sink: RunningTable) -> DataFrame:
+    return sink.latest().select("state", "customers", F.col("purchases").alias("number_of_purchases"),
+                                F.when(F.col("priced") > 0, F.col("amount")).cast("double").alias("total_sales_amount"))
+
+
+def dedup_sink(spark: SparkSession, path: str) -> RunningTable:
+    return RunningTable(spark, path, [])
 
 
-def dedup_sink(spark: SparkSession, path: str) -> ChangelogSink:
-    return ChangelogSink(spark, path, ["_k_sale", "_k_offset"])
+def customers_sink(spark: SparkSession, path: str) -> RunningTable:
+    return RunningTable(spark, path, ["state"], kept="customers > 0")
 
 
 def windows_sink(spark: SparkSession, path: str) -> ChangelogSink:

@@ -10,7 +10,7 @@ from salewise.streaming import running_reports as RR
 from salewise.streaming.control import await_all
 from salewise.streaming.warehouse_load import start_warehouse_load
 
-from .fixtures import edge_values, messages
+from .fixtures import edge_values, event_json, messages
 
 NOW = {"availableNow": True}
 BATCHES = [[0], [1, 2], [3, 4], [5, 6]]
@@ -75,3 +75,29 @@ def test_dedup_summary_stream(spark, scratch):
     row = A.dedup_summary(sink).first()
     # message 4 repeats sale 103, so it is counted once
     assert (row.total_sales_amount, row.total_cost_price, row.total_profit, row.number_of_sales) == (54.5, 45.0, 10.5, 6)
+
+
+def test_sales_are_corrected_when_an_earlier_copy_or_a_newer_address_arrives(spark, scratch):
+    run = scratch("stream-corrections")
+    log = FileTopics(spark, f"{run}/in")
+    totals, states = A.dedup_sink(spark, f"{run}/totals"), A.customers_sink(spark, f"{run}/states")
+
+    def sale(offset, sale_id, email, state, price):  # made up for the test
+        text = event_json(sale_id, "a", "b", email, "c", "d", "e", price, "1", state, "f")
+        return messages(spark, [(None if sale_id is None else str(sale_id), text)], first_offset=offset)
+
+    batches = [[sale(5, 1, "x", "Ohio", "10"), sale(6, 2, "y", "Ohio", "$1"), sale(7, None, "x", None, "1")],
+               [sale(9, 2, "y", "Utah", "99"), sale(8, 3, "y", "Iowa", "2")],
+               [sale(1, 1, "z", "Ohio", "20"), sale(10, None, None, "Iowa", "4")], [sale(2, 3, "x", "Maine", "3")]]
+    expected = [[("Ohio", 1, 1, None), (None, 1, 2, 11.0)], [("Iowa", 1, 2, 2.0), (None, 1, 2, 11.0)],
+                [("Iowa", 1, 2, 2.0), ("Ohio", 1, 1, 20.0), (None, 1, 1, 1.0)], [("Ohio", 2, 2, 20.0), (None, 1, 2, 4.0)]]
+    sums = [(11.0, 2.0, 9.0, 3), (13.0, 3.0, 10.0, 4), (27.0, 4.0, 23.0, 5), (28.0, 4.0, 24.0, 5)]
+    for batch, want, total in zip(batches, expected, sums, strict=True):
+        for message in batch:
+            log.write_records(message, SALE_TOPIC)
+        await_all(spark, [A.start_customers_by_state(log.read_stream([SALE_TOPIC]), states, f"{run}/c1", NOW)])
+        await_all(spark, [A.start_dedup_summary(log.read_stream([SALE_TOPIC]), totals, f"{run}/c2", NOW)])
+        assert _rows(A.customers_by_state(states)) == sorted(want, key=repr)
+        got = A.dedup_summary(totals).first()
+        assert got[0] == total[0] and got[3] == total[3]
+    assert len(states._versions()) == 2  # older ones are removed
