@@ -7,6 +7,8 @@ each range only. No window ever spans the whole input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +35,16 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
 
 
 def exclusive_prefix_sum(df: DataFrame, range_col: str, order_cols: list[str], weight_col: str,
-                         out_col: str) -> DataFrame:
+                         out_col: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``out_col``: the sum of ``weight_col`` over all rows before this one in the order
     (``range_col``, *``order_cols``). ``range_col`` is a coarse numeric bucket that is
-    monotone in the order (e.g. an hour or day of a timestamp)."""
-    totals = df.groupBy(range_col).agg(F.sum(weight_col).alias("_rsum"))
-    earlier = Window.orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(range_col, F.coalesce(F.sum("_rsum").over(earlier), F.lit(0)).alias("_carry"))
-    inside = Window.partitionBy(range_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    out = df.join(carry, range_col).withColumn(
+    monotone in the order (e.g. an hour or day of a timestamp). With ``within``, each group of
+    these columns has an order and sums of its own."""
+    totals = df.groupBy(*within, range_col).agg(F.sum(weight_col).alias("_rsum"))
+    earlier = Window.partitionBy(*within).orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*within, range_col, F.coalesce(F.sum("_rsum").over(earlier), F.lit(0)).alias("_carry"))
+    inside = Window.partitionBy(*within, range_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    out = df.join(carry, [*within, range_col]).withColumn(
         out_col, (F.col("_carry") + F.coalesce(F.sum(weight_col).over(inside), F.lit(0))).cast("bigint")
     )
     return out.drop("_carry")

@@ -23,6 +23,11 @@ def json_array_scan(spark: SparkSession, root: str) -> DataFrame:
     return FL.json_array_scan(sale_files(spark, root))
 
 
+def exported_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Typed sale rows of the JSON array files under ``path``, where one file may be larger than a task can hold."""
+    return FL.typed_rows(FL.split_array_elements(spark, path))
+
+
 def sale_file_check(spark: SparkSession, root: str) -> DataFrame:
     return FL.sale_file_check(sale_files(spark, root))
 

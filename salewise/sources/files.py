@@ -8,13 +8,14 @@ re-parses the body.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salewise.functions import json_text as J
 from salewise.functions import numbers as N
 from salewise.operators.ordering import exclusive_prefix_sum
 from salewise.schemas import EVENT_FIELDS
+from salewise.sources.scratch import stage
 
 _ELEMENT_STRUCT = "struct<sale_id: variant, " + ", ".join(f"{f}: variant" for f in EVENT_FIELDS) + ">"
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -55,9 +56,67 @@ def array_elements(files: DataFrame) -> DataFrame:
     return parsed_arrays(files).select("path", "modified_at", F.posexplode("_arr").alias("position", "_e"))
 
 
+def split_array_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The elements of every JSON array file under ``path``, each file read by as many tasks as it has splits.
+
+    Same rows as :func:`array_elements` of :func:`read_json_files`, also for files far beyond the size of
+    one string. Files are read in fragments that end with a closing brace. Whether a fragment begins inside a
+    string, and how deep, follows from the quotes and brackets before it, which are summed up per split
+    first. Fragments up to a brace that leads back to the outer array then make up an element.
+    """
+    fragments = spark.read.format("text").option("lineSep", "}").load(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("text"))
+    between = F.split(F.regexp_replace("text", r"(?s)\\.", ""), '"')  # every other part lies in a string
+
+    def depth(odd: int) -> Column:
+        part = F.array_join(F.filter(between, lambda x, i: i % 2 == odd), "")
+        ends_outside = (F.size(between) - 1 + odd) % 2 == 0
+        opened, closed = (F.length(part) - F.length(F.translate(part, marks, "")) for marks in ("[{", "]}"))
+        return opened - closed - ends_outside.cast("int")  # the brace that ended the fragment
+
+    own = Window.partitionBy("path", "split").orderBy("id")
+    before = own.rowsBetween(Window.unboundedPreceding, -1)
+    read = fragments.withColumns({"quotes": F.size(between) - 1, "outside": depth(0), "inside": depth(1)})
+    read = read.withColumn("odd", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+    read = read.withColumns({"if_outside": F.when(F.col("odd") == 0, F.col("outside")).otherwise(F.col("inside")),
+                             "if_inside": F.when(F.col("odd") == 1, F.col("outside")).otherwise(F.col("inside"))}).drop("outside", "inside")
+
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = read.groupBy("path", "split").agg(*[F.sum(c).alias(c) for c in ("quotes", "if_outside", "if_inside")])
+    splits = splits.withColumn("in_string", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    moved = F.when(F.col("in_string") == 0, F.col("if_outside")).otherwise(F.col("if_inside"))
+    splits = splits.select("path", "split", "in_string", F.coalesce(F.sum(moved).over(earlier), F.lit(0)).alias("start_depth"))
+    placed = read.join(splits, ["path", "split"]).withColumn("depth", F.col("start_depth") + F.sum(moved).over(own))
+    ends = (F.col("depth") == 1) & ((F.col("in_string") + F.col("odd") + F.col("quotes")) % 2 == 0)
+    placed = placed.select("path", "modified_at", "split", "id", "text", ends.cast("int").alias("ends"))
+    numbered = exclusive_prefix_sum(placed, "split", ["id"], "ends", "element", within=["path"])
+
+    pieces = F.transform(F.sort_array(F.collect_list(F.struct("split", "id", "text"))), lambda x: x.text)
+    whole = numbered.groupBy("path", "modified_at", "element").agg(F.array_join(pieces, "}").alias("text"), F.max("ends").alias("closed"))
+    # After the first element, a comma takes the place of the bracket; the end of the file has the closing one.
+    tail, space = F.col("closed") == 0, r"[ \t\r\n]*"
+    text = F.when(F.col("element") == 0, F.col("text")).when(tail & F.col("text").rlike(rf"^{space}\]{space}$"), "[]").when(
+        F.col("text").rlike(rf"^{space},") & ~(tail & F.col("text").rlike(rf"^{space},{space}\]")), F.regexp_replace("text", rf"^{space},", "["))
+    arrays = whole.select("path", "modified_at", "element", "closed", F.explode(F.array(J.parse_array(
+        F.when(F.col("closed") == 1, F.concat(text, F.lit("}]"))).otherwise(text)))).alias("_arr"))
+    arrays = stage(arrays.withColumns({"n": F.coalesce(F.size("_arr"), F.lit(0)), "range": F.floor(F.col("element") / (1 << 16))}), "elements")
+    # A file is an array if all parts are, and the last one has the closing bracket.
+    valid = arrays.groupBy("path").agg(F.bool_and(F.col("_arr").isNotNull()).alias("parsed"), F.min("closed").alias("open")).where("parsed and open = 0")
+    started = exclusive_prefix_sum(arrays.drop("_arr"), "range", ["element"], "n", "start", within=["path"]).select("path", "element", "start")
+    return arrays.join(valid, "path", "left_semi").join(started, ["path", "element"]).select(
+        "path", "modified_at", "start", F.posexplode("_arr").alias("_k", "_e")).select(
+        "path", "modified_at", (F.col("start") + F.col("_k")).cast("int").alias("position"), "_e")
+
+
 def json_array_scan(files: DataFrame) -> DataFrame:
     """Typed sale rows of every object element: path, position, sale_id, 15 text fields."""
-    el = array_elements(files).withColumn("_s", F.try_variant_get(F.col("_e"), "$", _ELEMENT_STRUCT))
+    return typed_rows(array_elements(files))
+
+
+def typed_rows(elements: DataFrame) -> DataFrame:
+    """The sale rows among array elements."""
+    el = elements.withColumn("_s", F.try_variant_get(F.col("_e"), "$", _ELEMENT_STRUCT))
     objects = el.where(F.col("_s").isNotNull())
     return objects.select(
         "path",

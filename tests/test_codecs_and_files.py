@@ -155,3 +155,31 @@ def test_large_reports_take_more_chunks(spark, monkeypatch):
                                    F.lit(1).cast("long").alias("number_of_sales"))
     sizes = [len(json.loads(r.value)) for r in C.encode_report(rows, "sales_by_city").collect()]
     assert sum(sizes) == 200 and len(sizes) > 15 and max(sizes) < 40
+
+
+def test_one_array_is_read_by_several_tasks(spark, data_dir, tmp_path):
+    # Made up for the test: braces, quotes and backslashes in strings, nested values, and elements that are not objects.
+    tricky = ['[1, {"a": "}{\\\\\\"}"}, null, {"b": {"c": [{"d": 1}, {}]}}, [{"x": 1}], "}]", {"e": "\\\\"}, 2 ]', "[]", " [ 5 ]\n", '[{"a": 1}', '[{"a": 1}}]',
+              '[{"a": 1},]', '[{"a": 1} {"b": 2}]', '{"a": [1]}', '[{"a": [1]', "", '[{"a": 1}, x]', '[\n{"a": "é"}\n,\n{"a": 2}\n]\n', '[{"a": 1}] 2']
+    real = [r.body for r in spark.read.parquet(f"{data_dir}/sf0.001/sale_files.parquet").collect()]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+
+    def rows(elements):
+        return sorted(map(repr, elements.select("path", "position", F.col("_e").cast("string")).collect()))
+
+    try:
+        for bodies, split in ((tricky, "37"), (real, "4000")):
+            folder = tmp_path / split
+            folder.mkdir()
+            for i, body in enumerate(bodies):
+                (folder / f"{i}.json").write_text(body)
+            want = rows(FL.array_elements(FL.read_json_files(spark, str(folder))))
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            spark.conf.set("spark.sql.files.openCostInBytes", "0")
+            got = FL.split_array_elements(spark, str(folder))
+            assert rows(got) == want and len(want) > 10
+            for k, v in before.items():
+                spark.conf.set(k, v)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
