@@ -44,7 +44,9 @@ FROM kept"""
 STREAM_WAREHOUSE_LOAD_SQL = L.FACT_SALES_SQL
 
 STREAM_CUSTOMERS_BY_CURRENT_STATE_SQL = f"""WITH {_CTE},
-kept AS (SELECT * FROM priced WHERE email IS NOT NULL QUALIFY sale_id IS NULL OR "offset" = min("offset") OVER (PARTITION BY sale_id)),
+kept AS (SELECT * FROM (SELECT * FROM priced
+         QUALIFY sale_id IS NULL OR row_number() OVER (PARTITION BY sale_id ORDER BY "offset") = 1)
+         WHERE email IS NOT NULL),
 c AS (SELECT email, arg_max_null(state, "offset") AS state, count(*) AS n, sum(sale_price) AS amount FROM kept GROUP BY email)
 SELECT state, count(*) AS customers, CAST(sum(n) AS BIGINT) AS number_of_purchases, CAST(sum(amount) AS DOUBLE) AS total_sales_amount
 FROM c GROUP BY state"""

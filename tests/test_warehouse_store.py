@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from salewise.operators import warehouse_reports as W
 from salewise.schemas import WAREHOUSE_SCHEMAS
 from salewise.sources.report_store import ReportStore
+from salewise.sources.topics import in_published_order, missing_positions
 from salewise.sources.warehouse import ParquetWarehouse
 
 from .fixtures import edge_values, event_json, messages
@@ -129,3 +130,21 @@ def test_reports_follow_the_loads(spark, scratch):
     late.refresh()
     for reports in (each, late):
         assert {r for r in rows(reports.changes()) if r[0] > 1} == {(n + (n > 3), *r) for n, *r in changes}
+
+
+def test_shuffled_messages_load_in_published_order(spark, scratch):
+    ordered = made_up(spark, ["x", "y", "x", "z", "w"])
+    position = F.struct(F.lit("position").alias("key"), F.col("offset").cast("string").cast("binary").alias("value"))
+    # As a broker returns them: offsets in another order, in two partitions, and one record written twice.
+    sent = ordered.withColumns({"headers": F.array(position), "partition": (F.col("offset") % 2).cast("int"), "offset": 50 - F.col("offset") * 7})
+    sent = sent.unionByName(sent.where("offset = 36").withColumn("offset", F.lit(90).cast("long")))
+    other = ordered.limit(1).withColumn("headers", F.lit(None).cast(sent.schema["headers"].dataType))
+    found = in_published_order(sent.unionByName(other))
+    assert rows(found.drop("timestamp")) == rows(ordered.drop("timestamp")) and missing_positions(found).isEmpty()
+    facts = []
+    for i, batch in enumerate((ordered, found)):
+        store = ParquetWarehouse(spark, scratch("warehouse"))
+        store.load_messages(batch, f"l{i}")
+        facts.append(rows(store.loaded_facts()))
+    assert facts[0] == facts[1]
+    assert rows(missing_positions(found.where("offset in (2, 4)"))) == [(0, 1), (3, 3)]
