@@ -17,6 +17,7 @@ SEQUENCE_LENGTH = 2048
 OPEN_SEQUENCES = 1024
 PIECES_PER_TASK = 50_000
 KNOWN_WORDS = 800_000
+LONGEST_KNOWN = 40  # bytes; in a text without spaces, a "word" may be a whole paragraph
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -24,7 +25,7 @@ class WordIds:
     """Token ids of texts, remembering the ids of words.
 
     For tokenizers that split at white space, drop it and ignore the case of letters: a text's
-    ids are then those of its words in turn. The words seen first are kept, up to ``limit``.
+    ids are then those of its words in turn. The short words seen first are kept, up to ``limit``.
     """
 
     MARK = " ☃ "
@@ -81,7 +82,7 @@ class WordIds:
                 ids[i] = new[words[i]]
             out[k] = b"".join(ids)
         if len(self.known) < self.limit:
-            self.known.update(new)
+            self.known.update((w, x) for w, x in new.items() if len(w) <= LONGEST_KNOWN)
         return out
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 WORD_START = "▁"
 KNOWN_WORDS = 800_000
+LONGEST_KNOWN = 40  # characters
 
 
 class PieceCounter:
@@ -92,7 +93,7 @@ def count_pieces(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id, n_words, n_pieces`` for every whole text of ``documents``.
 
     Words are what white space separates. Null and empty texts have none; repeated rows are each
-    returned. Up to ``KNOWN_WORDS`` counts are remembered per worker; other words are counted again.
+    returned. Up to ``KNOWN_WORDS`` counts of short words are remembered per worker; other words are counted again.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, known = _counter(vocabulary_path)
@@ -105,7 +106,7 @@ def count_pieces(documents: DataFrame, vocabulary_path: str) -> DataFrame:
                     for i, n in enumerate(counts):
                         if n is None:
                             counts[i] = known.get(split[i]) or counter.count(split[i])
-                            if len(known) < KNOWN_WORDS:
+                            if len(known) < KNOWN_WORDS and len(split[i]) <= LONGEST_KNOWN:
                                 known[split[i]] = counts[i]
                 words.append(len(split))
                 pieces.append(sum(counts))

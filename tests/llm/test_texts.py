@@ -300,3 +300,24 @@ def test_languages_of_rare_scripts_are_told_apart(spark):
 def test_jobs_give_a_row_per_document(spark, data_dir):
     for job in (corpus_jobs.secrets, corpus_jobs.personal_data, corpus_jobs.piece_counts):
         assert job(spark, f"{data_dir}/odd").count() == spark.read.parquet(f"{data_dir}/odd/documents.parquet").count()
+
+
+# Long texts
+
+
+def test_long_runs_of_token_characters_are_read_once():
+    import time
+
+    rule = next(r for r in RULES if r.kind == "web_token")
+    # Made up for the test: a token of no meaning, and runs that look like the start of one.
+    token, start = "eyJ" + "a" * 10 + ".eyJ" + "b" * 10 + "." + "c" * 20, time.monotonic()
+    found = [m.span() for m in re.finditer(rule.pattern, "eyJ" * 300_000 + " " + token, rule.flags)]
+    assert found == [(900_001, 900_001 + len(token))] and time.monotonic() - start < 10
+
+
+def test_long_words_are_not_remembered():
+    from salewise.llm.packing import WordIds
+
+    encoder = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [f"short {i}" + "longwordwithoutspaces" * 50 for i in range(50)]
+    assert encoder.encode(texts) == encoder.encode(texts) and max(map(len, encoder.known)) <= 40
