@@ -15,6 +15,9 @@ next number; the others look again for members that it created and number their
 
 A merge writes all pieces as one, and a commit in which all earlier loads point to it. Readers go on
 with the files that they began with. Rows, ids and the number of each row's load stay the same.
+
+Merged and imported products and customers lie in folders by a hash of their natural key
+(``<piece>/slot=<number>/``), more of them the larger the table is. A load reads only those that its events name.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +40,12 @@ from salewise.operators import events as E
 from salewise.operators import normalise as NM
 from salewise.operators.ordering import exclusive_prefix_sum
 from salewise.operators.warehouse_reports import WarehouseFrames
-from salewise.schemas import EVENT_FIELDS, MESSAGE_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from salewise.schemas import CUSTOMER_KEY, EVENT_FIELDS, MESSAGE_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 MESSAGE_ID = ["topic", "partition", "offset"]
+#: Tables whose rows are looked up by natural key: the key's columns, and the event fields that hold it.
+MEMBER_KEYS = {"products": (["product_name"], ["product_name"]), "customers": (CUSTOMER_KEY, NM.CUSTOMER_EVENT_KEY)}
+MOST_SLOTS = 4096  # a power of two, as all numbers of slots are
 
 
 def _struct(**fields: T.DataType) -> T.StructType:
@@ -61,6 +67,10 @@ COMMIT_SCHEMA = _struct(
 )
 
 
+def _slot(columns: list[str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(slots)).cast("int")
+
+
 @dataclass
 class LoadReport:
     """What one load wrote: rows appended per table and the rejected messages."""
@@ -74,9 +84,10 @@ class LoadReport:
 class ParquetWarehouse:
     _turns: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, members_per_slot: int = 200_000) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.members_per_slot = members_per_slot
         self._made: set[str] = set()  # names of pieces written through this object
         self._turn = self._turns[self.root]  # loads of one process wait for each other instead of trying in vain
 
@@ -159,11 +170,36 @@ class ParquetWarehouse:
 
     # -------------------------------------------------------------- read
 
+    def _read(self, name: str, folders: set[str]) -> DataFrame:
+        """Rows of one table in ``folders`` below the table's own, with their ``load``."""
+        schema, paths = _numbered(STORED[name]), [f"{self.root}/{name}/{f}" for f in sorted(folders)]
+        read = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return read.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def _stored(self, name: str, history: list[dict]) -> DataFrame:
         """Rows of the loads in ``history`` with their ``load``; no other files are listed."""
-        paths = sorted({f"{self.root}/{name}/piece={load['piece']}" for load in history})
-        schema = _numbered(STORED[name])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self._read(name, {f"piece={load['piece']}" for load in history})
+
+    def _named(self, history: list[dict], events: DataFrame) -> dict[str, DataFrame]:
+        """The products and customers that ``events`` may name: other slots of merged and imported pieces aren't read."""
+        slots = {load["piece"]: load.get("slots", {}) for load in history}
+        if not any(slots.values()):
+            return {t: self._stored(t, history) for t in MEMBER_KEYS}
+        # At most MOST_SLOTS small numbers for each table, however many events there are.
+        wanted = events.agg(*[F.collect_set(_slot(key, MOST_SLOTS)).alias(t) for t, (_, key) in MEMBER_KEYS.items()]).first()
+        found = {}
+        for t in MEMBER_KEYS:
+            folders = {f"piece={piece}" for piece, n in slots.items() if t not in n}
+            for piece, n in slots.items():
+                if t in n:
+                    named = {f"slot={slot % n[t]}" for slot in wanted[t]}
+                    folders |= {f"piece={piece}/{f}" for f in named.intersection(self._names(f"{t}/piece={piece}"))}
+            found[t] = self._read(t, folders)
+        return found
+
+    def members_named(self, events: DataFrame) -> dict[str, DataFrame]:
+        """All stored ``products`` and ``customers`` whose natural key occurs in ``events``, among others in the same files."""
+        return {t: df.drop("load") for t, df in self._named(self._history(), events).items()}
 
     def table(self, name: str) -> DataFrame:
         """Rows of one table with exactly its declared columns."""
@@ -175,8 +211,10 @@ class ParquetWarehouse:
         """All four tables as of one listing of the completed loads, if asked with each row's ``load``."""
         return self._snapshot(self._history(), with_loads)
 
-    def _snapshot(self, history: list[dict], with_loads: bool = False) -> WarehouseFrames:
-        tables = {t: self._stored(t, history) for t in WAREHOUSE_TABLES}
+    def _snapshot(self, history: list[dict], with_loads: bool = False, events: DataFrame | None = None) -> WarehouseFrames:
+        """All four tables; with ``events``, only the members that these may name."""
+        named = {} if events is None else self._named(history, events)
+        tables = {t: named[t] if t in named else self._stored(t, history) for t in WAREHOUSE_TABLES}
         last = [max((load["last_ids"][i] or 0 for load in history), default=0) for i in range(len(WAREHOUSE_TABLES))]
         last_ids = self.spark.createDataFrame([tuple(last)], COMMIT_SCHEMA["last_ids"].dataType)
         return WarehouseFrames(**{t: df if with_loads else df.drop("load") for t, df in tables.items()}, last_ids=last_ids)
@@ -215,6 +253,16 @@ class ParquetWarehouse:
         rows = rows.select(*STORED[name].names, F.lit(number).cast("bigint").alias("load"))
         return tuple(self._write_part(rows, f"{name}/piece={piece}").agg(F.count(F.lit(1)), F.max(STORED[name].names[0])).first())
 
+    def _write_by_key(self, piece: str, name: str, rows: DataFrame) -> int:
+        """Write products or customers into slots by natural key, as many as their number asks for; returns how many."""
+        key, id_col = MEMBER_KEYS[name][0], STORED[name].names[0]
+        slots = min(MOST_SLOTS, 1 << (rows.count() // self.members_per_slot).bit_length())
+        # An incomplete key is never looked up, and many members may share it: these are spread by id.
+        complete = F.forall(F.array(*key), lambda part: part.isNotNull())
+        placed = rows.withColumn("slot", F.when(complete, _slot(key, slots)).otherwise(_slot([id_col], slots)))
+        placed.repartition("slot").sortWithinPartitions("slot", id_col).write.partitionBy("slot").parquet(f"{self.root}/{name}/piece={piece}")
+        return slots
+
     def _load(self, load_id: str, write: Callable[[str, int, list[dict]], dict]) -> dict | None:
         """Call ``write`` with a new piece, the next number and the loads before it, until the number is still free after it."""
         while True:
@@ -234,10 +282,12 @@ class ParquetWarehouse:
     def import_tables(self, frames: WarehouseFrames, load_id: str = "import") -> None:
         """Bring existing warehouse tables (e.g. exported from another store) in as one load."""
         def write(piece: str, number: int, history: list[dict]) -> dict:
-            added = [self._append(piece, number, t, getattr(frames, t)) for t in WAREHOUSE_TABLES]
-            for name in ("_handled", "_quarantine"):
-                self._append(piece, number, name, self.spark.createDataFrame([], STORED[name]))
-            return {"messages": 0, "facts": 0, "rejected": 0, "ranges": [], "last_ids": [last for _, last in added]}
+            slots = {t: self._write_by_key(piece, t, getattr(frames, t).select(*STORED[t].names, F.lit(number).cast("bigint").alias("load")))
+                     for t in MEMBER_KEYS}
+            for t in STORED.keys() - slots.keys():
+                self._append(piece, number, t, getattr(frames, t) if t in WAREHOUSE_TABLES else self.spark.createDataFrame([], STORED[t]))
+            last = [self._read(t, {f"piece={piece}"}).agg(F.max(STORED[t].names[0])).first()[0] for t in WAREHOUSE_TABLES]
+            return {"messages": 0, "facts": 0, "rejected": 0, "ranges": [], "last_ids": last, "slots": slots}
 
         self._load(load_id, write)
 
@@ -293,7 +343,7 @@ class ParquetWarehouse:
             fresh = self._not_handled(judged, history, again=allowed is not None)
             fresh = fresh if fresh is judged else stage(fresh)
             accepted = fresh.where("reason is null").select(F.col("arrival").alias("offset"), *[F.col("event")[f].alias(f) for f in EVENT_FIELDS])
-            load = NM.Load(accepted, self._snapshot(history), stage=stage)
+            load = NM.Load(accepted, self._snapshot(history, events=accepted), stage=stage)
             added = [self._append(piece, number, "categories", NM.category_rows(load.categories)),
                      self._append(piece, number, "products", NM.product_rows(load.products)),
                      self._append(piece, number, "customers", NM.customer_rows(load.customers))]
@@ -319,7 +369,7 @@ class ParquetWarehouse:
     # -------------------------------------------------------------- merge
 
     def merge_pieces(self) -> list[str]:
-        """Merge the pieces of all tables into one, in few files ordered by id, while others read and load.
+        """Merge the pieces of all tables into one, in few files, while others read and load.
 
         Returns the names of the pieces that no new reader will use (see :meth:`remove_pieces`). Loads that
         complete meanwhile keep their own pieces. A merge that stops half-way changes nothing.
@@ -330,14 +380,15 @@ class ParquetWarehouse:
             return []
         piece = f"merge-{uuid.uuid4().hex[:8]}"
         self._made.add(piece)
-        for name in STORED:
+        slots = {t: self._write_by_key(piece, t, self._stored(t, history)) for t in MEMBER_KEYS}
+        for name in STORED.keys() - slots.keys():
             rows = self._stored(name, history)
             # Adaptive execution joins small partitions, so the number of files follows the size of the table.
             order = rows.columns[:1] if name in WAREHOUSE_TABLES else MESSAGE_ID[1:]
             rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{self.root}/{name}/piece={piece}")
         while True:
             now = self._history()
-            loads = [{k: v for k, v in load.items() if k != "next"} | ({"piece": piece} if load["piece"] in old else {}) for load in now]
+            loads = [{k: v for k, v in load.items() if k != "next"} | ({"piece": piece, "slots": slots} if load["piece"] in old else {}) for load in now]
             if self._take_number(now[-1]["next"], loads, merge=True):
                 hint, files = self._path(f"_merges/{now[-1]['next']}")
                 files.create(hint).close()

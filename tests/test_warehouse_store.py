@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from salewise.operators import events as E
 from salewise.operators import warehouse_reports as W
 from salewise.schemas import WAREHOUSE_SCHEMAS
 from salewise.sources.report_store import ReportStore
@@ -84,6 +85,30 @@ def test_merged_pieces_read_as_before(spark, scratch):
     assert rows(store.loaded_facts().where("sale_id > 8").select("sale_id", "customer_id")) == [(10, 6), (9, 4)]
 
 
+def test_a_load_reads_only_the_slots_that_its_events_name(spark, scratch):
+    store = ParquetWarehouse(spark, scratch("warehouse"), members_per_slot=2)
+    names = [f"n{i}" for i in range(40)]
+    nobody = event_json(50, None, None, None, "card", "cat", None, "1", "1", "state", "g")  # made up: a sale without names
+    store.load_messages(made_up(spark, names), "first")
+    store.load_messages(messages(spark, [("50", nobody)] * 9, first_offset=40), "without names")
+    store.merge_pieces()
+    everything = store.snapshot()
+    for wanted in (["n3"], ["n3", "n17", "unknown"], names):
+        events = E.accepted_events(made_up(spark, wanted, first_offset=100))
+        found = store.members_named(events)
+        assert {(r.customer_first_name) for r in found["customers"].collect()} >= set(wanted) - {"unknown"}
+        assert {r.product_name for r in found["products"].collect()} >= {f"product {n}" for n in wanted if n != "unknown"}
+        if len(wanted) < 4:
+            assert all(len(found[t].inputFiles()) <= len(wanted) < len(getattr(everything, t).inputFiles()) / 2 for t in found)
+    store.load_messages(made_up(spark, ["n3", "new", "n17"], first_offset=100), "later")
+    facts = store.loaded_facts().where("offset >= 100").orderBy("offset")
+    assert [(r.sale_id, r.customer_id, r.product_id) for r in facts.collect()] == [(50, 4, 4), (51, 50, 50), (52, 18, 18)]
+    copied = ParquetWarehouse(spark, scratch("copy"), members_per_slot=2)
+    copied.import_tables(store.snapshot())
+    assert rows(copied.snapshot().customers) == rows(store.snapshot().customers)
+    assert len(copied.members_named(events.limit(1))["customers"].inputFiles()) == 1
+
+
 def test_quarantined_messages_load_once(spark, scratch):
     store = ParquetWarehouse(spark, scratch("warehouse"))
     long = event_json(8, "Ann", "Lee", "a@example.com", "Visa", "Toys", "Kite", "1", "1", "Ohio", "x" * 300)
