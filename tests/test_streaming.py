@@ -8,6 +8,7 @@ from salewise.sources.warehouse import ParquetWarehouse
 from salewise.streaming import aggregates as A
 from salewise.streaming import running_reports as RR
 from salewise.streaming.control import await_all
+from salewise.streaming.saved_totals import compare_saved, saved_reports
 from salewise.streaming.warehouse_load import start_warehouse_load
 
 from .fixtures import edge_values, event_json, messages
@@ -37,6 +38,14 @@ def test_running_reports_restart_equals_batch(spark, scratch):
     expected = R.all_reports_long(E.priced_events(messages(spark, edge_values())))
     assert _rows(RR.published_latest(out)) == _rows(expected)
 
+    saved = saved_reports(spark, f"{run}/ckpt")
+    assert _rows(saved) == _rows(expected)
+    assert all(r.differing_groups == 0 and r.saved_groups == r.expected_groups for r in compare_saved(saved, expected).collect())
+    # One message fewer: another summary, and a category, a state, a city, a customer and a card with other totals or none.
+    fewer = R.all_reports_long(E.priced_events(messages(spark, edge_values()[1:])))
+    got = {r.report: (r.saved_groups - r.expected_groups, r.differing_groups) for r in compare_saved(saved, fewer).collect()}
+    assert len(got) == 6 and all(n == 1 for _, n in got.values()) and got["sales_by_state"] == (1, 1)
+
 
 def test_warehouse_stream_equals_batch_load(spark, scratch):
     run = scratch("stream-wh")
