@@ -25,7 +25,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What an identifier outside the fixed rules may look like: at least six digits, with single separators.
 IDENTIFIER = re.compile(r"(?<![\w+])(?:[A-Za-z]{0,3}[0-9](?:[ ./-]?[0-9]){5,})(?!\w)")
-WORDS_BEFORE = re.compile(r"([^\W\d_]+)\W{1,3}([^\W\d_]+)[^\w+]{1,3}\Z")
+#: The two words before an identifier, for a text read backwards.
+WORDS_BEFORE = re.compile(r"[^\w+]{1,3}([^\W\d_]++)\W{1,3}([^\W\d_]++)")
 
 FOUND = ("doc_id long, spans array<struct<kind: string, start: int, end: int>>, "
          "hints array<struct<pattern: string, instance: long, kind: string, start: int, end: int>>")
@@ -74,9 +75,10 @@ def _hints(text: str, spans: list[tuple[int, int, str]]) -> Iterator[dict]:
             i += 1
         if i == len(taken) or taken[i][0] >= m.end():
             others.append((m.start(), m.end(), None))
+    backwards = text[::-1] if spans or others else ""
     for start, end, kind in [*spans, *others]:
-        if before := WORDS_BEFORE.search(text, max(0, start - 80), start):
-            yield {"pattern": f"{before[1]} {before[2]}".lower(), "kind": kind, "start": start, "end": end,
+        if before := WORDS_BEFORE.match(backwards, len(text) - start):
+            yield {"pattern": f"{before[2][::-1]} {before[1][::-1]}".lower(), "kind": kind, "start": start, "end": end,
                    "instance": xxhash.xxh3_64_intdigest(text[start:end].lower()) - (1 << 63)}
 
 
