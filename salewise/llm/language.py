@@ -17,8 +17,9 @@ COLUMN_BITS = 18
 COLUMNS = 1 << COLUMN_BITS
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)  # odd, with evenly spread bits
 LANDMARKS_PER_LANGUAGE = 32
+LANDMARKS = 512
 SAMPLES_PER_LANGUAGE = 400
-MAX_LANGUAGES = 200
+SUMMING_TASKS = 16
 UNKNOWN = "und"
 
 
@@ -60,10 +61,12 @@ class Kernel:
 
     @classmethod
     def of(cls, texts: list[str]) -> Kernel:
-        flags = np.array([present(t) for t in texts])
-        used = np.flatnonzero(flags.any(0))
-        counts = flags.sum(1, keepdims=True)
-        return cls(used, (flags[:, used] / np.sqrt(counts)).T.astype(np.float32), float(counts.mean()))
+        found = [np.flatnonzero(present(t)) for t in texts]
+        used = np.unique(np.concatenate(found))
+        landmarks = np.zeros((len(used), len(texts)), np.float32)
+        for i, columns in enumerate(found):
+            landmarks[np.searchsorted(used, columns), i] = 1 / np.sqrt(len(columns))
+        return cls(used, landmarks, float(np.mean([len(columns) for columns in found])))
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         flags = np.zeros((len(texts), len(self.used)), np.float32)
@@ -97,41 +100,58 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, samples: int = SAMPLES_PER_LANGUAGE, landmarks: int = LANDMARKS_PER_LANGUAGE,
-          ridge: float = 1e-3) -> LanguageModel | None:
-    """Fit the classifier to ``labelled`` (``doc_id, text, lang``).
+          ridge: float = 1e-3, all_landmarks: int = LANDMARKS) -> LanguageModel | None:
+    """Fit the classifier to ``labelled`` (``doc_id, text, lang``), for all languages in it.
 
-    The fit uses at most ``samples`` texts of each of the ``MAX_LANGUAGES`` most frequent
-    languages, chosen by a hash of ``doc_id``, the first ``landmarks`` of them as landmarks.
+    The fit uses at most ``samples`` texts of each language, chosen by a hash of ``doc_id``, the
+    first ``landmarks`` of them as landmarks. With many languages each has fewer, so that there are
+    ``all_landmarks`` in all: the regression's matrices, summed where the samples are, have that
+    many rows whatever the number of languages, and one column for each language.
     Rows without language or letter are left out. Returns None if no row is left.
     """
+    spark = labelled.sparkSession
     usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
-    if not counts:
+    counts = usable.groupBy("lang").count().toPandas()  # one row for each column of the model
+    if not len(counts):
         return None
+    languages = sorted(counts["lang"])
     # A cut by hash leaves about twice the sample, whatever the language's size, to be ranked.
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * (samples + 50) / n))])
+    shares = spark.createDataFrame([(lang, min(1.0, 2 * (samples + 50) / n)) for lang, n in counts.itertuples(index=False)],
+                                   "lang string, share double")
     order = F.xxhash64("doc_id", F.lit("language sample"))
-    drawn = usable.where(F.pmod(order, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    drawn = usable.join(shares, "lang").where(F.pmod(order, F.lit(1 << 20)) < F.col("share") * (1 << 20)).drop("share")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id", "text"))
     sample = stage(drawn.withColumn("rank", rank).where(F.col("rank") <= samples), "language-sample")
 
-    kernel = Kernel.of([r.text for r in sample.where(F.col("rank") <= landmarks).orderBy("lang", "rank").collect()])
+    kernel = Kernel.of([r.text for r in sample.where(F.col("rank") <= landmarks).orderBy("rank", order, "lang").limit(all_landmarks).collect()])
 
-    def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The products of all kernel rows with each other, under no name, and the sum of each language's."""
+        m = kernel.landmarks.shape[1]
+        products, by_language = np.zeros((m, m)), {}
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column("lang"), pa.array(list(kernel(b.column("text").to_pylist())), pa.list_(pa.float64()))],
-                                             ["lang", "k"])
-
-    rows = sample.select("lang", "text").mapInArrow(features, "lang string, k array<double>").toPandas()
-    languages = sorted(counts)
-    k = np.stack(rows["k"].to_list())
+            langs = np.array(b.column("lang").to_pylist(), object)
+            for i in range(0, len(b), 256):
+                k = kernel(b.column("text").slice(i, 256).to_pylist()).astype(float)
+                products += k.T @ k
+                for lang in set(langs[i:i + 256]):
+                    by_language[lang] = by_language.get(lang, 0) + k[langs[i:i + 256] == lang].sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array([None, *by_language], pa.string()),
+                                          pa.array([x.tobytes() for x in (products, *by_language.values())], pa.binary())], ["lang", "sums"])
+
+    m = kernel.landmarks.shape[1]
+    products, by_language = np.zeros((m, m)), np.zeros((m, len(languages)))
+    column = {lang: i for i, lang in enumerate(languages)}
+    for r in sample.select("lang", "text").repartition(SUMMING_TASKS).mapInArrow(sums, "lang string, sums binary").toLocalIterator():
+        if r.lang is None:
+            products += np.frombuffer(r.sums).reshape(m, m)
+        else:
+            by_language[:, column[r.lang]] += np.frombuffer(r.sums)
     among = (kernel.landmarks.T @ kernel.landmarks).astype(float)
     values, vectors = np.linalg.eigh(among)
     keep = values > 1e-6 * values[-1]
     to_space = vectors[:, keep] / np.sqrt(values[keep])
-    x = k @ to_space
-    y = (rows["lang"].to_numpy()[:, None] == np.array(languages, object)).astype(float)
-    solved = np.linalg.solve(x.T @ x + ridge * len(x) * np.eye(x.shape[1]), x.T @ y)
+    solved = np.linalg.solve(to_space.T @ products @ to_space + ridge * sample.count() * np.eye(to_space.shape[1]), to_space.T @ by_language)
     return LanguageModel(kernel, languages, to_space @ solved)
 
 

@@ -164,6 +164,15 @@ def test_identifiers_are_found_by_the_words_before_them(spark):
     assert got[30] == ["context"] and got[0] == ["phone"] and not any(got[i] for i in range(31, 42))
 
 
+def test_long_words_before_identifiers_count_whole(spark):
+    # Made up for the test: long words that differ only at their start.
+    end = "a" * 500
+    known = [f"x{end} b{end}: +1 (200) 555-{i:04}" for i in range(30)]
+    texts = [*known, f"x{end} b{end}: 77-1234-5678", f"y{end} b{end}: 77-1234-5678", "é" * 1_000_000 + " 77-1234-5678" * 10]
+    got = {r.doc_id: [s.kind for s in r.spans] for r in find_personal_data(documents(spark, *texts)).collect()}
+    assert (got[30], got[31], got[32]) == (["context"], [], [])
+
+
 def test_found_identifiers_lead_to_further_words(spark):
     # Made up for the test: member numbers follow the words before phone numbers, then words of their own, and so on.
     texts = [f"Please call me: +1 (200) 555-{i:04}" for i in range(60)]
@@ -297,6 +306,16 @@ def test_languages_of_rare_scripts_are_told_apart(spark):
     assert sum(got) > 0.95 * len(got)
 
 
+def test_hundreds_of_languages(spark):
+    # Made up for the test: each language has 60 words of its own, of letters that all languages share.
+    rng = np.random.default_rng(0)
+    words = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(3, 8))) for _ in range(60)] for _ in range(300)]
+    rows = [(i, " ".join(rng.choice(words[i % 300], 30)), f"l{i % 300}") for i in range(300 * 24)]
+    source = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_languages(source).where("held_out").join(source, "doc_id").collect()
+    assert sum(r.lang == r.lang_pred for r in got) > 0.95 * len(got) and len({r.lang_pred for r in got}) == 300
+
+
 def test_jobs_give_a_row_per_document(spark, data_dir):
     for job in (corpus_jobs.secrets, corpus_jobs.personal_data, corpus_jobs.piece_counts):
         assert job(spark, f"{data_dir}/odd").count() == spark.read.parquet(f"{data_dir}/odd/documents.parquet").count()
