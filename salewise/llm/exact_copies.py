@@ -109,7 +109,25 @@ def mark_copies(documents: DataFrame, digest: Callable[[Column], Column] = sha25
                             "text_sha256", "held_in")
 
 
+def once_each(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``documents`` with one of all rows that have the same ``doc_id`` and text. ``repeated`` (``doc_id``) names their ids."""
+    repeated = stage(repeated.select(F.col("doc_id").alias("id")), "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    same = documents["doc_id"].eqNullSafe(repeated["id"])
+    merged = documents.join(repeated, same, "left_semi").groupBy("doc_id", F.coalesce("text", F.lit(""))).agg(
+        F.first(F.struct(*documents.columns)).alias("row"))
+    return documents.join(repeated, same, "left_anti").unionByName(merged.select("row.*"))
+
+
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` without those of which an exact copy with a larger ``doc_id`` exists."""
-    dropped = mark_copies(documents).where("not kept").select("doc_id")
-    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one of each group of exact copies: that with the largest ``doc_id``.
+
+    Of repeated rows with that id, one stays. Documents that share an id but not their text are told apart.
+    """
+    copies = stage(mark_copies(documents).where("group_size > 1").select(
+        F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha256"), "kept"), "copies")
+    dropped = copies.where("not kept").drop("kept").hint("merge")
+    same = documents["doc_id"].eqNullSafe(dropped["id"]) & (F.sha2(F.coalesce(documents["text"], F.lit("")), 256) == dropped["sha256"])
+    repeated = copies.where("kept").groupBy(F.col("id").alias("doc_id"), "sha256").count().where("count > 1").select("doc_id").distinct()
+    return once_each(documents.join(dropped, same, "left_anti"), repeated)

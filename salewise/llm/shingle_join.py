@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salewise.llm.blocks import deal_blocks
+from salewise.llm.exact_copies import once_each
 from salewise.operators.components import connected_components
 from salewise.sources.scratch import stage
 
@@ -203,8 +204,11 @@ def join_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
 def drop_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one of each group of similar ones: that with the smallest ``doc_id``.
 
+    Of repeated rows with that id, one stays. Documents without an id all stay.
     Uses :func:`band_keys`: at a low ``percent`` parts have few shingles, so that many documents
     with a shared passage would have to be compared.
     """
-    dropped = join_similar(documents, width, percent, band_keys).where("doc_id <> component_id").select("doc_id")
-    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").select(documents.columns)
+    groups = stage(join_similar(documents, width, percent, band_keys).select("doc_id", "component_id"), "similar")
+    dropped = groups.where("doc_id <> component_id").select("doc_id")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+    return once_each(documents.join(dropped.hint("merge"), "doc_id", "left_anti").select(documents.columns), repeated)

@@ -201,3 +201,16 @@ def test_dropping_leaves_one_of_each_group(spark):
     source = spark.createDataFrame([(i, t, "en", "s", 1, "x", 1) for i, t in enumerate([text, text + "end", "else", text])], DOCUMENTS)
     assert sorted(r.doc_id for r in drop_copies(source).collect()) == [1, 2, 3]
     assert sorted(r.doc_id for r in drop_similar(source).collect()) == [0, 2]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = "one two three four five six seven eight nine ten " * 3
+    rows = [(4, text), (4, text), (4, text), (2, text), (4, "another text"), (7, None), (7, ""), (None, "no id"), (None, "no id"), (8, "single")]
+    source = spark.createDataFrame([(i, t, "en", "s", 1, "x", 1) for i, t in rows], DOCUMENTS)
+    kept = drop_copies(source)
+    assert kept.columns == source.columns
+    got = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert sorted(got, key=repr) == sorted([(4, text), (4, "another text"), (7, ""), (None, "no id"), (8, "single")], key=repr)
+    similar = drop_similar(source.where("doc_id <> 4 or text not like 'another%'"))
+    assert [r.doc_id for r in similar.where("text like 'one two%'").collect()] == [2]
+    assert sorted(r.doc_id for r in drop_similar(source.where("text like 'one two%' and doc_id = 4")).collect()) == [4]
