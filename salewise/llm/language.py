@@ -119,7 +119,8 @@ def train(labelled: DataFrame, samples: int = SAMPLES_PER_LANGUAGE, landmarks: i
     shares = spark.createDataFrame([(lang, min(1.0, 2 * (samples + 50) / n)) for lang, n in counts.itertuples(index=False)],
                                    "lang string, share double")
     order = F.xxhash64("doc_id", F.lit("language sample"))
-    drawn = usable.join(shares, "lang").where(F.pmod(order, F.lit(1 << 20)) < F.col("share") * (1 << 20)).drop("share")
+    # As small as the model itself, which every task gets too; a shuffle by language would put most texts into one task.
+    drawn = usable.join(F.broadcast(shares), "lang").where(F.pmod(order, F.lit(1 << 20)) < F.col("share") * (1 << 20)).drop("share")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id", "text"))
     sample = stage(drawn.withColumn("rank", rank).where(F.col("rank") <= samples), "language-sample")
 
