@@ -74,3 +74,12 @@ def test_event_reports_in_one_pass(spark, data_dir):
 
     text = _formatted(R.all_reports_long(E.priced_events(sale_messages(spark, f"{data_dir}/sf0.001"))))
     assert text.count("sale_messages.parquet") == 1 and "Expand" in text
+
+
+def test_purchases_are_not_broadcast(spark, data_dir):
+    from salewise.operators import events as E
+    from salewise.operators.recommendations import common_buyers, purchases
+    from salewise.sources.tables import sale_messages
+
+    common, _ = common_buyers(purchases(E.decode(sale_messages(spark, f"{data_dir}/sf0.001"))))
+    assert "SortMergeJoin [email" in _physical(common) and "Broadcast" not in _physical(common)
