@@ -36,7 +36,7 @@ def publish_event_rows(files: DataFrame, topics) -> DataFrame:
     """Publish the typed sale rows of exported files to the sale topic, in order of file
     modification time, path and array position. Returns the published messages."""
     typed = FL.event_messages(FL.json_array_scan(files))
-    messages = stage(typed.join(FL.element_positions(files), "path"), "publish")
+    messages = stage(FL.with_element_starts(typed, files), "publish")
     topics.publish(messages.withColumn("offset", F.lit(topics.end(SALE_TOPIC)) + F.col("_start") + F.col("position")), SALE_TOPIC)
     return messages.select("path", "position", "key", "value")
 

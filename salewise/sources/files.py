@@ -155,12 +155,13 @@ def with_starts(files: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add ``_start`` to ``files``: the sum of ``sizes`` (``path, modified_at, _n``) over all earlier files.
 
     Files are ordered by ``modified_at``, then path. Only those small columns are sorted; what the
-    files hold stays out of the window.
+    files hold stays out of the window. It looks far smaller to the planner than it is, so ``files`` are
+    never broadcast, which would take them whole through the driver.
     """
     day = F.datediff(F.to_date("modified_at"), F.lit("1970-01-01")).cast("bigint")
     starts = exclusive_prefix_sum(sizes.select("path", "modified_at", F.col("_n").cast("bigint").alias("_n"), day.alias("_day")),
                                   "_day", ["modified_at", "path"], "_n", "_start")
-    return files.join(starts.select("path", "_start"), "path")
+    return files.hint("merge").join(starts.select("path", "_start"), "path")
 
 
 def element_positions(files: DataFrame) -> DataFrame:
@@ -169,6 +170,11 @@ def element_positions(files: DataFrame) -> DataFrame:
     return with_starts(files.select("path"), arrays.select("path", "modified_at", F.size("_arr").alias("_n")))
 
 
+def with_element_starts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``_start`` of :func:`element_positions` to ``rows`` that were read from ``files``."""
+    return rows.hint("merge").join(element_positions(files), "path")
+
+
 def event_messages(rows: DataFrame) -> DataFrame:
     """Typed sale rows -> (path, position, key, value): key is the sale id as text, value
     the event as one JSON object with all 16 fields, nulls written out."""

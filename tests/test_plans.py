@@ -83,3 +83,12 @@ def test_purchases_are_not_broadcast(spark, data_dir):
 
     common, _ = common_buyers(purchases(E.decode(sale_messages(spark, f"{data_dir}/sf0.001"))))
     assert "SortMergeJoin [email" in _physical(common) and "Broadcast" not in _physical(common)
+
+
+def test_exported_events_are_not_broadcast(spark, data_dir):
+    from salewise.sources import files as FL
+    from salewise.sources.tables import sale_files
+
+    files = sale_files(spark, f"{data_dir}/sf0.001")
+    for placed in (FL.with_element_starts(FL.event_messages(FL.json_array_scan(files)), files), FL.replay_messages(files)):
+        assert "SortMergeJoin [path" in _physical(placed)
