@@ -116,11 +116,10 @@ def parallel_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _after_all_loads(spark: SparkSession, root: str) -> ParquetWarehouse:
-    """A warehouse that starts with the stored tables and has run every completed load of ``load_log``, one by one."""
+    """A warehouse that starts with the stored tables and has every completed load of ``load_log``, each in files of its own."""
     store, log = seeded_store(spark, root), read_table(spark, root, "load_log")
-    messages = stage(with_load(read_table(spark, root, "sale_messages_partitioned"), log), "loads")
-    for r in log.where("committed_at is not null").select("load_id").orderBy("load_id").toLocalIterator():
-        store.load_messages(messages.where(F.col("load_id") == r.load_id), str(r.load_id), by_time=True)
+    load_ids = [str(r.load_id) for r in log.where("committed_at is not null").select("load_id").orderBy("load_id").collect()]
+    store.load_backlog(with_load(read_table(spark, root, "sale_messages_partitioned"), log), load_ids)
     return store
 
 

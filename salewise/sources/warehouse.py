@@ -9,10 +9,13 @@ Parquet layout under one root folder::
     <root>/_staging/<name>/             steps of a running load, removed when it is done
 
 A load writes its rows as a piece of every table (categories first, then products, customers and
-facts) and only then its commit, so a load that fails half-way is invisible. Commits are numbered
+facts) and only then its commit, so a load that fails half-way is invisible. Loads are numbered
 without gaps and no number can be taken twice. Of loads that run at the same time, one gets the
 next number; the others look again for members that it created and number their rows anew.
 
+Loads that are waiting can be made together (:meth:`ParquetWarehouse.load_backlog`): they share one commit and
+one piece, in which each has files of its own (``<piece>/part=<number>/``) in the four tables.
+
 A merge writes all pieces as one, and a commit in which all earlier loads point to it. Readers go on
 with the files that they began with. Rows, ids and the number of each row's load stay the same.
 
@@ -46,6 +49,7 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 #: Tables whose rows are looked up by natural key: the key's columns, and the event fields that hold it.
 MEMBER_KEYS = {"products": (["product_name"], ["product_name"]), "customers": (CUSTOMER_KEY, NM.CUSTOMER_EVENT_KEY)}
 MOST_SLOTS = 4096  # a power of two, as all numbers of slots are
+LOAD_BITS = 40  # of loads that are made together, each has so many bits for the order of its messages
 
 
 def _struct(**fields: T.DataType) -> T.StructType:
@@ -125,7 +129,8 @@ class ParquetWarehouse:
         commits = sorted((json.loads(r.value) for r in text), key=lambda c: c["number"])
         newest = max((i for i, c in enumerate(commits) if c["merge"]), default=0)
         loads = [load for c in commits[newest:] for load in c["loads"]]
-        return [{**load, "next": commits[-1]["number"] + 1} for load in loads]
+        last = max([commits[-1]["number"], *(load["number"] for load in loads)])  # a commit has the number of its first load
+        return [{**load, "next": last + 1} for load in loads]
 
     def _take_number(self, number: int, loads: list[dict], merge: bool = False) -> bool:
         """Make commit ``number``, unless it exists. The file appears whole or not at all."""
@@ -248,10 +253,21 @@ class ParquetWarehouse:
         df.write.parquet(f"{self.root}/{path}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{path}")
 
-    def _append(self, piece: str, number: int, name: str, rows: DataFrame) -> tuple[int, int | None]:
-        """Append rows to a table; returns their number and largest id."""
-        rows = rows.select(*STORED[name].names, F.lit(number).cast("bigint").alias("load"))
-        return tuple(self._write_part(rows, f"{name}/piece={piece}").agg(F.count(F.lit(1)), F.max(STORED[name].names[0])).first())
+    def _append(self, piece: str, name: str, rows: DataFrame, load: Column, apart: bool = False) -> dict[int, tuple[int, int | None]]:
+        """Append rows to a table, each with the number of its ``load``; returns every load's number of rows and largest id.
+
+        If ``apart``, each load gets files of its own.
+        """
+        rows, path = rows.select(*[F.col(f.name).cast(f.dataType) for f in STORED[name]], load.cast("bigint").alias("load")), f"{name}/piece={piece}"
+        if apart:
+            # In order, so that a task writes few loads, and several share a large one.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            placed = rows.withColumn("part", F.col("load")).repartitionByRange(tasks, "load", rows.columns[0])
+            placed.write.partitionBy("part").parquet(f"{self.root}/{path}")
+            written = self._read(name, {f"piece={piece}"})
+        else:
+            written = self._write_part(rows, path)
+        return {r[0]: (r[1], r[2]) for r in written.groupBy("load").agg(F.count(F.lit(1)), F.max(rows.columns[0])).collect()}
 
     def _write_by_key(self, piece: str, name: str, rows: DataFrame) -> int:
         """Write products or customers into slots by natural key, as many as their number asks for; returns how many."""
@@ -263,33 +279,40 @@ class ParquetWarehouse:
         placed.repartition("slot").sortWithinPartitions("slot", id_col).write.partitionBy("slot").parquet(f"{self.root}/{name}/piece={piece}")
         return slots
 
-    def _load(self, load_id: str, write: Callable[[str, int, list[dict]], dict]) -> dict | None:
-        """Call ``write`` with a new piece, the next number and the loads before it, until the number is still free after it."""
+    def _load(self, load_ids: list[str], write: Callable[[str, dict[str, int], list[dict]], list[dict]]) -> list[dict]:
+        """Make all loads that aren't there yet, in one commit; returns them.
+
+        Calls ``write`` with a new piece, their numbers and the loads before them, until the first number is still free after it.
+        """
         while True:
             with self._turn:
                 history = self._history()
-                if any(load["load_id"] == load_id for load in history):
-                    return None
-                number, piece = history[-1]["next"] if history else 1, f"{load_id}-{uuid.uuid4().hex[:8]}"
+                done = {load["load_id"] for load in history}
+                waiting = [i for i in dict.fromkeys(load_ids) if i not in done]
+                if not waiting:
+                    return []
+                first, piece = history[-1]["next"] if history else 1, f"{waiting[0]}-{uuid.uuid4().hex[:8]}"
                 self._made.add(piece)
-                load = write(piece, number, history) | {
-                    "number": number, "load_id": load_id, "piece": piece,
-                    "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
-                if self._take_number(number, [load]):
-                    return load
+                numbers = {load_id: first + i for i, load_id in enumerate(waiting)}
+                written = write(piece, numbers, history)
+                now = _dt.datetime.now(_dt.timezone.utc).isoformat()
+                loads = [load | {"number": numbers[i], "load_id": i, "piece": piece, "committed_at": now} for i, load in zip(waiting, written, strict=True)]
+                if self._take_number(first, loads):
+                    return loads
                 self._remove_piece(piece)
 
     def import_tables(self, frames: WarehouseFrames, load_id: str = "import") -> None:
         """Bring existing warehouse tables (e.g. exported from another store) in as one load."""
-        def write(piece: str, number: int, history: list[dict]) -> dict:
+        def write(piece: str, numbers: dict[str, int], history: list[dict]) -> list[dict]:
+            number = numbers[load_id]
             slots = {t: self._write_by_key(piece, t, getattr(frames, t).select(*STORED[t].names, F.lit(number).cast("bigint").alias("load")))
                      for t in MEMBER_KEYS}
             for t in STORED.keys() - slots.keys():
-                self._append(piece, number, t, getattr(frames, t) if t in WAREHOUSE_TABLES else self.spark.createDataFrame([], STORED[t]))
+                self._append(piece, t, getattr(frames, t) if t in WAREHOUSE_TABLES else self.spark.createDataFrame([], STORED[t]), F.lit(number))
             last = [self._read(t, {f"piece={piece}"}).agg(F.max(STORED[t].names[0])).first()[0] for t in WAREHOUSE_TABLES]
-            return {"messages": 0, "facts": 0, "rejected": 0, "ranges": [], "last_ids": last, "slots": slots}
+            return [{"messages": 0, "facts": 0, "rejected": 0, "ranges": [], "last_ids": last, "slots": slots}]
 
-        self._load(load_id, write)
+        self._load([load_id], write)
 
     def _not_handled(self, messages: DataFrame, history: list[dict], again: bool) -> DataFrame:
         """``messages`` without those of earlier loads; only loads whose offsets overlap are read.
@@ -319,52 +342,84 @@ class ParquetWarehouse:
         Rejected messages go, whole and with their reason, to the quarantine. ``allowed`` is for messages
         that are there already (see :meth:`reload_quarantine`).
         """
+        loads = self._load_messages(messages.withColumn("load_id", F.lit(load_id)), [load_id], by_time, allowed)
+        if not loads:
+            return LoadReport(load_id, {}, 0, skipped=True)
+        return LoadReport(load_id, dict(zip(WAREHOUSE_TABLES, loads[0]["appended"], strict=True)), loads[0]["rejected"])
+
+    def load_backlog(self, messages: DataFrame, load_ids: list[str]) -> int:
+        """Make many waiting loads at once, with the rows that they would write one after another; returns how many.
+
+        ``messages`` have a ``load_id``, and ``load_ids`` has all of these in order. Within a load, messages
+        arrive by their timestamps, partitions and offsets. A message of several loads is the first one's. Costs
+        the same few steps as one load, and all loads appear together. Those that are there already are skipped.
+        """
+        return len(self._load_messages(messages, load_ids, by_time=True))
+
+    def _load_messages(self, messages: DataFrame, load_ids: list[str], by_time: bool, allowed: set[str] | None = None) -> list[dict]:
         self.create()
-        staging = f"_staging/{load_id}-{uuid.uuid4().hex[:8]}"
+        staging = f"_staging/{load_ids[0] if load_ids else 'none'}-{uuid.uuid4().hex[:8]}"
         steps = itertools.count(1)
 
         def stage(df: DataFrame) -> DataFrame:
             return self._write_part(df, f"{staging}/step{next(steps)}")
 
-        # Judged before it is this load's turn, as nothing here depends on other loads.
-        judged = E.checked(messages.select(*MESSAGE_SCHEMA.names), MESSAGE_SCHEMA.names)
+        # Judged before it is these loads' turn, as nothing here depends on other loads.
+        keep = [*MESSAGE_SCHEMA.names, "load_id"]
+        judged = E.checked(messages.select(*MESSAGE_SCHEMA.names, F.col("load_id").cast("string").alias("load_id")), keep)
         rejected = F.col("reason").isNotNull() & ~F.col("reason").isin(*(allowed or ()))
         judged = stage(judged.select(
-            *MESSAGE_ID, F.col("timestamp").alias("sent_at"), F.when(rejected, F.col("reason")).alias("reason"), F.when(~rejected, F.col("_f")).alias("event"),
+            *MESSAGE_ID, "load_id", F.col("timestamp").alias("sent_at"), F.when(rejected, F.col("reason")).alias("reason"),
+            F.when(~rejected, F.col("_f")).alias("event"),
             F.when(rejected, F.struct("key", "value", "timestamp", "timestampType")).alias("message")))
         if by_time:
             minutes = judged.withColumns({"minute": F.date_trunc("minute", "sent_at"), "one": F.lit(1)})
-            judged = stage(exclusive_prefix_sum(minutes, "minute", ["sent_at", "partition", "offset"], "one", "arrival").drop("minute", "one"))
+            judged = stage(exclusive_prefix_sum(minutes, "minute", ["sent_at", "partition", "offset"], "one", "arrival", within=["load_id"])
+                           .drop("minute", "one"))
         else:
             partitions = (judged.agg(F.max("partition")).first()[0] or 0) + 1
             judged = judged.withColumn("arrival", F.col("offset") * partitions + F.col("partition"))  # unique within the load
 
-        def write(piece: str, number: int, history: list[dict]) -> dict:
-            fresh = self._not_handled(judged, history, again=allowed is not None)
-            fresh = fresh if fresh is judged else stage(fresh)
+        def write(piece: str, numbers: dict[str, int], history: list[dict]) -> list[dict]:
+            first, several = min(numbers.values()), len(numbers) > 1
+            if several:  # earlier loads' messages come first
+                order = F.broadcast(self.spark.createDataFrame(list(numbers.items()), "load_id string, load bigint"))
+                mine = judged.join(order, "load_id").withColumn("arrival", F.shiftleft(F.col("load") - first, LOAD_BITS) + F.col("arrival"))
+                ids = mine.groupBy(*MESSAGE_ID).agg(F.min("load").alias("earliest"), F.max("load").alias("latest"))
+                again = ids.where("latest > earliest").select(*[F.col(c).alias(f"_{c}") for c in MESSAGE_ID], "earliest")
+                same = [mine[c] == again[f"_{c}"] for c in MESSAGE_ID]
+                mine = stage(mine.join(again, [*same, mine["load"] > again["earliest"]], "left_anti"))
+            else:
+                mine = judged.where(F.col("load_id") == next(iter(numbers))).withColumn("load", F.lit(first).cast("bigint"))
+            fresh = self._not_handled(mine, history, again=allowed is not None)
+            fresh = fresh if fresh is mine else stage(fresh)
+
+            def load_at(arrival: str) -> Column:
+                return F.shiftright(arrival, LOAD_BITS) + first if several else F.lit(first)
+
             accepted = fresh.where("reason is null").select(F.col("arrival").alias("offset"), *[F.col("event")[f].alias(f) for f in EVENT_FIELDS])
             load = NM.Load(accepted, self._snapshot(history, events=accepted), stage=stage)
-            added = [self._append(piece, number, "categories", NM.category_rows(load.categories)),
-                     self._append(piece, number, "products", NM.product_rows(load.products)),
-                     self._append(piece, number, "customers", NM.customer_rows(load.customers))]
+            added = [self._append(piece, t, getattr(load, t), load_at("_first_offset"), several) for t in ("categories", "products", "customers")]
             facts = stage(load.facts)
-            added.append(self._append(piece, number, "sales", NM.sale_rows(facts)))
+            added.append(self._append(piece, "sales", facts, load_at("offset"), several))
             whole = fresh.where("reason is not null").select("*", "message.*")
             if allowed is not None:  # what stays rejected is in the quarantine already
                 whole = whole.limit(0)
-            n_rejected = self._append(piece, number, "_quarantine", whole)[0]
+            n_rejected = self._append(piece, "_quarantine", whole, F.col("load"))
             numbered = facts.select(F.col("offset").alias("arrival"), "sale_id")
-            handled = fresh.select(*MESSAGE_ID, "arrival").join(numbered, "arrival", "left" if allowed is None else "inner")
-            self._append(piece, number, "_handled", handled)
-            found = fresh.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect()
-            return {"messages": sum(r[4] for r in found), "facts": added[-1][0], "rejected": n_rejected,
-                    "ranges": [list(r)[:4] for r in found], "last_ids": [last for _, last in added], "appended": [n for n, _ in added]}
-
-        load = self._load(load_id, write)
+            handled = fresh.select(*MESSAGE_ID, "arrival", "load").join(numbered, "arrival", "left" if allowed is None else "inner")
+            self._append(piece, "_handled", handled, F.col("load"))
+            found = defaultdict(list)
+            for r in fresh.groupBy("load", "topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect():
+                found[r[0]].append(list(r)[1:])
+            rows = {n: [of.get(n, (0, None)) for of in added] for n in numbers.values()}
+            return [{"messages": sum(r[4] for r in found[n]), "facts": rows[n][-1][0], "rejected": n_rejected.get(n, (0, None))[0],
+                     "ranges": [r[:4] for r in found[n]], "last_ids": [last for _, last in rows[n]], "appended": [k for k, _ in rows[n]]}
+                    for n in numbers.values()]
+
+        loads = self._load(load_ids, write)
         self._remove(staging)
-        if load is None:
-            return LoadReport(load_id, {}, 0, skipped=True)
-        return LoadReport(load_id, dict(zip(WAREHOUSE_TABLES, load["appended"], strict=True)), load["rejected"])
+        return loads
 
     # -------------------------------------------------------------- merge
 

@@ -109,6 +109,38 @@ def test_a_load_reads_only_the_slots_that_its_events_name(spark, scratch):
     assert len(copied.members_named(events.limit(1))["customers"].inputFiles()) == 1
 
 
+def test_waiting_loads_write_what_single_loads_would(spark, scratch):
+    # Made up for the test: members without names, members and rejected messages of several loads, and a load without any.
+    nobody = event_json(50, None, None, None, "card", None, None, "1", "1", "state", "g")
+    batches = {"a": made_up(spark, ["x", "y", "x"]), "b": made_up(spark, ["z", "y"], partition=1), "c": made_up(spark, []),
+               "d": messages(spark, [("50", nobody), (None, "not JSON"), ("50", nobody)], first_offset=4),
+               "e": made_up(spark, ["x", "w"], first_offset=2)}  # its first message is the last one of load a
+    one, many = (ParquetWarehouse(spark, scratch("warehouse")) for _ in range(2))
+    for load_id, batch in batches.items():
+        one.load_messages(batch, load_id, by_time=True)
+    many.load_messages(batches["a"], "a", by_time=True)
+    together = [batch.withColumn("load_id", F.lit(load_id)) for load_id, batch in batches.items()]
+    everything = together[0]
+    for batch in together[1:]:
+        everything = everything.unionByName(batch)
+    commits = []
+    take = many._take_number
+    many._take_number = lambda number, loads, merge=False: commits.append(number) or take(number, loads, merge)
+    assert many.load_backlog(everything, list(batches)) == 4 and many.load_backlog(everything, list(batches)) == 0
+    assert commits == [2]
+    for store in (one, many):
+        store.load_messages(made_up(spark, ["w", "v"], first_offset=20), "after")
+    for when in ("loaded", "merged"):
+        got, want = many.snapshot(with_loads=True), one.snapshot(with_loads=True)
+        for table in ("categories", "products", "customers", "sales"):
+            assert rows(getattr(got, table)) == rows(getattr(want, table)), (when, table)
+        assert rows(many.commits().drop("committed_at")) == rows(one.commits().drop("committed_at"))
+        assert rows(many.quarantine()) == rows(one.quarantine()) and rows(many.loaded_facts()) == rows(one.loaded_facts())
+        if when == "loaded":
+            assert len({f.split("part=")[1].split("/")[0] for f in got.sales.inputFiles() if "part=" in f}) == 3
+            many.remove_pieces(many.merge_pieces())
+
+
 def test_quarantined_messages_load_once(spark, scratch):
     store = ParquetWarehouse(spark, scratch("warehouse"))
     long = event_json(8, "Ann", "Lee", "a@example.com", "Visa", "Toys", "Kite", "1", "1", "Ohio", "x" * 300)
