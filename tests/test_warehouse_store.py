@@ -189,6 +189,17 @@ def test_reports_follow_the_loads(spark, scratch):
         assert {r for r in rows(reports.changes()) if r[0] > 1} == {(n + (n > 3), *r) for n, *r in changes}
 
 
+def test_reports_show_what_each_waiting_load_changed(spark, scratch):
+    store = ParquetWarehouse(spark, scratch("warehouse"))
+    waiting = [made_up(spark, names, first_offset=i * 10).withColumn("load_id", F.lit(f"l{i}")) for i, names in enumerate((["x", "y"], ["x"]))]
+    assert store.load_backlog(waiting[0].unionByName(waiting[1]), ["l0", "l1"]) == 2
+    reports = ReportStore(store, scratch("reports"))
+    reports.refresh()
+    changes = reports.changes().where("report in ('wh_totals', 'wh_sales_by_category')").drop("report")
+    assert rows(changes) == [(1, "cat x", 1, None, None), (1, "cat y", 1, None, None), (1, None, 2, 2.0, 3.0),
+                             (2, "cat x", 2, None, None), (2, None, 3, 3.0, 4.5)]
+
+
 def test_shuffled_messages_load_in_published_order(spark, scratch):
     ordered = made_up(spark, ["x", "y", "x", "z", "w"])
     position = F.struct(F.lit("position").alias("key"), F.col("offset").cast("string").cast("binary").alias("value"))
