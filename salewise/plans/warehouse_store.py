@@ -115,12 +115,11 @@ def parallel_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
         *names.columns, "sale_id", "customer_id", "product_id")
 
 
-def _after_all_loads(spark: SparkSession, root: str) -> ParquetWarehouse:
-    """A warehouse that starts with the stored tables and has every completed load of ``load_log``, each in files of its own."""
-    store, log = seeded_store(spark, root), read_table(spark, root, "load_log")
+def _load_all(spark: SparkSession, root: str, store: ParquetWarehouse, apart: bool) -> None:
+    """Make every completed load of ``load_log``, if asked each in files of its own."""
+    log = read_table(spark, root, "load_log")
     load_ids = [str(r.load_id) for r in log.where("committed_at is not null").select("load_id").orderBy("load_id").collect()]
-    store.load_backlog(with_load(read_table(spark, root, "sale_messages_partitioned"), log), load_ids)
-    return store
+    store.load_backlog(with_load(read_table(spark, root, "sale_messages_partitioned"), log), load_ids, apart)
 
 
 def _load_ids(store: ParquetWarehouse) -> DataFrame:
@@ -129,7 +128,8 @@ def _load_ids(store: ParquetWarehouse) -> DataFrame:
 
 def warehouse_compaction_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge what many loads have written, and read the facts with the load that added each."""
-    store = _after_all_loads(spark, root)
+    store = seeded_store(spark, root)
+    _load_all(spark, root, store, apart=True)
     store.remove_pieces(store.merge_pieces())
     facts = store.snapshot(with_loads=True).sales
     return W.scan_sales(facts, "load").join(_load_ids(store), "load").select("sale_id", "customer_id", "product_id", "load_id")
@@ -137,8 +137,10 @@ def warehouse_compaction_job(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_reports_upkeep(spark: SparkSession, root: str) -> DataFrame:
     """Store the reports of the stored tables, and bring them up to date with all loads: what each load changed."""
-    store = _after_all_loads(spark, root)
+    store = seeded_store(spark, root)
     reports = ReportStore(store, new_run_folder(spark, "report-store"))
     reports.refresh()
+    _load_all(spark, root, store, apart=False)
+    reports.refresh()  # reads the facts of the loads and the stored counts
     return reports.changes().join(_load_ids(store).where("load_id is not null"), "load").select(
         "load_id", "report", "group_key", "total_sales", "total_cost_price", "total_profit")

@@ -14,7 +14,7 @@ without gaps and no number can be taken twice. Of loads that run at the same tim
 next number; the others look again for members that it created and number their rows anew.
 
 Loads that are waiting can be made together (:meth:`ParquetWarehouse.load_backlog`): they share one commit and
-one piece, in which each has files of its own (``<piece>/part=<number>/``) in the four tables.
+one piece, in which each can have files of its own (``<piece>/part=<number>/``) in the four tables.
 
 A merge writes all pieces as one, and a commit in which all earlier loads point to it. Readers go on
 with the files that they began with. Rows, ids and the number of each row's load stay the same.
@@ -347,16 +347,18 @@ class ParquetWarehouse:
             return LoadReport(load_id, {}, 0, skipped=True)
         return LoadReport(load_id, dict(zip(WAREHOUSE_TABLES, loads[0]["appended"], strict=True)), loads[0]["rejected"])
 
-    def load_backlog(self, messages: DataFrame, load_ids: list[str]) -> int:
+    def load_backlog(self, messages: DataFrame, load_ids: list[str], apart: bool = True) -> int:
         """Make many waiting loads at once, with the rows that they would write one after another; returns how many.
 
         ``messages`` have a ``load_id``, and ``load_ids`` has all of these in order. Within a load, messages
         arrive by their timestamps, partitions and offsets. A message of several loads is the first one's. Costs
         the same few steps as one load, and all loads appear together. Those that are there already are skipped.
+        Unless ``apart``, they share their files, whose number then doesn't grow with that of the loads.
         """
-        return len(self._load_messages(messages, load_ids, by_time=True))
+        return len(self._load_messages(messages, load_ids, by_time=True, apart=apart))
 
-    def _load_messages(self, messages: DataFrame, load_ids: list[str], by_time: bool, allowed: set[str] | None = None) -> list[dict]:
+    def _load_messages(self, messages: DataFrame, load_ids: list[str], by_time: bool, allowed: set[str] | None = None,
+                       apart: bool = True) -> list[dict]:
         self.create()
         staging = f"_staging/{load_ids[0] if load_ids else 'none'}-{uuid.uuid4().hex[:8]}"
         steps = itertools.count(1)
@@ -399,9 +401,9 @@ class ParquetWarehouse:
 
             accepted = fresh.where("reason is null").select(F.col("arrival").alias("offset"), *[F.col("event")[f].alias(f) for f in EVENT_FIELDS])
             load = NM.Load(accepted, self._snapshot(history, events=accepted), stage=stage)
-            added = [self._append(piece, t, getattr(load, t), load_at("_first_offset"), several) for t in ("categories", "products", "customers")]
+            added = [self._append(piece, t, getattr(load, t), load_at("_first_offset"), several and apart) for t in ("categories", "products", "customers")]
             facts = stage(load.facts)
-            added.append(self._append(piece, "sales", facts, load_at("offset"), several))
+            added.append(self._append(piece, "sales", facts, load_at("offset"), several and apart))
             whole = fresh.where("reason is not null").select("*", "message.*")
             if allowed is not None:  # what stays rejected is in the quarantine already
                 whole = whole.limit(0)

@@ -141,6 +141,19 @@ def test_waiting_loads_write_what_single_loads_would(spark, scratch):
             many.remove_pieces(many.merge_pieces())
 
 
+def test_waiting_loads_can_share_files(spark, scratch):
+    names = [f"n{i % 7}" for i in range(40)]
+    waiting = made_up(spark, names).withColumn("load_id", F.concat(F.lit("l"), F.col("offset").cast("string")))
+    shared, own = (ParquetWarehouse(spark, scratch("warehouse")) for _ in range(2))
+    for store in (shared, own):
+        assert store.load_backlog(waiting, [f"l{i}" for i in range(40)], apart=store is own) == 40
+    got, want = (store.snapshot(with_loads=True) for store in (shared, own))
+    for table in ("categories", "products", "customers", "sales"):
+        assert rows(getattr(got, table)) == rows(getattr(want, table)), table
+    assert len(want.sales.inputFiles()) >= 40 > 10 > len(got.sales.inputFiles())
+    assert shared.facts_after(30).count() == 10
+
+
 def test_quarantined_messages_load_once(spark, scratch):
     store = ParquetWarehouse(spark, scratch("warehouse"))
     long = event_json(8, "Ann", "Lee", "a@example.com", "Visa", "Toys", "Kite", "1", "1", "Ohio", "x" * 300)
