@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from salewise.functions import numbers as N
 from salewise.operators import events as E
 from salewise.streaming.changelog import ChangelogSink
 from salewise.streaming.control import with_trigger
-from salewise.streaming.corrections import RunningTable, counted_once, customer_steps
+from salewise.streaming.corrections import CountedSales, Customers, RunningTable, first_copies
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -42,26 +44,41 @@ def start_hourly_sales(messages: DataFrame, sink: ChangelogSink, checkpoint: str
 def start_dedup_summary(messages: DataFrame, sink: RunningTable, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Sum up sales, each sale id once: state and sums are kept across batches and restarts."""
-    signed = counted_once(E.priced_events(messages))
-    sign, profit = F.col("sign"), N.profit(F.col("sale"), F.col("cost"))
-    sums = [x for name, value in (("sale", F.col("sale")), ("cost", F.col("cost")), ("profit", profit)) for x in (
+    counted = CountedSales(sink.spark, f"{sink.path}-counted")
+
+    def write(first: DataFrame, batch: int) -> None:
+        new, old = counted.count(first, batch)
+        steps = _sale_steps(new, 1)
+        sink.write_batch(steps if old is None else steps.unionByName(_sale_steps(old, -1)), batch)
+
+    return _start(messages, ["sale_price", "cost_price"], write, "stream_dedup_sales_summary", checkpoint, trigger)
+
+
+def _sale_steps(sales: DataFrame, sign: int) -> DataFrame:
+    """What sales add to the summary, or take from it."""
+    sale, cost = F.col("sale_price"), F.col("cost_price")
+    sums = [x for name, value in (("sale", sale), ("cost", cost), ("profit", N.profit(sale, cost))) for x in (
         (sign * value).cast("decimal(38,2)").alias(name), F.when(value.isNotNull(), sign).otherwise(0).cast("long").alias(f"{name}s"))]
-    steps = signed.select(*sums, sign.cast("long").alias("n"))
-    return _start(steps, "stream_dedup_sales_summary", sink, checkpoint, trigger)
+    return sales.select(*sums, F.lit(sign).cast("long").alias("n"))
 
 
 def start_customers_by_state(messages: DataFrame, sink: RunningTable, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Customers and all their spending by the state that each was last seen in."""
-    steps = customer_steps(counted_once(E.priced_events(messages)))
-    return _start(steps, "stream_customers_by_current_state", sink, checkpoint, trigger)
+    counted, customers = (CountedSales(sink.spark, f"{sink.path}-counted"), Customers(sink.spark, f"{sink.path}-customers"))
+
+    def write(first: DataFrame, batch: int) -> None:
+        sink.write_batch(customers.steps(counted, first, batch), batch)
+
+    return _start(messages, ["email", "state", "sale_price"], write, "stream_customers_by_current_state", checkpoint, trigger)
 
 
-def _start(steps: DataFrame, name: str, sink: RunningTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    # Keyed processors need this store; the setting is read when the stream starts.
-    steps.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    writer = (steps.writeStream.outputMode("append").queryName(name).option("checkpointLocation", checkpoint)
-              .foreachBatch(sink.write_batch))
+def _start(messages: DataFrame, values: list[str], write: Callable[[DataFrame, int], None], name: str, checkpoint: str,
+           trigger: dict | None) -> StreamingQuery:
+    # All sale ids are remembered, on disk rather than in memory; the setting is read when the stream starts.
+    messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    writer = (first_copies(E.priced_events(messages), values).writeStream.outputMode("update").queryName(name)
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
     return with_trigger(writer, trigger).start()
 
 

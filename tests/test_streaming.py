@@ -1,5 +1,7 @@
 """Streams equal batch, however split and across a restart."""
 
+from decimal import Decimal
+
 from salewise.operators import event_reports as R
 from salewise.operators import events as E
 from salewise.schemas import SALE_TOPIC
@@ -8,6 +10,7 @@ from salewise.sources.warehouse import ParquetWarehouse
 from salewise.streaming import aggregates as A
 from salewise.streaming import running_reports as RR
 from salewise.streaming.control import await_all
+from salewise.streaming.corrections import CountedSales, Customers
 from salewise.streaming.saved_totals import compare_saved, saved_reports
 from salewise.streaming.warehouse_load import start_warehouse_load
 
@@ -110,3 +113,26 @@ def test_sales_are_corrected_when_an_earlier_copy_or_a_newer_address_arrives(spa
         got = A.dedup_summary(totals).first()
         assert got[0] == total[0] and got[3] == total[3]
     assert len(states._versions()) == 2  # older ones are removed
+
+
+def test_sales_are_remembered_without_a_call_for_each(spark, scratch):
+    run = scratch("stream-state")
+    log = FileTopics(spark, f"{run}/in")
+    _publish(log, spark, [range(7)])
+    for start, sink in ((A.start_dedup_summary, A.dedup_sink), (A.start_customers_by_state, A.customers_sink)):
+        query = start(log.read_stream([SALE_TOPIC]), sink(spark, f"{run}/{start.__name__}"), f"{run}/ckpt-{start.__name__}", NOW)
+        await_all(spark, [query])
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]  # built-in aggregation
+
+
+def test_a_retried_batch_counts_customers_once(spark, scratch):
+    run = scratch("retried")
+    schema = "sale_id long, own long, offset long, email string, state string, sale_price decimal(18,2), again boolean"
+    counted, customers = CountedSales(spark, f"{run}/counted"), Customers(spark, f"{run}/customers")
+    # Made up for the test: in the second batch, sale 1 turns out to be another customer's.
+    batches = [[(1, None, 5, "x", "Ohio", 1, False), (2, None, 6, "x", "Utah", 2, False)], [(1, None, 3, "y", "Iowa", 4, True)]]
+    want = [[("Utah", 1, 2, 3, 2)], [("Iowa", 1, 1, 4, 1), ("Utah", -1, -2, -3, -2), ("Utah", 1, 1, 2, 1)]]
+    for batch, sales in enumerate(batches):
+        first = spark.createDataFrame([(*s[:5], Decimal(s[5]), s[6]) for s in sales], schema)
+        for _ in range(2):
+            assert _rows(customers.steps(counted, first, batch)) == want[batch]
