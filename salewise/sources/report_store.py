@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salewise.operators import report_upkeep as U
+from salewise.sources.scratch import at_once
 from salewise.sources.warehouse import ParquetWarehouse
 
 
@@ -49,9 +51,9 @@ class ReportStore:
         steps = U.report_steps(counts, warehouse, before).where(F.col("load") <= last)
         steps.write.parquet(f"{self.folder}/{name}/steps")
         steps = self.spark.read.parquet(f"{self.folder}/{name}/steps")
-        U.changed_figures(steps, before).write.parquet(f"{self.folder}/{name}/changes")
-        U.figures(steps).write.parquet(f"{self.folder}/{name}/reports")
-        counts.groupBy("kind", "id").agg(F.sum("facts").alias("facts")).write.parquet(f"{self.folder}/{name}/counts")
+        tables = {"changes": U.changed_figures(steps, before), "reports": U.figures(steps),
+                  "counts": counts.groupBy("kind", "id").agg(F.sum("facts").alias("facts"))}
+        at_once(self.spark, *[partial(df.write.parquet, f"{self.folder}/{name}/{table}") for table, df in tables.items()])
         mark, files = self._path(f"done/{name}")
         files.create(mark).close()
         return True

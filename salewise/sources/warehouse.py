@@ -8,8 +8,7 @@ Parquet layout under one root folder::
     <root>/_commits/<number>.json       what is in the warehouse after load 1, 2, ...
     <root>/_staging/<name>/             steps of a running load, removed when it is done
 
-A load writes its rows as a piece of every table (categories first, then products, customers and
-facts) and only then its commit, so a load that fails half-way is invisible. Loads are numbered
+A load writes its rows as a piece of every table (members first, then facts) and only then its commit, so a load that fails half-way is invisible. Loads are numbered
 without gaps and no number can be taken twice. Of loads that run at the same time, one gets the
 next number; the others look again for members that it created and number their rows anew.
 
@@ -33,6 +32,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,7 @@ from salewise.operators import normalise as NM
 from salewise.operators.ordering import exclusive_prefix_sum
 from salewise.operators.warehouse_reports import WarehouseFrames
 from salewise.schemas import CUSTOMER_KEY, EVENT_FIELDS, MESSAGE_SCHEMA, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from salewise.sources.scratch import at_once
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 #: Tables whose rows are looked up by natural key: the key's columns, and the event fields that hold it.
@@ -305,12 +306,19 @@ class ParquetWarehouse:
         """Bring existing warehouse tables (e.g. exported from another store) in as one load."""
         def write(piece: str, numbers: dict[str, int], history: list[dict]) -> list[dict]:
             number = numbers[load_id]
-            slots = {t: self._write_by_key(piece, t, getattr(frames, t).select(*STORED[t].names, F.lit(number).cast("bigint").alias("load")))
-                     for t in MEMBER_KEYS}
-            for t in STORED.keys() - slots.keys():
-                self._append(piece, t, getattr(frames, t) if t in WAREHOUSE_TABLES else self.spark.createDataFrame([], STORED[t]), F.lit(number))
-            last = [self._read(t, {f"piece={piece}"}).agg(F.max(STORED[t].names[0])).first()[0] for t in WAREHOUSE_TABLES]
-            return [{"messages": 0, "facts": 0, "rejected": 0, "ranges": [], "last_ids": last, "slots": slots}]
+
+            def bring(t: str) -> tuple[int | None, int | None]:
+                """Write one table; returns its slots and largest id, if it has them."""
+                if t in MEMBER_KEYS:
+                    rows = getattr(frames, t).select(*STORED[t].names, F.lit(number).cast("bigint").alias("load"))
+                    slots = self._write_by_key(piece, t, rows)
+                    return slots, self._read(t, {f"piece={piece}"}).agg(F.max(STORED[t].names[0])).first()[0]
+                rows = getattr(frames, t) if t in WAREHOUSE_TABLES else self.spark.createDataFrame([], STORED[t])
+                return None, self._append(piece, t, rows, F.lit(number)).get(number, (0, None))[1]
+
+            found = dict(zip(STORED, at_once(self.spark, *[partial(bring, t) for t in STORED]), strict=True))
+            return [{"messages": 0, "facts": 0, "rejected": 0, "ranges": [], "last_ids": [found[t][1] for t in WAREHOUSE_TABLES],
+                     "slots": {t: found[t][0] for t in MEMBER_KEYS}}]
 
         self._load([load_id], write)
 
@@ -401,18 +409,26 @@ class ParquetWarehouse:
 
             accepted = fresh.where("reason is null").select(F.col("arrival").alias("offset"), *[F.col("event")[f].alias(f) for f in EVENT_FIELDS])
             load = NM.Load(accepted, self._snapshot(history, events=accepted), stage=stage)
-            added = [self._append(piece, t, getattr(load, t), load_at("_first_offset"), several and apart) for t in ("categories", "products", "customers")]
-            facts = stage(load.facts)
-            added.append(self._append(piece, "sales", facts, load_at("offset"), several and apart))
             whole = fresh.where("reason is not null").select("*", "message.*")
             if allowed is not None:  # what stays rejected is in the quarantine already
                 whole = whole.limit(0)
-            n_rejected = self._append(piece, "_quarantine", whole, F.col("load"))
+
+            def members(*tables: str) -> list[dict]:
+                return [self._append(piece, t, getattr(load, t), load_at("_first_offset"), several and apart) for t in tables]
+
+            load.accepted  # all members are found in it
+            ranges = fresh.groupBy("load", "topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1)))
+            goods, people, n_rejected, ranges = at_once(
+                self.spark, partial(members, "categories", "products"), partial(members, "customers"),
+                partial(self._append, piece, "_quarantine", whole, F.col("load")), ranges.collect)
+            facts = stage(load.facts)
             numbered = facts.select(F.col("offset").alias("arrival"), "sale_id")
             handled = fresh.select(*MESSAGE_ID, "arrival", "load").join(numbered, "arrival", "left" if allowed is None else "inner")
-            self._append(piece, "_handled", handled, F.col("load"))
+            sold, _ = at_once(self.spark, partial(self._append, piece, "sales", facts, load_at("offset"), several and apart),
+                              partial(self._append, piece, "_handled", handled, F.col("load")))
+            added = [*goods, *people, sold]
             found = defaultdict(list)
-            for r in fresh.groupBy("load", "topic", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect():
+            for r in ranges:
                 found[r[0]].append(list(r)[1:])
             rows = {n: [of.get(n, (0, None)) for of in added] for n in numbers.values()}
             return [{"messages": sum(r[4] for r in found[n]), "facts": rows[n][-1][0], "rejected": n_rejected.get(n, (0, None))[0],
