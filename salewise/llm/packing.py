@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from salewise.sources.scratch import stage
 SEQUENCE_LENGTH = 2048
 OPEN_SEQUENCES = 1024
 PIECES_PER_TASK = 50_000
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 200_000  # about 30 MB, which a Python worker holds through all later steps
 LONGEST_KNOWN = 40  # bytes; in a text without spaces, a "word" may be a whole paragraph
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -81,8 +82,8 @@ class WordIds:
             for i in at:
                 ids[i] = new[words[i]]
             out[k] = b"".join(ids)
-        if len(self.known) < self.limit:
-            self.known.update((w, x) for w, x in new.items() if len(w) <= LONGEST_KNOWN)
+        short = ((w, x) for w, x in new.items() if len(w) <= LONGEST_KNOWN)
+        self.known.update(islice(short, self.limit - len(self.known)))
         return out
 
 

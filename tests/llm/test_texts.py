@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import sys
 import zlib
 from collections import defaultdict
 
@@ -340,3 +341,13 @@ def test_long_words_are_not_remembered():
     encoder = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [f"short {i}" + "longwordwithoutspaces" * 50 for i in range(50)]
     assert encoder.encode(texts) == encoder.encode(texts) and max(map(len, encoder.known)) <= 40
+
+
+def test_remembered_words_take_little_memory():
+    from salewise.llm.packing import WordIds
+
+    encoder = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [" ".join(f"w{i}" for i in range(k, k + 50_000)) for k in range(0, 400_000, 50_000)]  # made up for the test
+    first = encoder.encode(texts)
+    held = sys.getsizeof(encoder.known) + sum(sys.getsizeof(w) + sys.getsizeof(x) for w, x in encoder.known.items())
+    assert held < 40e6 and encoder.encode(texts) == first
